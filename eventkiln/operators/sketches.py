@@ -31,7 +31,7 @@ def bloom_build(keys: DataFrame, key: str, m: int, k: int) -> DataFrame:
     """Bloom filter words ``(word, bits)`` of the distinct values of ``key``."""
     pos = keys.select(F.explode(_positions(F.col(key), m, k)).alias("_p"))
     return pos.groupBy(F.floor(F.col("_p") / 64).cast("long").alias("word")).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), (F.col("_p") % 64).cast("int"))).alias("bits")
+        F.bit_or(F.expr("shiftleft(1L, cast(_p % 64 as int))")).alias("bits")
     )
 
 
@@ -43,7 +43,7 @@ def bloom_probe(probes: DataFrame, key: str, words: DataFrame, m: int, k: int, n
     pos = probes.select(key, F.explode(_positions(F.col(key), m, k)).alias("_p"))
     pos = pos.select(key, F.floor(F.col("_p") / 64).cast("long").alias("word"), (F.col("_p") % 64).cast("int").alias("_bit"))
     hit = pos.join(side, "word", "left").select(
-        key, F.coalesce((F.shiftright(F.col("bits"), F.col("_bit")) % 2) == 1, F.lit(False)).alias("_set")
+        key, F.coalesce(F.expr("(shiftright(bits, _bit) & 1L) = 1L"), F.lit(False)).alias("_set")
     )
     res = hit.groupBy(key).agg(F.bool_and("_set").alias(name))
     return probes.join(res, key, "left")

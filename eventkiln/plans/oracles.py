@@ -1,3 +1,393 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return; used by the tests."""
+"""Reference SQL, in the DuckDB dialect, stating what the jobs return.
 
-ORACLE_SQL: dict[str, str] = {}
+Each entry is a complete query over the raw tables (registered as views under
+their table names).  The SQL is written independently of the Spark plans, with
+single-node window functions, and the tests compare the two results.  Parsing
+rules are shared as SQL fragments: split on a separator with trailing empty
+fields dropped, trim characters up to U+0020, strict integer, decimal and time
+parsing.
+"""
+
+from __future__ import annotations
+
+_CTL = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+
+
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, {_CTL}, '', 'g')"
+
+
+def _split(col: str, sep: str) -> str:
+    rx = {" ": " ", ",": ",", "\t": r"\t"}[sep]
+    lit = {" ": "' '", ",": "','", "\t": "chr(9)"}[sep]
+    stripped = f"regexp_replace({col}, '({rx})+$', '')"
+    return (f"CASE WHEN {col} = '' THEN [''] WHEN {stripped} = '' THEN []::VARCHAR[] "
+            f"ELSE string_split({stripped}, {lit}) END")
+
+
+def _long(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+
+def _dec(x: str) -> str:
+    rx = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+    return (f"CASE WHEN regexp_full_match({x}, {rx}) AND isfinite(TRY_CAST({x} AS DOUBLE)) "
+            f"THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def _wall(x: str, fmt: str) -> str:
+    if fmt == "dmy":
+        rx = "'[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}'"
+        pat = "'%d/%m/%Y:%H:%M:%S'"
+    else:
+        rx = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+        pat = "'%Y-%m-%d %H:%M:%S'"
+    return (f"CASE WHEN regexp_full_match({x}, {rx}) AND substr({x}, 18, 2) <= '59' "
+            f"AND substr({x}, 12, 2) <= '23' AND substr({x}, 15, 2) <= '59' THEN try_strptime({x}, {pat}) END")
+
+
+def _us(x: str) -> str:
+    return f"epoch_us({x})"
+
+
+def _ts(us: str) -> str:
+    return f"make_timestamp(CAST({us} AS BIGINT))"
+
+
+ACCESS = f"""
+access_f AS (SELECT seq, lane, arrival_ts, {_split('line', ' ')} AS f FROM access_lines),
+access_t AS (SELECT seq, lane, arrival_ts, len(f) AS nf, {_trim('f[1]')} AS ip, {_trim('f[2]')} AS user_id,
+             {_trim('f[4]')} AS t3, {_trim('f[6]')} AS method, {_trim('f[7]')} AS url FROM access_f),
+access_valid AS (SELECT seq, lane, arrival_ts, ip, user_id, {_wall('t3', 'dmy')} AS ts, method, url FROM access_t
+                 WHERE nf >= 7 AND ip <> '' AND method <> '' AND url <> '' AND {_wall('t3', 'dmy')} IS NOT NULL)"""
+
+CLICKS = f"""
+click_f AS (SELECT seq, arrival_ts, {_split('line', ',')} AS f FROM ad_click_lines),
+click_t AS (SELECT seq, arrival_ts, len(f) AS nf, {_trim('f[1]')} AS a0, {_trim('f[2]')} AS a1,
+            {_trim('f[3]')} AS province, {_trim('f[4]')} AS city, {_trim('f[5]')} AS a4 FROM click_f),
+clicks AS (SELECT seq, arrival_ts, {_long('a0')} AS user_id, {_long('a1')} AS ad_id, province, city,
+           {_ts(_long('a4') + ' * 1000000')} AS ts FROM click_t
+           WHERE nf >= 5 AND {_long('a0')} IS NOT NULL AND {_long('a1')} IS NOT NULL
+             AND {_long('a4')} BETWEEN 0 AND 253402300799)"""
+
+CAPPED = """
+capped AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, CAST(ts AS DATE) ORDER BY seq) AS rn,
+           CAST(ts AS DATE) AS day FROM clicks)"""
+
+BEHAVIOR = f"""
+beh_f AS (SELECT seq, arrival_ts, {_split('line', ',')} AS f FROM behavior_lines),
+beh_t AS (SELECT seq, arrival_ts, len(f) AS nf, {_trim('f[1]')} AS b0, {_trim('f[2]')} AS b1, {_trim('f[3]')} AS b2,
+          {_trim('f[4]')} AS behavior, {_trim('f[5]')} AS b4, {_trim('f[6]')} AS session_id FROM beh_f),
+behavior AS (SELECT seq, arrival_ts, {_long('b0')} AS user_id, {_long('b1')} AS product_id, {_long('b2')} AS category_id,
+             behavior, {_ts(_long('b4') + ' * 1000000')} AS ts, session_id FROM beh_t
+             WHERE nf >= 6 AND {_long('b0')} IS NOT NULL AND {_long('b1')} IS NOT NULL AND {_long('b2')} IS NOT NULL
+               AND {_long('b4')} BETWEEN 0 AND 253402300799)"""
+
+VIEWS = """
+beh_wm AS (SELECT *, epoch_us(ts) AS t,
+           max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm
+           FROM behavior),
+views AS (SELECT seq, user_id, t, t - (t % 3600000000) + 3600000000 AS e FROM beh_wm
+          WHERE upper(behavior) = 'P' AND (wm IS NULL OR t - (t % 3600000000) + 3600000000 - 1000 > wm))"""
+
+ORDERS = f"""
+ord_f AS (SELECT seq, arrival_ts, string_split(regexp_replace(line, '(\\t)+$', ''), chr(9)) AS f0, line FROM order_lines),
+ord_g AS (SELECT seq, arrival_ts, CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '(\\t)+$', '') = ''
+          THEN []::VARCHAR[] ELSE f0 END AS f FROM ord_f),
+ord_t AS (SELECT seq, arrival_ts, len(f) AS nf, {_trim('f[1]')} AS o0, {_trim('f[2]')} AS o1, {_trim('f[3]')} AS o2,
+          {_trim('f[7]')} AS o6 FROM ord_g),
+orders_v AS (SELECT seq, arrival_ts, {_long('o0')} AS order_id, {_long('o2')} AS user_id, {_dec('o1')} AS amount,
+             {_wall('o6', 'ymd')} AS wall FROM ord_t
+             WHERE nf >= 7 AND {_dec('o1')} IS NOT NULL AND {_wall('o6', 'ymd')} IS NOT NULL),
+orders AS (SELECT seq, arrival_ts, order_id, user_id, amount, wall - INTERVAL 8 HOUR AS ts, CAST(wall AS DATE) AS day
+           FROM orders_v)"""
+
+ITEMS = f"""
+item_f AS (SELECT seq, arrival_ts, {_split('line', ',')} AS f FROM order_item_lines),
+items AS (SELECT seq, arrival_ts, {_long(_trim('f[1]'))} AS order_id, f[2] AS product_name, {_dec(_trim('f[3]'))} AS price
+          FROM item_f WHERE len(f) >= 3 AND {_long(_trim('f[1]'))} IS NOT NULL AND {_dec(_trim('f[3]'))} IS NOT NULL)"""
+
+DELIVERIES = f"""
+del_f AS (SELECT seq, arrival_ts, {_split('line', ',')} AS f FROM order_delivery_lines),
+deliveries AS (SELECT seq, arrival_ts, {_long(_trim('f[1]'))} AS order_id, f[2] AS order_date, f[3] AS address
+               FROM del_f WHERE len(f) >= 3 AND {_long(_trim('f[1]'))} IS NOT NULL)"""
+
+READINGS = f"""
+kt_f AS (SELECT seq, lane, arrival_ts, {_split('line', ',')} AS f FROM key_time_lines),
+kt_t AS (SELECT seq, lane, arrival_ts, len(f) AS nf, {_trim('f[1]')} AS k, {_trim('f[2]')} AS k1 FROM kt_f),
+readings AS (SELECT seq, lane, arrival_ts, k AS key, {_ts(_long('k1') + ' * 1000')} AS ts FROM kt_t
+             WHERE nf >= 2 AND k <> '' AND {_long('k1')} BETWEEN 0 AND 253402300799999)"""
+
+AUDIT = """
+kt_wm AS (SELECT seq, key, ts, epoch_us(ts) AS t,
+          max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm
+          FROM readings),
+audit AS (SELECT *, t - (t % 3000000) + 3000000 AS e,
+          wm IS NOT NULL AND t - (t % 3000000) + 3000000 - 1000 <= wm AS late FROM kt_wm)"""
+
+AREAS = """
+snap AS (SELECT snapshot_id, min(loaded_ts) AS valid_from FROM area_snapshots WHERE area IS NOT NULL GROUP BY 1),
+snapv AS (SELECT snapshot_id, valid_from, lead(valid_from) OVER (ORDER BY valid_from, snapshot_id) AS valid_to FROM snap),
+pieces AS (SELECT snapshot_id, area, unnest(string_split(countries, ',')) AS c FROM area_snapshots WHERE area IS NOT NULL),
+amap AS (SELECT snapshot_id, regexp_replace(c, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS country, max(area) AS area
+         FROM pieces WHERE regexp_replace(c, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> '' GROUP BY 1, 2),
+versions AS (SELECT m.snapshot_id, valid_from, valid_to, country, area FROM amap m JOIN snapv USING (snapshot_id))"""
+
+MESSAGES = """
+msg AS (SELECT seq, arrival_ts, value FROM metric_messages
+        WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.data') = 'ARRAY'),
+msg_area AS (SELECT m.seq, m.arrival_ts, m.value, json_extract_string(m.value, '$.dt') AS dt,
+             json_extract_string(m.value, '$.countryCode') AS country, v.area
+             FROM msg m LEFT JOIN versions v ON v.country = json_extract_string(m.value, '$.countryCode')
+               AND m.arrival_ts >= v.valid_from AND (v.valid_to IS NULL OR m.arrival_ts < v.valid_to)),
+elems AS (SELECT seq, dt, country, area, i AS pos, json_extract(value, '$.data[' || i || ']') AS el
+          FROM (SELECT *, unnest(range(CAST(json_array_length(value, '$.data') AS BIGINT))) AS i FROM msg_area)),
+enriched AS (SELECT seq, CAST(pos AS INTEGER) AS pos,
+             CASE WHEN json_type(el, '$.type') = 'VARCHAR' THEN json_extract_string(el, '$.type') END AS type,
+             CASE WHEN json_type(el, '$.score') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                  THEN CAST(json_extract(el, '$.score') AS DOUBLE) END AS score,
+             CASE WHEN json_type(el, '$.level') = 'VARCHAR' THEN json_extract_string(el, '$.level') END AS level,
+             dt, country, area FROM elems WHERE json_type(el) = 'OBJECT')"""
+
+CHANGES = """
+env AS (SELECT seq, value, json_extract_string(value, '$.op') AS op FROM change_envelopes
+        WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'),
+env_ok AS (SELECT *, CASE WHEN op = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END AS img
+           FROM env WHERE op IN ('r', 'c', 'u', 'd')
+             AND json_extract_string(value, '$.source.db') IS NOT NULL
+             AND json_extract_string(value, '$.source.table') IS NOT NULL
+             AND regexp_full_match(json_extract_string(value, '$.source.db'), 'shopdb')
+             AND regexp_full_match(json_extract_string(value, '$.source.table'), 'order_header')),
+decoded AS (SELECT seq, op, TRY_CAST(json_extract(value, '$.ts_ms') AS BIGINT) AS ts_ms,
+            TRY_CAST(json_extract(value, '$.source.pos') AS BIGINT) AS source_pos,
+            json_extract_string(value, '$.source.db') AS db, json_extract_string(value, '$.source.table') AS table_name,
+            TRY_CAST(json_extract_string(img, '$.id') AS BIGINT) AS id,
+            TRY_CAST(json_extract_string(img, '$.user_id') AS BIGINT) AS user_id,
+            TRY_CAST(json_extract_string(img, '$.amount') AS DECIMAL(18,2)) AS amount,
+            json_extract_string(img, '$.status') AS status,
+            make_timestamp(TRY_CAST(json_extract_string(img, '$.updated_at') AS BIGINT) * 1000) AS updated_at
+            FROM env_ok),
+state AS (SELECT id, user_id, amount, status, updated_at FROM decoded WHERE id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_pos DESC, seq DESC) = 1 AND op <> 'd')"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts)
+
+
+def _sliding(src: str, keys: str, t: str, size: int, slide: int, cut: str | None) -> str:
+    """Rows (keys, s) for every window start covering t; ``cut``: only windows with end > cut."""
+    cond = f"WHERE {cut} IS NULL OR s + {size} > {cut}" if cut else ""
+    k = f"{keys}, " if keys else ""
+    lo = f"({t} - {size}) - (({t} - {size}) % {slide}) + {slide}"
+    return (f"(SELECT * FROM (SELECT {k}{cut + ' AS _cut, ' if cut else ''}unnest(generate_series({lo}, "
+            f"{t} - ({t} % {slide}), {slide})) AS s FROM {src}) {cond.replace(cut, '_cut') if cut else ''})")
+
+
+ORACLE_SQL: dict[str, str] = {
+    "access_log_ingest": _with(ACCESS) + " SELECT seq, lane, arrival_ts, ip, user_id, ts, method, url FROM access_valid",
+    "hot_pages": _with(ACCESS, """
+        wm AS (SELECT seq, url, epoch_us(ts) AS t,
+               max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm
+               FROM access_valid)""", f"""
+        cnt AS (SELECT s + 600000000 AS e, url, count(*) AS views FROM {_sliding('wm', 'url', 't', 600000000, 5000000, 'wm + 1000')} x
+                GROUP BY 1, 2)""") + """
+        SELECT make_timestamp(e) AS window_end,
+               CAST(row_number() OVER (PARTITION BY e ORDER BY views DESC, url ASC) AS INTEGER) AS rank, url, views
+        FROM cnt QUALIFY rank <= 3""",
+    "first_access_requests": _with(ACCESS) + " SELECT seq, ts, ip, url FROM access_valid ORDER BY seq LIMIT 3",
+    "request_volume_sliding": _with(ACCESS, "r AS (SELECT epoch_us(ts) AS t FROM access_valid)") + f"""
+        SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, count(*) AS requests
+        FROM {_sliding('r', '', 't', 5000000, 2000000, None)} x GROUP BY s""",
+    "access_lane_batches": """
+        WITH n AS (SELECT lane, seq, line, row_number() OVER (PARTITION BY lane ORDER BY seq) AS rn FROM access_lines),
+        g AS (SELECT lane, (rn - 1) // 2 + 1 AS batch_no, list(seq ORDER BY seq) AS seqs, list(line ORDER BY seq) AS lines,
+              count(*) AS c FROM n GROUP BY 1, 2)
+        SELECT lane, CAST(batch_no AS BIGINT) AS batch_no, seqs, lines FROM g WHERE c = 2""",
+    "ad_click_ingest": _with(CLICKS) + " SELECT seq, arrival_ts, user_id, ad_id, province, city, ts FROM clicks",
+    "ad_click_blacklist": _with(CLICKS, CAPPED) + """
+        SELECT user_id, ad_id, day, max(CASE WHEN rn = 101 THEN seq END) AS alert_seq, count(*) AS clicks
+        FROM capped GROUP BY 1, 2, 3 HAVING count(*) > 100""",
+    "ad_click_province_counts": _with(CLICKS, """
+        cw AS (SELECT *, max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm
+               FROM clicks)""", """
+        cc AS (SELECT *, epoch_us(ts) AS t,
+               row_number() OVER (PARTITION BY user_id, ad_id, CAST(ts AS DATE) ORDER BY seq) AS rn FROM cw)""",
+        "passed AS (SELECT province, t, wm FROM cc WHERE rn <= 100)") + f"""
+        SELECT make_timestamp(s + 3600000000) AS window_end, province, count(*) AS clicks
+        FROM {_sliding('passed', 'province', 't', 3600000000, 5000000, 'wm + 1000')} x GROUP BY s, province""",
+    "province_top_ads": _with(CLICKS, CAPPED, """
+        h AS (SELECT epoch_us(ts) - (epoch_us(ts) % 3600000000) + 3600000000 AS e, province, ad_id, count(*) AS clicks
+              FROM capped WHERE rn <= 100 GROUP BY 1, 2, 3)""") + """
+        SELECT make_timestamp(e) AS window_end, province,
+               CAST(row_number() OVER (PARTITION BY e, province ORDER BY clicks DESC, ad_id) AS INTEGER) AS rank, ad_id, clicks
+        FROM h QUALIFY rank <= 3""",
+    "distinct_ad_clicks": _with(CLICKS) + " SELECT DISTINCT user_id, ad_id, province, city, ts FROM clicks",
+    "first_clicks_per_ad": _with(CLICKS) + """
+        SELECT ad_id, CAST(row_number() OVER (PARTITION BY ad_id ORDER BY seq) AS INTEGER) AS pos, seq, user_id, ts
+        FROM clicks QUALIFY pos <= 2""",
+    "behavior_ingest": _with(BEHAVIOR) + " SELECT * FROM behavior",
+    "hourly_uv": _with(BEHAVIOR, VIEWS) + " SELECT make_timestamp(e) AS window_end, count(DISTINCT user_id) AS uv FROM views GROUP BY e",
+    "visitor_bitmap_offsets": _with(BEHAVIOR) + """
+        SELECT user_id, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)),
+               lambda h, c: (h * 78 + c) % 268435456) AS "offset" FROM (SELECT DISTINCT user_id FROM behavior)""",
+    "hourly_uv_bitmap": _with(BEHAVIOR, VIEWS, """
+        vo AS (SELECT *, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)),
+               lambda h, c: (h * 78 + c) % 268435456) AS o FROM views)""", """
+        f AS (SELECT *, CASE WHEN seq = min(seq) OVER (PARTITION BY e, o) THEN 1 ELSE 0 END AS first FROM vo)""") + """
+        SELECT seq, make_timestamp(e) AS window_end, sum(first) OVER (PARTITION BY e ORDER BY seq) AS uv FROM f""",
+    "uv_bitmap_error": _with(BEHAVIOR, VIEWS, """
+        vo AS (SELECT *, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)),
+               lambda h, c: (h * 78 + c) % 268435456) AS o FROM views)""") + """
+        SELECT make_timestamp(e) AS window_end, count(DISTINCT user_id) AS uv_exact, count(DISTINCT o) AS uv_bitmap,
+               count(DISTINCT user_id) - count(DISTINCT o) AS lost FROM vo GROUP BY e""",
+    "view_buy_window_join": _with(BEHAVIOR, """
+        b AS (SELECT *, epoch_us(ts) - (epoch_us(ts) % 5000000) + 5000000 AS e FROM behavior)""") + """
+        SELECT v.user_id, make_timestamp(v.e) AS window_end, v.seq AS view_seq, p.seq AS buy_seq
+        FROM b v JOIN b p ON v.user_id = p.user_id AND v.e = p.e WHERE upper(v.behavior) = 'P' AND upper(p.behavior) = 'B'""",
+    "user_behavior_sessions": _with(BEHAVIOR, """
+        l AS (SELECT *, epoch_us(ts) AS t, lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts, seq) AS p FROM behavior)""", """
+        s AS (SELECT *, sum(CASE WHEN p IS NULL OR t - p > 5000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sn FROM l)""") + """
+        SELECT user_id, min(ts) AS session_start, make_timestamp(max(t) + 5000000) AS session_end, count(*) AS events,
+               count(*) FILTER (WHERE upper(behavior) = 'P') AS views FROM s GROUP BY user_id, sn""",
+    "order_log_ingest": _with(ORDERS) + " SELECT * FROM orders",
+    "daily_order_count": _with(ORDERS, """
+        w AS (SELECT *, epoch_us(ts) AS t,
+              max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm FROM orders)""", """
+        k AS (SELECT day, t - (t % 5000000) + 5000000 AS tick, count(*) AS c FROM w
+              WHERE wm IS NULL OR epoch_us(CAST(day AS TIMESTAMP)) + 86400000000 - 28800000000 - 1000 > wm GROUP BY 1, 2)""") + """
+        SELECT day, make_timestamp(tick) AS as_of, sum(c) OVER (PARTITION BY day ORDER BY tick) AS orders FROM k""",
+    "daily_order_amount": _with(ORDERS, """
+        w AS (SELECT *, epoch_us(ts) AS t,
+              max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm FROM orders)""", """
+        k AS (SELECT day, t - (t % 10000000) + 10000000 AS tick, sum(CAST(amount AS DECIMAL(18,2))) AS a FROM w
+              WHERE wm IS NULL OR epoch_us(CAST(day AS TIMESTAMP)) + 86400000000 - 28800000000 - 1000 > wm GROUP BY 1, 2)""") + """
+        SELECT day, make_timestamp(tick) AS as_of, CAST(sum(a) OVER (PARTITION BY day ORDER BY tick) AS DECIMAL(18,2)) AS amount FROM k""",
+    "local_day_order_totals": _with(ORDERS) + """
+        SELECT day, count(*) AS orders, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount FROM orders GROUP BY day""",
+    "order_amount_tumbling_sum": _with(ORDERS) + """
+        SELECT make_timestamp(epoch_us(ts) - (epoch_us(ts) % 5000000) + 5000000) AS window_end, count(*) AS orders,
+               CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount FROM orders GROUP BY 1""",
+    "order_amount_window_avg": _with(ORDERS) + """
+        SELECT make_timestamp(epoch_us(ts) - (epoch_us(ts) % 5000000) + 5000000) AS window_end, count(*) AS orders,
+               sum(amount) / count(*) AS avg_amount FROM orders GROUP BY 1""",
+    "smallest_orders_per_user": _with(ORDERS) + """
+        SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY amount, seq) AS INTEGER) AS pos, seq, order_id, amount
+        FROM orders WHERE user_id IS NOT NULL QUALIFY pos <= 2""",
+    "sorted_order_limit": _with(ORDERS) + """
+        SELECT CAST(row_number() OVER (ORDER BY user_id, amount DESC, seq) AS INTEGER) AS pos, seq, user_id, amount
+        FROM orders WHERE user_id IS NOT NULL QUALIFY pos <= 3""",
+    "order_running_sum": _with(ORDERS) + """
+        SELECT user_id, seq, row_number() OVER w AS rn, CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER w AS DECIMAL(18,2)) AS amount
+        FROM orders WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY seq ROWS UNBOUNDED PRECEDING)""",
+    "order_cumulative_every_n": _with(ORDERS, """
+        r AS (SELECT user_id, seq, row_number() OVER w AS rn, CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER w AS DECIMAL(18,2)) AS amount
+              FROM orders WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY seq ROWS UNBOUNDED PRECEDING))""") + """
+        SELECT * FROM r WHERE rn % 3 = 0""",
+    "order_count_window_sum": _with(ORDERS, """
+        r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn FROM orders WHERE user_id IS NOT NULL)""") + """
+        SELECT user_id, CAST((rn - 1) // 3 + 1 AS BIGINT) AS group_no, min(seq) AS first_seq, max(seq) AS last_seq,
+               CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount
+        FROM r GROUP BY 1, 2 HAVING count(*) = 3""",
+    "order_count_window_avg": _with(ORDERS, """
+        r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn FROM orders WHERE user_id IS NOT NULL)""") + """
+        SELECT user_id, CAST((rn - 1) // 3 + 1 AS BIGINT) AS group_no, max(seq) AS last_seq, avg(amount) AS avg_amount
+        FROM r GROUP BY 1, 2 HAVING count(*) = 3""",
+    "order_sliding_count_sum": _with(ORDERS, """
+        r AS (SELECT user_id, seq, row_number() OVER w AS rn,
+              CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER (PARTITION BY user_id ORDER BY seq ROWS 2 PRECEDING) AS DECIMAL(18,2)) AS amount
+              FROM orders WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY seq))""") + """
+        SELECT user_id, seq, rn, amount FROM r WHERE rn % 2 = 0""",
+    "order_item_ingest": _with(ITEMS) + " SELECT * FROM items",
+    "order_delivery_ingest": _with(DELIVERIES) + " SELECT * FROM deliveries",
+    "order_feed_tagged_union": _with(ITEMS, DELIVERIES) + """
+        SELECT 'item' AS side, seq, arrival_ts, order_id, product_name, price, NULL::VARCHAR AS order_date, NULL::VARCHAR AS address FROM items
+        UNION ALL
+        SELECT 'delivery', seq, arrival_ts, order_id, NULL, NULL, order_date, address FROM deliveries""",
+    "order_item_running_list": _with(ITEMS) + """
+        SELECT order_id, seq, 'Contains：' || string_agg(product_name, ' and ') OVER (PARTITION BY order_id ORDER BY seq
+               ROWS UNBOUNDED PRECEDING) AS contains FROM items""",
+    "key_time_ingest": _with(READINGS) + " SELECT * FROM readings",
+    "key_time_watermarks": _with(READINGS, AUDIT) + " SELECT seq, ts, make_timestamp(wm) AS watermark FROM audit",
+    "on_time_window_counts": _with(READINGS, AUDIT) + """
+        SELECT key, make_timestamp(e) AS window_end, count(*) AS n FROM audit WHERE NOT late GROUP BY 1, 2""",
+    "late_key_time_rows": _with(READINGS, AUDIT) + """
+        SELECT seq, key, ts, make_timestamp(e) AS window_end, make_timestamp(wm) AS watermark FROM audit WHERE late""",
+    "grace_window_updates": _with(READINGS, AUDIT, """
+        lab AS (SELECT *, CASE WHEN NOT late THEN 'on_time' WHEN e - 1000 + 2000000 > wm THEN 'update' ELSE 'dropped' END AS label
+                FROM audit)""") + """
+        SELECT seq, key, make_timestamp(e) AS window_end, label,
+               CASE WHEN label = 'update' THEN sum(CASE WHEN label <> 'dropped' THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY key, e ORDER BY seq ROWS UNBOUNDED PRECEDING) END AS count_after FROM lab""",
+    "clock_watermark_counts": _with(READINGS, """
+        r AS (SELECT key, epoch_us(ts) AS t, epoch_us(arrival_ts) - 5000000 + 1000 AS cut FROM readings)""") + f"""
+        SELECT key, make_timestamp(s + 10000000) AS window_end, count(*) AS n
+        FROM {_sliding('r', 'key', 't', 10000000, 5000000, 'cut')} x GROUP BY key, s""",
+    "lane_watermarks": _with(READINGS, """
+        r AS (SELECT seq, lane, epoch_us(ts) AS t, epoch_us(arrival_ts) AS a FROM readings)""", """
+        p AS (SELECT seq, lane, a,
+              max(t) FILTER (WHERE lane = 0) OVER w AS m0, arg_max(a, seq) FILTER (WHERE lane = 0) OVER w AS l0,
+              max(t) FILTER (WHERE lane = 1) OVER w AS m1, arg_max(a, seq) FILTER (WHERE lane = 1) OVER w AS l1,
+              max(t) FILTER (WHERE lane = 2) OVER w AS m2, arg_max(a, seq) FILTER (WHERE lane = 2) OVER w AS l2,
+              max(t) FILTER (WHERE lane = 3) OVER w AS m3, arg_max(a, seq) FILTER (WHERE lane = 3) OVER w AS l3
+              FROM r WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))""") + """
+        SELECT seq, lane, make_timestamp(least(
+            CASE WHEN l0 >= a - 2000000 THEN m0 - 10000000 END, CASE WHEN l1 >= a - 2000000 THEN m1 - 10000000 END,
+            CASE WHEN l2 >= a - 2000000 THEN m2 - 10000000 END, CASE WHEN l3 >= a - 2000000 THEN m3 - 10000000 END)) AS watermark
+        FROM p""",
+    "key_time_window_lists": _with(READINGS) + """
+        SELECT key, make_timestamp(epoch_us(ts) - (epoch_us(ts) % 3000000)) AS window_start,
+               make_timestamp(epoch_us(ts) - (epoch_us(ts) % 3000000) + 3000000) AS window_end, count(*) AS n,
+               list(epoch_ms(ts) ORDER BY ts) AS times FROM readings GROUP BY 1, 2, 3""",
+    "arrival_time_counts": _with(READINGS, "r AS (SELECT key, epoch_us(arrival_ts) AS t FROM readings)") + f"""
+        SELECT key, make_timestamp(s + 10000000) AS window_end, count(*) AS n
+        FROM {_sliding('r', 'key', 't', 10000000, 5000000, None)} x GROUP BY key, s""",
+    "key_inactivity_counts": _with(READINGS, """
+        l AS (SELECT *, epoch_us(arrival_ts) AS a, lag(epoch_us(arrival_ts)) OVER (PARTITION BY key ORDER BY arrival_ts, seq) AS p
+              FROM readings)""", """
+        s AS (SELECT *, sum(CASE WHEN p IS NULL OR a - p >= 5000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY key ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS sn FROM l)""", """
+        f AS (SELECT *, first_value(seq) OVER (PARTITION BY key, sn ORDER BY arrival_ts, seq) AS fs FROM s)""") + """
+        SELECT key, any_value(fs) AS first_seq, count(*) AS n, make_timestamp(max(a) + 5000000) AS emitted_at
+        FROM f GROUP BY key, sn""",
+    "login_failure_alerts": """
+        WITH t AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 SECOND AS wm
+                   FROM login_events WHERE ts IS NOT NULL),
+        k AS (SELECT * FROM t WHERE wm IS NULL OR ts >= wm),
+        l AS (SELECT user_id, ts, seq, coalesce(event_type = 'fail', false) AS f,
+              lag(ts, 2) OVER w AS ts0, lag(seq, 2) OVER w AS seq0, coalesce(lag(event_type = 'fail', 2) OVER w, false) AS f0,
+              lag(ts, 1) OVER w AS ts1, lag(seq, 1) OVER w AS seq1, coalesce(lag(event_type = 'fail', 1) OVER w, false) AS f1
+              FROM k WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq))
+        SELECT user_id, make_timestamp(epoch_us(ts0)) AS first_ts, make_timestamp(epoch_us(ts1)) AS second_ts,
+               make_timestamp(epoch_us(ts)) AS third_ts, seq0 AS first_seq, seq1 AS second_seq, seq AS third_seq
+        FROM l WHERE f AND f0 AND f1""",
+    "area_dimension_refresh": _with(AREAS) + " SELECT * FROM versions",
+    "message_area_enrichment": _with(AREAS, MESSAGES) + " SELECT * FROM enriched",
+    "country_area_lookup": _with(AREAS, """
+        latest AS (SELECT country, area FROM versions WHERE valid_to IS NULL)""") + """
+        SELECT m.seq, json_extract_string(m.value, '$.countryCode') AS country, l.area
+        FROM metric_messages m LEFT JOIN latest l ON l.country = json_extract_string(m.value, '$.countryCode')
+        WHERE m.value IS NOT NULL AND json_valid(m.value) AND json_type(m.value) = 'OBJECT' AND json_type(m.value, '$.data') = 'ARRAY'""",
+    "area_type_grid": _with(AREAS, MESSAGES) + """
+        SELECT a.area, t.type FROM (SELECT DISTINCT area FROM versions WHERE valid_to IS NULL) a,
+               (SELECT DISTINCT type FROM enriched WHERE type IS NOT NULL) t""",
+    "area_score_hourly": _with(AREAS, MESSAGES, f"""
+        h AS (SELECT *, {_wall('dt', 'ymd')} AS w FROM enriched)""") + """
+        SELECT date_trunc('hour', w) AS hour, area, type, count(*) AS elements, count(score) AS scored, avg(score) AS avg_score
+        FROM h WHERE w IS NOT NULL GROUP BY 1, 2, 3""",
+    "change_envelope_decode": _with(CHANGES) + " SELECT * FROM decoded",
+    "change_feed_upsert": _with(CHANGES) + " SELECT * FROM state",
+    "order_status_totals": _with(CHANGES) + """
+        SELECT status, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM state GROUP BY status""",
+    "word_count": f"""
+        SELECT w AS word, count(*) AS n FROM (SELECT unnest({_split('text', ' ')}) AS w FROM documents) GROUP BY w""",
+}
+
+for _name in ("items_deliveries_inner_join", "items_deliveries_left_join", "items_deliveries_right_join",
+              "items_deliveries_full_join"):
+    _how = _name.split("_")[2].upper()
+    _key = "coalesce(i.order_id, d.order_id)" if _how == "FULL" else ("d.order_id" if _how == "RIGHT" else "i.order_id")
+    ORACLE_SQL[_name] = _with(ITEMS, DELIVERIES) + f"""
+        SELECT {_key} AS order_id, i.seq AS item_seq, i.product_name, i.price, d.seq AS delivery_seq, d.order_date, d.address
+        FROM items i {_how} JOIN deliveries d ON i.order_id = d.order_id"""
