@@ -28,6 +28,18 @@ from eventkiln.functions.time import offset_date, zone_id, zone_offset_us
 REASON = "reject_reason"
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Stop filters on derived columns from being pushed below their derivation.
+
+    Catalyst pushes a filter on ``reject_reason`` through the projections that
+    compute it, inlining the whole parse (split, regexes, time parsing) into
+    the filter, so each row is parsed several times.  Passing the row through a
+    generator keeps the filter above: ``inline(array(struct(*cols)))`` emits the
+    same single row and costs one struct copy.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 @dataclass
 class Parsed:
     """A parsed feed: ``tagged`` holds every input row with ``reject_reason`` (null when valid)."""
@@ -95,7 +107,7 @@ def positional_ingest(
     )
     for name, rule in rules:
         reason = reason.when(~F.coalesce(rule(refs), F.lit(False)), F.lit(name))
-    tagged = staged.select(*keep, "line", *outputs, reason.alias(REASON))
+    tagged = fence(staged.select(*keep, "line", *outputs, reason.alias(REASON)))
     return Parsed(tagged, [*keep, *outputs], ["seq", "line"])
 
 

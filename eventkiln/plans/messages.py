@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventkiln.functions.parse import parse_wall_time
 from eventkiln.functions.time import MICROS, floor_to, from_micros, micros
-from eventkiln.operators.ingest import REASON, Parsed
+from eventkiln.operators.ingest import REASON, Parsed, fence
 from eventkiln.sources.dimension import area_versions, as_of_area, latest_area_map
 from eventkiln.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def decode_messages(messages: DataFrame) -> Parsed:
         .when(~top.startswith("OBJECT"), "not_an_object")
         .when(data.isNull(), "data_not_array")
     )
-    tagged = staged.select(
+    tagged = fence(staged.select(
         "seq",
         "arrival_ts",
         F.col("value").alias("line"),
@@ -45,7 +45,7 @@ def decode_messages(messages: DataFrame) -> Parsed:
         F.try_variant_get(F.col("_v"), "$.countryCode", "string").alias("country"),
         data.alias("data"),
         reason.alias(REASON),
-    )
+    ))
     return Parsed(tagged, ["seq", "arrival_ts", "dt", "country", "data"], ["seq", "line"])
 
 

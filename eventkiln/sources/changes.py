@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventkiln.functions.parse import try_cast
 
-from eventkiln.operators.ingest import REASON, Parsed
+from eventkiln.operators.ingest import REASON, Parsed, fence
 
 OPS = ["r", "c", "u", "d"]
 
@@ -52,7 +52,7 @@ def decode_envelopes(
         .when(F.col("op").isNull() | ~F.col("op").isin(*OPS), "bad_op")
         .when(F.col("db").isNull() | F.col("table_name").isNull(), "missing_source")
     )
-    staged = staged.withColumn(REASON, reason)
+    staged = fence(staged.withColumn(REASON, reason))
     in_scope = F.col(REASON).isNotNull() | (
         F.col("db").rlike(f"^(?:{db_pattern})$") & F.col("table_name").rlike(f"^(?:{table_pattern})$")
     )
@@ -60,7 +60,7 @@ def decode_envelopes(
     image = F.when(F.col("op") == "d", F.variant_get(F.col("_v"), "$.before", "variant")).otherwise(
         F.variant_get(F.col("_v"), "$.after", "variant")
     )
-    tagged = staged.select(
+    tagged = fence(staged.select(
         "seq",
         F.col("value").alias("line"),
         "op",
@@ -70,7 +70,7 @@ def decode_envelopes(
         "table_name",
         *[fn(image).alias(name) for name, fn in cols.items()],
         REASON,
-    )
+    ))
     columns = ["seq", "op", "ts_ms", "source_pos", "db", "table_name", *cols]
     return Parsed(tagged, columns, ["seq", "line"])
 
