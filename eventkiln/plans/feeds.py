@@ -10,6 +10,7 @@ outputs, without a second scan.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +46,22 @@ def write_ingest(parsed: Parsed, path: str) -> None:
     out.write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
-def run_ingests(spark: SparkSession, base_dir: str, out_dir: str) -> list[tuple[str, int, int]]:
-    """Ingest every raw line feed into ``out_dir/<table>``; return (table, accepted, rejected)."""
-    counts = []
-    for table, ingest in FEEDS.items():
+def run_ingests(spark: SparkSession, base_dir: str, out_dir: str, parallel: int = 4) -> list[tuple[str, int, int]]:
+    """Ingest every raw line feed into ``out_dir/<table>``; return (table, accepted, rejected).
+
+    The feeds are independent, so their jobs are submitted concurrently and
+    share the cluster's cores.
+    """
+
+    def one(item):
+        table, ingest = item
         parsed, obs = ingest(read_table(spark, base_dir, table)).observed(f"ingest_{table}")
         write_ingest(parsed, os.path.join(out_dir, table))
         m = obs.get
-        counts.append((table, int(m["accepted"]), int(m["rejected"])))
-    return counts
+        return table, int(m["accepted"]), int(m["rejected"])
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(one, FEEDS.items()))
 
 
 def ingest_counters(spark: SparkSession, base_dir: str) -> DataFrame:
