@@ -24,7 +24,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
         reader = reader.option("maxFilesPerTrigger", max_files)
     sub = os.path.join(folder, table)
     if os.path.isdir(sub):
-        return reader.parquet(sub)
+        return reader.option("recursiveFileLookup", "true").parquet(sub)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
