@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkiln.functions.time import duration_us, micros
 from eventkiln.operators.ingest import Parsed, ingest_access_log
 from eventkiln.operators.relational import hash_partition, sorted_limit, top_n_per_group
+from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
 from eventkiln.operators.watermark import bounded_watermark
 from eventkiln.operators.windows import sliding_count
 from eventkiln.sources.tables import read_table
@@ -75,15 +76,17 @@ def write_hash_partitioned(df: DataFrame, path: str, n: int, key: str) -> None:
     df.repartition(n, key).write.mode("overwrite").parquet(path)
 
 
-def lane_batches(lines: DataFrame, n: int = 2, lane: str = "lane", order: str = "seq") -> DataFrame:
+def lane_batches(lines: DataFrame, n: int = 2, lane: str = "lane", order: str = "seq", **bucket_kw) -> DataFrame:
     """Cut each lane's rows, in ``order``, into consecutive groups of exactly ``n``.
 
-    A short last group is held back (not emitted).  Groups are formed with a
-    row number per lane, then aggregated per (lane, group), so no lane is
-    gathered into one list.
+    A short last group is held back (not emitted).  Row numbers per lane come
+    from the split-key prefix scan, so a lane (a large share of all rows) is
+    numbered by many tasks; groups are then formed by one aggregate per
+    (lane, group).
     """
-    w = Window.partitionBy(lane).orderBy(order)
-    numbered = lines.select(lane, order, "line", F.row_number().over(w).alias("_rn"))
+    bucket = order_buckets(lines, F.col(order), **bucket_kw)
+    numbered = keyed_prefix_scan(lines.select(lane, order, "line"), [lane], [F.col(order)],
+                                 {"_rn": ("sum", F.lit(1).cast("long"))}, bucket)
     grouped = numbered.groupBy(lane, ((F.col("_rn") - 1) / n).cast("long").alias("_g")).agg(
         F.count(F.lit(1)).alias("_size"),
         F.sort_array(F.collect_list(F.struct(order, "line"))).alias("_items"),
