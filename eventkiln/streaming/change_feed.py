@@ -18,17 +18,14 @@ from pyspark.sql import functions as F
 
 from eventkiln.plans.changes import STATE_COLUMNS, status_totals
 from eventkiln.sources.changes import decode_envelopes
-from eventkiln.streaming.common import read_stream, run_folder, write_batch
+from eventkiln.streaming.common import batch_ids, read_stream, run_folder, write_batch
 
 _STATE_SCHEMA = ("id BIGINT, op STRING, source_pos BIGINT, user_id BIGINT, amount DECIMAL(18,2), status STRING, "
                  "updated_at TIMESTAMP")
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    if not os.path.isdir(folder):
-        return None
-    versions = sorted(int(d.split("=")[1]) for d in os.listdir(folder) if d.startswith("batch_id=") and
-                      os.path.exists(os.path.join(folder, d, "_SUCCESS")) and int(d.split("=")[1]) < before)
+    versions = [v for v in batch_ids(spark, folder) if v < before]
     if not versions:
         return None
     return spark.read.schema(_STATE_SCHEMA).parquet(os.path.join(folder, f"batch_id={versions[-1]}"))
@@ -73,7 +70,7 @@ def change_feed_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def status_totals_of_run(spark: SparkSession, output: str) -> DataFrame:
     """Per-status totals refreshed by the latest merge."""
     folder = os.path.join(output, "totals")
-    versions = sorted(int(d.split("=")[1]) for d in os.listdir(folder) if d.startswith("batch_id="))
+    versions = batch_ids(spark, folder)
     return spark.read.parquet(os.path.join(folder, f"batch_id={versions[-1]}"))
 
 

@@ -14,6 +14,42 @@ from eventkiln.sources.tables import SCHEMAS
 BATCH = "batch_id"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the cluster uses."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def batch_ids(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
+    """Sorted ids of the batches written by :func:`write_batch` (only finished ones when ``complete``)."""
+    ids = []
+    for name in list_children(spark, folder):
+        if name.startswith(f"{BATCH}="):
+            if complete and not exists(spark, os.path.join(folder, name, "_SUCCESS")):
+                continue
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet`` or ``<table>/*.parquet``.
 
@@ -23,7 +59,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     sub = os.path.join(folder, table)
-    if os.path.isdir(sub):
+    if is_dir(spark, sub):
         return reader.option("recursiveFileLookup", "true").parquet(sub)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
