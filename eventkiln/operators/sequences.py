@@ -26,9 +26,15 @@ BUCKET = "_key_bucket"
 
 
 def order_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = 1 << 20,
-                  max_buckets: int = 1 << 16) -> Column:
-    """Bucket number of contiguous ranges of the numeric ``order_value``."""
-    stats = df.agg(F.min(order_value).alias("lo"), F.max(order_value).alias("hi"),
+                  max_buckets: int = 1 << 16, stats_from: DataFrame | None = None) -> Column:
+    """Bucket number of contiguous ranges of the numeric ``order_value``.
+
+    Bounds are taken from ``stats_from`` when given (for example the raw table,
+    whose ``seq`` range covers every parsed row), which spares a pass over a
+    derived frame.
+    """
+    src = stats_from if stats_from is not None else df
+    stats = src.agg(F.min(order_value).alias("lo"), F.max(order_value).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n or lo is None:

@@ -35,13 +35,17 @@ def prefix_scan(
     aggs: dict[str, Column],
     rows_per_bucket: int = 1 << 20,
     max_buckets: int = 1 << 16,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each ``name -> expr``, the maximum of ``expr`` over rows with smaller ``order``.
 
     ``order`` must be unique (ties would make "earlier" ambiguous).  The value
-    is null when no earlier row has a non-null ``expr``.
+    is null when no earlier row has a non-null ``expr``.  Bucket bounds come
+    from ``stats_from`` (any frame with the same ``order`` column covering the
+    same range, such as the raw table before parsing) or else from ``df``.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    src = stats_from if stats_from is not None else df
+    stats = src.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n:
         return df.select("*", *[F.max(e).over(Window.partitionBy(F.lit(0))).alias(k) for k, e in aggs.items()])

@@ -31,6 +31,12 @@ def window_bounds(t: Column, size_us: int, slide_us: int, offset_us: int = 0) ->
     return s_min, s_max
 
 
+def expansion_parallelism(df: DataFrame) -> int:
+    """Partitions for a stage whose output is much larger than its input."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def sliding_count(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,6 +70,10 @@ def sliding_count(
         starts = rows.select(*keys, F.col("_hi").alias("_s"), "_w")
     elif panes:
         pane = rows.groupBy(*keys, "_lo", "_hi").agg(F.sum("_w").alias("_w"))
+        # The pane table is small, so adaptive execution would coalesce it into a few
+        # partitions; the expansion below multiplies it by up to size/slide, so spread
+        # it over the full shuffle parallelism first (a cheap shuffle of pane rows).
+        pane = pane.repartition(expansion_parallelism(df), *keys, "_lo")
         starts = pane.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(slide_us))).alias("_s"), "_w")
     else:
         starts = rows.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(slide_us))).alias("_s"), "_w")

@@ -30,6 +30,7 @@ def rank_hot_pages(
     delay: str = "10 s",
     n: int = 3,
     panes: bool = True,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``n`` URLs per sliding window from typed requests (``seq, ts, url``).
 
@@ -38,7 +39,7 @@ def rank_hot_pages(
     minus 1 ms.  Ties rank by URL ascending.
     """
     size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
-    wm = bounded_watermark(requests.select("seq", "ts", "url"), "ts", "seq", delay_us)
+    wm = bounded_watermark(requests.select("seq", "ts", "url"), "ts", "seq", delay_us, stats_from=stats_from)
     counts = sliding_count(
         wm, ["url"], "ts", size_us, slide_us,
         end_after=micros("watermark") + F.lit(1000), panes=panes, name="views",
@@ -50,7 +51,8 @@ def rank_hot_pages(
 def hot_pages(spark: SparkSession, base_dir: str, size: str = "10 min", slide: str = "5 s",
               delay: str = "10 s", n: int = 3, panes: bool = True) -> DataFrame:
     """Top three URLs per ten-minute window sliding by five seconds, late rows dropped."""
-    return rank_hot_pages(access_log_ingest(spark, base_dir), size, slide, delay, n, panes)
+    raw = read_table(spark, base_dir, "access_lines").select("seq")
+    return rank_hot_pages(access_log_ingest(spark, base_dir), size, slide, delay, n, panes, stats_from=raw)
 
 
 def first_access_requests(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:

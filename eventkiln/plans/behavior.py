@@ -36,7 +36,8 @@ def counted_page_views(spark: SparkSession, base_dir: str, size: str = "1 h", de
     Returns ``seq, user_id, ts, window_end``.
     """
     events = behavior_ingest(spark, base_dir).select("seq", "user_id", "ts", "behavior")
-    wm = bounded_watermark(events, "ts", "seq", duration_us(delay))
+    raw = read_table(spark, base_dir, "behavior_lines").select("seq")
+    wm = bounded_watermark(events, "ts", "seq", duration_us(delay), stats_from=raw)
     views = tumbling_window(wm.where(is_behavior("P")), "ts", duration_us(size))
     return views.where(~is_late(F.col("window_end"), F.col("watermark"))).select("seq", "user_id", "ts", "window_end")
 
@@ -74,7 +75,7 @@ def hourly_uv_bitmap(spark: SparkSession, base_dir: str, bits: int = 28, multipl
     v = counted_page_views(spark, base_dir).withColumn("offset", bitmap_offset(F.col("user_id"), bits, multiplier))
     firsts = v.groupBy("window_end", "offset").agg(F.min("seq").alias("seq")).select("seq", F.lit(1).cast("long").alias("_first"))
     flagged = v.join(firsts, "seq", "left").select("seq", "window_end", F.coalesce("_first", F.lit(0).cast("long")).alias("_first"))
-    bucket = order_buckets(flagged, F.col("seq"))
+    bucket = order_buckets(flagged, F.col("seq"), stats_from=read_table(spark, base_dir, "behavior_lines").select("seq"))
     scanned = keyed_prefix_scan(flagged, ["window_end"], [F.col("seq")], {"uv": ("sum", F.col("_first"))}, bucket)
     return scanned.select("seq", "window_end", "uv")
 

@@ -41,7 +41,8 @@ def daily_cap(clicks: DataFrame, keys: list[str], limit: int = 100, **bucket_kw)
 def ad_click_blacklist(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
     """One alert per (user, ad, UTC day) with more than ``limit`` clicks; ``clicks`` counts all of them."""
     clicks = ad_click_ingest(spark, base_dir).select("seq", "user_id", "ad_id", "ts")
-    capped = daily_cap(clicks, ["user_id", "ad_id"], limit)
+    raw = read_table(spark, base_dir, "ad_click_lines").select("seq")
+    capped = daily_cap(clicks, ["user_id", "ad_id"], limit, stats_from=raw)
     keys = ["user_id", "ad_id", "day"]
     alerts = capped.where(F.col("outcome") == "alert").select(*keys, F.col("seq").alias("alert_seq"))
     totals = capped.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
@@ -52,8 +53,9 @@ def ad_click_province_counts(spark: SparkSession, base_dir: str, limit: int = 10
                              slide: str = "5 s", delay: str = "10 s", panes: bool = True) -> DataFrame:
     """Capped clicks per province per sliding window, late clicks dropped."""
     clicks = ad_click_ingest(spark, base_dir).select("seq", "user_id", "ad_id", "province", "ts")
-    wm = bounded_watermark(clicks, "ts", "seq", duration_us(delay))
-    passed = daily_cap(wm, ["user_id", "ad_id"], limit).where(F.col("outcome") == "pass")
+    raw = read_table(spark, base_dir, "ad_click_lines").select("seq")
+    wm = bounded_watermark(clicks, "ts", "seq", duration_us(delay), stats_from=raw)
+    passed = daily_cap(wm, ["user_id", "ad_id"], limit, stats_from=raw).where(F.col("outcome") == "pass")
     counts = sliding_count(passed, ["province"], "ts", duration_us(size), duration_us(slide),
                            end_after=micros("watermark") + F.lit(1000), panes=panes, name="clicks")
     return counts.select("window_end", "province", "clicks")
@@ -62,7 +64,8 @@ def ad_click_province_counts(spark: SparkSession, base_dir: str, limit: int = 10
 def province_top_ads(spark: SparkSession, base_dir: str, limit: int = 100, n: int = 3) -> DataFrame:
     """Top ``n`` ads per province and UTC hour by capped clicks (ties by ad id)."""
     clicks = ad_click_ingest(spark, base_dir).select("seq", "user_id", "ad_id", "province", "ts")
-    passed = daily_cap(clicks, ["user_id", "ad_id"], limit).where(F.col("outcome") == "pass")
+    raw = read_table(spark, base_dir, "ad_click_lines").select("seq")
+    passed = daily_cap(clicks, ["user_id", "ad_id"], limit, stats_from=raw).where(F.col("outcome") == "pass")
     hourly = tumbling_window(passed, "ts", duration_us("1 h")).groupBy("window_end", "province", "ad_id").agg(
         F.count(F.lit(1)).alias("clicks")
     )

@@ -37,6 +37,7 @@ def day_to_date(
     name: str,
     tz: str = DEFAULT_TZ,
     delay: str = "10 s",
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Day-to-date running ``sum(value)`` per local day, one row per tick of ``every`` that saw orders.
 
@@ -47,7 +48,7 @@ def day_to_date(
     """
     off = zone_offset_us(tz)
     day_us, tick_us = MICROS["d"], duration_us(every)
-    wm = bounded_watermark(orders.select("seq", "ts", "day", value.alias("_v")), "ts", "seq", duration_us(delay))
+    wm = bounded_watermark(orders.select("seq", "ts", "day", value.alias("_v")), "ts", "seq", duration_us(delay), stats_from=stats_from)
     day_end = from_micros(floor_to(micros("ts"), day_us, -off) + F.lit(day_us))
     kept = wm.where(~is_late(day_end, F.col("watermark")))
     ticks = kept.groupBy("day", (floor_to(micros("ts"), tick_us) + F.lit(tick_us)).alias("_tick")).agg(F.sum("_v").alias("_v"))
@@ -57,12 +58,14 @@ def day_to_date(
 
 def daily_order_count(spark: SparkSession, base_dir: str, every: str = "5 s", tz: str = DEFAULT_TZ) -> DataFrame:
     """Day-to-date order count per local day at every five-second tick that saw orders."""
-    return day_to_date(order_log_ingest(spark, base_dir, tz), every, F.lit(1).cast("long"), "orders", tz)
+    raw = read_table(spark, base_dir, "order_lines").select("seq")
+    return day_to_date(order_log_ingest(spark, base_dir, tz), every, F.lit(1).cast("long"), "orders", tz, stats_from=raw)
 
 
 def daily_order_amount(spark: SparkSession, base_dir: str, every: str = "10 s", tz: str = DEFAULT_TZ) -> DataFrame:
     """Day-to-date order amount (cents-rounded, decimal) per local day at every ten-second tick."""
-    out = day_to_date(order_log_ingest(spark, base_dir, tz), every, cents("amount"), "amount", tz)
+    raw = read_table(spark, base_dir, "order_lines").select("seq")
+    out = day_to_date(order_log_ingest(spark, base_dir, tz), every, cents("amount"), "amount", tz, stats_from=raw)
     return out.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
 
 
@@ -129,6 +132,7 @@ def numbered_user_orders(spark: SparkSession, base_dir: str, **bucket_kw) -> Dat
     does not end up in one task.
     """
     o = _user_orders(spark, base_dir).select("seq", "user_id", cents("amount").alias("cents"), "amount")
+    bucket_kw.setdefault("stats_from", read_table(spark, base_dir, "order_lines").select("seq"))
     bucket = order_buckets(o, F.col("seq"), **bucket_kw)
     return keyed_prefix_scan(
         o, ["user_id"], [F.col("seq")],

@@ -26,7 +26,8 @@ def key_time_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def audited_readings(spark: SparkSession, base_dir: str, size: str = "3 s", delay: str = "10 s") -> DataFrame:
     """Valid readings with their watermark, tumbling window and late flag."""
     r = key_time_ingest(spark, base_dir).select("seq", "key", "ts")
-    wm = bounded_watermark(r, "ts", "seq", duration_us(delay))
+    raw = read_table(spark, base_dir, "key_time_lines").select("seq")
+    wm = bounded_watermark(r, "ts", "seq", duration_us(delay), stats_from=raw)
     w = tumbling_window(wm, "ts", duration_us(size))
     return w.withColumn("late", is_late(F.col("window_end"), F.col("watermark")))
 
@@ -34,7 +35,8 @@ def audited_readings(spark: SparkSession, base_dir: str, size: str = "3 s", dela
 def key_time_watermarks(spark: SparkSession, base_dir: str, delay: str = "10 s") -> DataFrame:
     """The bounded-delay watermark seen by every valid reading."""
     r = key_time_ingest(spark, base_dir).select("seq", "ts")
-    return bounded_watermark(r, "ts", "seq", duration_us(delay)).select("seq", "ts", "watermark")
+    raw = read_table(spark, base_dir, "key_time_lines").select("seq")
+    return bounded_watermark(r, "ts", "seq", duration_us(delay), stats_from=raw).select("seq", "ts", "watermark")
 
 
 def on_time_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def grace_window_updates(spark: SparkSession, base_dir: str, grace: str = "2 s")
     label = F.when(~F.col("late"), "on_time").when(within, "update").otherwise("dropped")
     labelled = a.withColumn("label", label)
     kept = F.when(F.col("label") != "dropped", 1).otherwise(0).cast("long")
-    bucket = order_buckets(labelled, F.col("seq"))
+    bucket = order_buckets(labelled, F.col("seq"), stats_from=read_table(spark, base_dir, "key_time_lines").select("seq"))
     counted = keyed_prefix_scan(labelled, ["key", "window_end"], [F.col("seq")], {"_n": ("sum", kept)}, bucket)
     return counted.select(
         "seq", "key", "window_end", "label", F.when(F.col("label") == "update", F.col("_n")).alias("count_after")
