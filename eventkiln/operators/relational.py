@@ -54,3 +54,17 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str], max_dim_rows:
     n = one.count()
     side = F.broadcast(one) if n <= max_dim_rows else one
     return df.join(side, list(on), "left")
+
+
+def route(df: DataFrame, outputs: dict[str, Column], main: str = "main", tag: str = "output") -> DataFrame:
+    """Tag every row with the first output whose condition holds, else ``main``.
+
+    Each row goes to exactly one output (a null condition counts as false);
+    ``df.where(F.col(tag) == name)`` then reads one output, and all outputs can
+    be written from one pass with ``partitionBy(tag)``.
+    """
+    expr = None
+    for name, cond in outputs.items():
+        expr = F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) if expr is None else expr.when(
+            F.coalesce(cond, F.lit(False)), F.lit(name))
+    return df.withColumn(tag, F.lit(main) if expr is None else expr.otherwise(F.lit(main)))
