@@ -12,6 +12,7 @@ from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
 from eventkiln.operators.watermark import bounded_watermark
 from eventkiln.operators.windows import sliding_count
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 
 def parse_access(spark: SparkSession, base_dir: str, tz: str = "UTC") -> Parsed:
@@ -104,3 +105,30 @@ def lane_batches(lines: DataFrame, n: int = 2, lane: str = "lane", order: str =
 def access_lane_batches(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """Every access-log row, valid or not, buffered per lane into groups of ``n``."""
     return lane_batches(read_table(spark, base_dir, "access_lines").select("lane", "seq", "line"), n)
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+ACCESS_LOG_INGEST_SQL = sq.with_ctes(sq.ACCESS) + " SELECT seq, lane, arrival_ts, ip, user_id, ts, method, url FROM access_valid"
+
+HOT_PAGES_SQL = sq.with_ctes(sq.ACCESS, """
+        wm AS (SELECT seq, url, epoch_us(ts) AS t,
+               max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm
+               FROM access_valid)""", f"""
+        cnt AS (SELECT s + 600000000 AS e, url, count(*) AS views FROM {sq.sliding_starts('wm', 'url', 't', 600000000, 5000000, 'wm + 1000')} x
+                GROUP BY 1, 2)""") + """
+        SELECT make_timestamp(e) AS window_end,
+               CAST(row_number() OVER (PARTITION BY e ORDER BY views DESC, url ASC) AS INTEGER) AS rank, url, views
+        FROM cnt QUALIFY rank <= 3"""
+
+FIRST_ACCESS_REQUESTS_SQL = sq.with_ctes(sq.ACCESS) + " SELECT seq, ts, ip, url FROM access_valid ORDER BY seq LIMIT 3"
+
+REQUEST_VOLUME_SLIDING_SQL = sq.with_ctes(sq.ACCESS, "r AS (SELECT epoch_us(ts) AS t FROM access_valid)") + f"""
+        SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, count(*) AS requests
+        FROM {sq.sliding_starts('r', '', 't', 5000000, 2000000, None)} x GROUP BY s"""
+
+ACCESS_LANE_BATCHES_SQL = """
+        WITH n AS (SELECT lane, seq, line, row_number() OVER (PARTITION BY lane ORDER BY seq) AS rn FROM access_lines),
+        g AS (SELECT lane, (rn - 1) // 2 + 1 AS batch_no, list(seq ORDER BY seq) AS seqs, list(line ORDER BY seq) AS lines,
+              count(*) AS c FROM n GROUP BY 1, 2)
+        SELECT lane, CAST(batch_no AS BIGINT) AS batch_no, seqs, lines FROM g WHERE c = 2"""

@@ -14,6 +14,7 @@ from eventkiln.operators.watermark import bounded_watermark, is_late
 from eventkiln.operators.windows import tumbling_window
 from eventkiln.plans.clicks import ad_click_ingest
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 
 def parse_behavior(spark: SparkSession, base_dir: str) -> Parsed:
@@ -151,3 +152,38 @@ def user_behavior_sessions(spark: SparkSession, base_dir: str, gap: str = "5 s")
     return out.select(
         "user_id", "session_start", from_micros(micros("_last") + F.lit(gap_us)).alias("session_end"), "events", "views"
     )
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+BEHAVIOR_INGEST_SQL = sq.with_ctes(sq.BEHAVIOR) + " SELECT * FROM behavior"
+
+HOURLY_UV_SQL = sq.with_ctes(sq.BEHAVIOR, sq.VIEWS) + " SELECT make_timestamp(e) AS window_end, count(DISTINCT user_id) AS uv FROM views GROUP BY e"
+
+VISITOR_BITMAP_OFFSETS_SQL = sq.with_ctes(sq.BEHAVIOR) + """
+        SELECT user_id, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)),
+               lambda h, c: (h * 78 + c) % 268435456) AS "offset" FROM (SELECT DISTINCT user_id FROM behavior)"""
+
+HOURLY_UV_BITMAP_SQL = sq.with_ctes(sq.BEHAVIOR, sq.VIEWS, """
+        vo AS (SELECT *, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)),
+               lambda h, c: (h * 78 + c) % 268435456) AS o FROM views)""", """
+        f AS (SELECT *, CASE WHEN seq = min(seq) OVER (PARTITION BY e, o) THEN 1 ELSE 0 END AS first FROM vo)""") + """
+        SELECT seq, make_timestamp(e) AS window_end, sum(first) OVER (PARTITION BY e ORDER BY seq) AS uv FROM f"""
+
+UV_BITMAP_ERROR_SQL = sq.with_ctes(sq.BEHAVIOR, sq.VIEWS, """
+        vo AS (SELECT *, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)),
+               lambda h, c: (h * 78 + c) % 268435456) AS o FROM views)""") + """
+        SELECT make_timestamp(e) AS window_end, count(DISTINCT user_id) AS uv_exact, count(DISTINCT o) AS uv_bitmap,
+               count(DISTINCT user_id) - count(DISTINCT o) AS lost FROM vo GROUP BY e"""
+
+VIEW_BUY_WINDOW_JOIN_SQL = sq.with_ctes(sq.BEHAVIOR, """
+        b AS (SELECT *, epoch_us(ts) - (epoch_us(ts) % 5000000) + 5000000 AS e FROM behavior)""") + """
+        SELECT v.user_id, make_timestamp(v.e) AS window_end, v.seq AS view_seq, p.seq AS buy_seq
+        FROM b v JOIN b p ON v.user_id = p.user_id AND v.e = p.e WHERE upper(v.behavior) = 'P' AND upper(p.behavior) = 'B'"""
+
+USER_BEHAVIOR_SESSIONS_SQL = sq.with_ctes(sq.BEHAVIOR, """
+        l AS (SELECT *, epoch_us(ts) AS t, lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts, seq) AS p FROM behavior)""", """
+        s AS (SELECT *, sum(CASE WHEN p IS NULL OR t - p > 5000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sn FROM l)""") + """
+        SELECT user_id, min(ts) AS session_start, make_timestamp(max(t) + 5000000) AS session_end, count(*) AS events,
+               count(*) FILTER (WHERE upper(behavior) = 'P') AS views FROM s GROUP BY user_id, sn"""

@@ -16,3 +16,10 @@ JOBS: dict[str, Job] = {
     for name, fn in vars(module).items()
     if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_")
 }
+
+# Expected-result SQL of the jobs that have it: the ``<JOB>_SQL`` constant beside each job.
+EXPECTED_SQL: dict[str, str] = {
+    name: getattr(__import__(fn.__module__, fromlist=["_"]), f"{name.upper()}_SQL")
+    for name, fn in JOBS.items()
+    if hasattr(__import__(fn.__module__, fromlist=["_"]), f"{name.upper()}_SQL")
+}

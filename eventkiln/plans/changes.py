@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventkiln.sources.changes import decode_envelopes, latest_state
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 STATE_COLUMNS = ["id", "user_id", "amount", "status", "updated_at"]
 
@@ -35,3 +36,13 @@ def status_totals(state: DataFrame) -> DataFrame:
 def order_status_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and amount per status of the current order-header table."""
     return status_totals(change_feed_upsert(spark, base_dir))
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+CHANGE_ENVELOPE_DECODE_SQL = sq.with_ctes(sq.CHANGES) + " SELECT * FROM decoded"
+
+CHANGE_FEED_UPSERT_SQL = sq.with_ctes(sq.CHANGES) + " SELECT * FROM state"
+
+ORDER_STATUS_TOTALS_SQL = sq.with_ctes(sq.CHANGES) + """
+        SELECT status, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM state GROUP BY status"""

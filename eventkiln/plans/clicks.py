@@ -12,6 +12,7 @@ from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
 from eventkiln.operators.watermark import bounded_watermark
 from eventkiln.operators.windows import sliding_count, tumbling_window
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 
 def parse_clicks(spark: SparkSession, base_dir: str) -> Parsed:
@@ -83,3 +84,34 @@ def first_clicks_per_ad(spark: SparkSession, base_dir: str, n: int = 2) -> DataF
     clicks = ad_click_ingest(spark, base_dir).select("seq", "ad_id", "user_id", "ts")
     top = top_n_per_group(clicks, ["ad_id"], [F.col("seq").asc()], n, rank="pos")
     return top.select("ad_id", F.col("pos").cast("int"), "seq", "user_id", "ts")
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+AD_CLICK_INGEST_SQL = sq.with_ctes(sq.CLICKS) + " SELECT seq, arrival_ts, user_id, ad_id, province, city, ts FROM clicks"
+
+AD_CLICK_BLACKLIST_SQL = sq.with_ctes(sq.CLICKS, sq.CAPPED) + """
+        SELECT user_id, ad_id, day, max(CASE WHEN rn = 101 THEN seq END) AS alert_seq, count(*) AS clicks
+        FROM capped GROUP BY 1, 2, 3 HAVING count(*) > 100"""
+
+AD_CLICK_PROVINCE_COUNTS_SQL = sq.with_ctes(sq.CLICKS, """
+        cw AS (SELECT *, max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm
+               FROM clicks)""", """
+        cc AS (SELECT *, epoch_us(ts) AS t,
+               row_number() OVER (PARTITION BY user_id, ad_id, CAST(ts AS DATE) ORDER BY seq) AS rn FROM cw)""",
+        "passed AS (SELECT province, t, wm FROM cc WHERE rn <= 100)") + f"""
+        SELECT make_timestamp(s + 3600000000) AS window_end, province, count(*) AS clicks
+        FROM {sq.sliding_starts('passed', 'province', 't', 3600000000, 5000000, 'wm + 1000')} x GROUP BY s, province"""
+
+PROVINCE_TOP_ADS_SQL = sq.with_ctes(sq.CLICKS, sq.CAPPED, """
+        h AS (SELECT epoch_us(ts) - (epoch_us(ts) % 3600000000) + 3600000000 AS e, province, ad_id, count(*) AS clicks
+              FROM capped WHERE rn <= 100 GROUP BY 1, 2, 3)""") + """
+        SELECT make_timestamp(e) AS window_end, province,
+               CAST(row_number() OVER (PARTITION BY e, province ORDER BY clicks DESC, ad_id) AS INTEGER) AS rank, ad_id, clicks
+        FROM h QUALIFY rank <= 3"""
+
+DISTINCT_AD_CLICKS_SQL = sq.with_ctes(sq.CLICKS) + " SELECT DISTINCT user_id, ad_id, province, city, ts FROM clicks"
+
+FIRST_CLICKS_PER_AD_SQL = sq.with_ctes(sq.CLICKS) + """
+        SELECT ad_id, CAST(row_number() OVER (PARTITION BY ad_id ORDER BY seq) AS INTEGER) AS pos, seq, user_id, ts
+        FROM clicks QUALIFY pos <= 2"""

@@ -9,6 +9,7 @@ from eventkiln.operators.ingest import Parsed, ingest_order_deliveries, ingest_o
 from eventkiln.operators.relational import tagged_union
 from eventkiln.operators.sequences import pair_once
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 JOIN_COLUMNS = ["order_id", "item_seq", "product_name", "price", "delivery_seq", "order_date", "address"]
 
@@ -123,3 +124,35 @@ def order_item_running_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every item, the names of its order's items so far."""
     items = order_item_ingest(spark, base_dir).select("order_id", "seq", "product_name")
     return running_list(items, ["order_id"], "seq", "product_name").select("order_id", "seq", "contains")
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+ORDER_ITEM_INGEST_SQL = sq.with_ctes(sq.ITEMS) + " SELECT * FROM items"
+
+ORDER_DELIVERY_INGEST_SQL = sq.with_ctes(sq.DELIVERIES) + " SELECT * FROM deliveries"
+
+ORDER_FEED_TAGGED_UNION_SQL = sq.with_ctes(sq.ITEMS, sq.DELIVERIES) + """
+        SELECT 'item' AS side, seq, arrival_ts, order_id, product_name, price, NULL::VARCHAR AS order_date, NULL::VARCHAR AS address FROM items
+        UNION ALL
+        SELECT 'delivery', seq, arrival_ts, order_id, NULL, NULL, order_date, address FROM deliveries"""
+
+ORDER_ITEM_RUNNING_LIST_SQL = sq.with_ctes(sq.ITEMS) + """
+        SELECT order_id, seq, 'Contains：' || string_agg(product_name, ' and ') OVER (PARTITION BY order_id ORDER BY seq
+               ROWS UNBOUNDED PRECEDING) AS contains FROM items"""
+
+ITEMS_DELIVERIES_INNER_JOIN_SQL = sq.with_ctes(sq.ITEMS, sq.DELIVERIES) + """
+        SELECT i.order_id AS order_id, i.seq AS item_seq, i.product_name, i.price, d.seq AS delivery_seq, d.order_date, d.address
+        FROM items i INNER JOIN deliveries d ON i.order_id = d.order_id"""
+
+ITEMS_DELIVERIES_LEFT_JOIN_SQL = sq.with_ctes(sq.ITEMS, sq.DELIVERIES) + """
+        SELECT i.order_id AS order_id, i.seq AS item_seq, i.product_name, i.price, d.seq AS delivery_seq, d.order_date, d.address
+        FROM items i LEFT JOIN deliveries d ON i.order_id = d.order_id"""
+
+ITEMS_DELIVERIES_RIGHT_JOIN_SQL = sq.with_ctes(sq.ITEMS, sq.DELIVERIES) + """
+        SELECT d.order_id AS order_id, i.seq AS item_seq, i.product_name, i.price, d.seq AS delivery_seq, d.order_date, d.address
+        FROM items i RIGHT JOIN deliveries d ON i.order_id = d.order_id"""
+
+ITEMS_DELIVERIES_FULL_JOIN_SQL = sq.with_ctes(sq.ITEMS, sq.DELIVERIES) + """
+        SELECT coalesce(i.order_id, d.order_id) AS order_id, i.seq AS item_seq, i.product_name, i.price, d.seq AS delivery_seq, d.order_date, d.address
+        FROM items i FULL JOIN deliveries d ON i.order_id = d.order_id"""

@@ -9,6 +9,7 @@ from eventkiln.functions.time import duration_us, micros
 from eventkiln.operators.sequences import match_sequence, order_buckets
 from eventkiln.operators.watermark import bounded_watermark
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 
 def on_time_logins(logins: DataFrame, delay: str = "3 s") -> DataFrame:
@@ -38,3 +39,18 @@ def login_failure_alerts(spark: SparkSession, base_dir: str, delay: str = "3 s")
         F.col("step1_seq").alias("second_seq"),
         F.col("step2_seq").alias("third_seq"),
     )
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+LOGIN_FAILURE_ALERTS_SQL = """
+        WITH t AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 SECOND AS wm
+                   FROM login_events WHERE ts IS NOT NULL),
+        k AS (SELECT * FROM t WHERE wm IS NULL OR ts >= wm),
+        l AS (SELECT user_id, ts, seq, coalesce(event_type = 'fail', false) AS f,
+              lag(ts, 2) OVER w AS ts0, lag(seq, 2) OVER w AS seq0, coalesce(lag(event_type = 'fail', 2) OVER w, false) AS f0,
+              lag(ts, 1) OVER w AS ts1, lag(seq, 1) OVER w AS seq1, coalesce(lag(event_type = 'fail', 1) OVER w, false) AS f1
+              FROM k WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq))
+        SELECT user_id, make_timestamp(epoch_us(ts0)) AS first_ts, make_timestamp(epoch_us(ts1)) AS second_ts,
+               make_timestamp(epoch_us(ts)) AS third_ts, seq0 AS first_seq, seq1 AS second_seq, seq AS third_seq
+        FROM l WHERE f AND f0 AND f1"""

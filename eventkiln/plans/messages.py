@@ -10,6 +10,7 @@ from eventkiln.functions.time import MICROS, floor_to, from_micros, micros
 from eventkiln.operators.ingest import REASON, Parsed, fence
 from eventkiln.sources.dimension import area_versions, as_of_area, latest_area_map
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 ENRICHED_COLUMNS = ["seq", "pos", "type", "score", "level", "dt", "country", "area"]
 
@@ -110,3 +111,25 @@ def area_score_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.groupBy("hour", "area", "type").agg(
         F.count(F.lit(1)).alias("elements"), F.count("score").alias("scored"), F.avg("score").alias("avg_score")
     )
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+AREA_DIMENSION_REFRESH_SQL = sq.with_ctes(sq.AREAS) + " SELECT * FROM versions"
+
+MESSAGE_AREA_ENRICHMENT_SQL = sq.with_ctes(sq.AREAS, sq.MESSAGES) + " SELECT * FROM enriched"
+
+COUNTRY_AREA_LOOKUP_SQL = sq.with_ctes(sq.AREAS, """
+        latest AS (SELECT country, area FROM versions WHERE valid_to IS NULL)""") + """
+        SELECT m.seq, json_extract_string(m.value, '$.countryCode') AS country, l.area
+        FROM metric_messages m LEFT JOIN latest l ON l.country = json_extract_string(m.value, '$.countryCode')
+        WHERE m.value IS NOT NULL AND json_valid(m.value) AND json_type(m.value) = 'OBJECT' AND json_type(m.value, '$.data') = 'ARRAY'"""
+
+AREA_TYPE_GRID_SQL = sq.with_ctes(sq.AREAS, sq.MESSAGES) + """
+        SELECT a.area, t.type FROM (SELECT DISTINCT area FROM versions WHERE valid_to IS NULL) a,
+               (SELECT DISTINCT type FROM enriched WHERE type IS NOT NULL) t"""
+
+AREA_SCORE_HOURLY_SQL = sq.with_ctes(sq.AREAS, sq.MESSAGES, f"""
+        h AS (SELECT *, {sq.wall_time('dt', 'ymd')} AS w FROM enriched)""") + """
+        SELECT date_trunc('hour', w) AS hour, area, type, count(*) AS elements, count(score) AS scored, avg(score) AS avg_score
+        FROM h WHERE w IS NOT NULL GROUP BY 1, 2, 3"""

@@ -11,6 +11,7 @@ from eventkiln.operators.relational import range_partition, sorted_limit, top_n_
 from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
 from eventkiln.operators.watermark import bounded_watermark, is_late
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 DEFAULT_TZ = "UTC+08:00"
 
@@ -187,3 +188,67 @@ def order_sliding_count_sum(spark: SparkSession, base_dir: str, size: int = 3, s
     out = fire.join(back, ["user_id", "rn"], "left")
     amount = (F.col("total") - F.coalesce(F.col("_before"), F.lit(0))).cast("decimal(18,2)")
     return out.select("user_id", "seq", "rn", amount.alias("amount"))
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+ORDER_LOG_INGEST_SQL = sq.with_ctes(sq.ORDERS) + " SELECT * FROM orders"
+
+DAILY_ORDER_COUNT_SQL = sq.with_ctes(sq.ORDERS, """
+        w AS (SELECT *, epoch_us(ts) AS t,
+              max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm FROM orders)""", """
+        k AS (SELECT day, t - (t % 5000000) + 5000000 AS tick, count(*) AS c FROM w
+              WHERE wm IS NULL OR epoch_us(CAST(day AS TIMESTAMP)) + 86400000000 - 28800000000 - 1000 > wm GROUP BY 1, 2)""") + """
+        SELECT day, make_timestamp(tick) AS as_of, sum(c) OVER (PARTITION BY day ORDER BY tick) AS orders FROM k"""
+
+DAILY_ORDER_AMOUNT_SQL = sq.with_ctes(sq.ORDERS, """
+        w AS (SELECT *, epoch_us(ts) AS t,
+              max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm FROM orders)""", """
+        k AS (SELECT day, t - (t % 10000000) + 10000000 AS tick, sum(CAST(amount AS DECIMAL(18,2))) AS a FROM w
+              WHERE wm IS NULL OR epoch_us(CAST(day AS TIMESTAMP)) + 86400000000 - 28800000000 - 1000 > wm GROUP BY 1, 2)""") + """
+        SELECT day, make_timestamp(tick) AS as_of, CAST(sum(a) OVER (PARTITION BY day ORDER BY tick) AS DECIMAL(18,2)) AS amount FROM k"""
+
+LOCAL_DAY_ORDER_TOTALS_SQL = sq.with_ctes(sq.ORDERS) + """
+        SELECT day, count(*) AS orders, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount FROM orders GROUP BY day"""
+
+ORDER_AMOUNT_TUMBLING_SUM_SQL = sq.with_ctes(sq.ORDERS) + """
+        SELECT make_timestamp(epoch_us(ts) - (epoch_us(ts) % 5000000) + 5000000) AS window_end, count(*) AS orders,
+               CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount FROM orders GROUP BY 1"""
+
+ORDER_AMOUNT_WINDOW_AVG_SQL = sq.with_ctes(sq.ORDERS) + """
+        SELECT make_timestamp(epoch_us(ts) - (epoch_us(ts) % 5000000) + 5000000) AS window_end, count(*) AS orders,
+               sum(amount) / count(*) AS avg_amount FROM orders GROUP BY 1"""
+
+SMALLEST_ORDERS_PER_USER_SQL = sq.with_ctes(sq.ORDERS) + """
+        SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY amount, seq) AS INTEGER) AS pos, seq, order_id, amount
+        FROM orders WHERE user_id IS NOT NULL QUALIFY pos <= 2"""
+
+SORTED_ORDER_LIMIT_SQL = sq.with_ctes(sq.ORDERS) + """
+        SELECT CAST(row_number() OVER (ORDER BY user_id, amount DESC, seq) AS INTEGER) AS pos, seq, user_id, amount
+        FROM orders WHERE user_id IS NOT NULL QUALIFY pos <= 3"""
+
+ORDER_RUNNING_SUM_SQL = sq.with_ctes(sq.ORDERS) + """
+        SELECT user_id, seq, row_number() OVER w AS rn, CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER w AS DECIMAL(18,2)) AS amount
+        FROM orders WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY seq ROWS UNBOUNDED PRECEDING)"""
+
+ORDER_CUMULATIVE_EVERY_N_SQL = sq.with_ctes(sq.ORDERS, """
+        r AS (SELECT user_id, seq, row_number() OVER w AS rn, CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER w AS DECIMAL(18,2)) AS amount
+              FROM orders WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY seq ROWS UNBOUNDED PRECEDING))""") + """
+        SELECT * FROM r WHERE rn % 3 = 0"""
+
+ORDER_COUNT_WINDOW_SUM_SQL = sq.with_ctes(sq.ORDERS, """
+        r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn FROM orders WHERE user_id IS NOT NULL)""") + """
+        SELECT user_id, CAST((rn - 1) // 3 + 1 AS BIGINT) AS group_no, min(seq) AS first_seq, max(seq) AS last_seq,
+               CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount
+        FROM r GROUP BY 1, 2 HAVING count(*) = 3"""
+
+ORDER_COUNT_WINDOW_AVG_SQL = sq.with_ctes(sq.ORDERS, """
+        r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn FROM orders WHERE user_id IS NOT NULL)""") + """
+        SELECT user_id, CAST((rn - 1) // 3 + 1 AS BIGINT) AS group_no, max(seq) AS last_seq, avg(amount) AS avg_amount
+        FROM r GROUP BY 1, 2 HAVING count(*) = 3"""
+
+ORDER_SLIDING_COUNT_SUM_SQL = sq.with_ctes(sq.ORDERS, """
+        r AS (SELECT user_id, seq, row_number() OVER w AS rn,
+              CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER (PARTITION BY user_id ORDER BY seq ROWS 2 PRECEDING) AS DECIMAL(18,2)) AS amount
+              FROM orders WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY seq))""") + """
+        SELECT user_id, seq, rn, amount FROM r WHERE rn % 2 = 0"""

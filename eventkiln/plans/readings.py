@@ -12,6 +12,7 @@ from eventkiln.operators.watermark import bounded_watermark, is_late, lane_water
 from eventkiln.operators.windows import sliding_count, tumbling_window
 from eventkiln.plans.behavior import gap_sessions
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 
 def parse_readings(spark: SparkSession, base_dir: str) -> Parsed:
@@ -107,3 +108,59 @@ def key_inactivity_counts(spark: SparkSession, base_dir: str, timeout: str = "5
         F.max("arrival_ts").alias("_last"),
     )
     return out.select("key", "first_seq", "n", from_micros(micros("_last") + F.lit(t_us)).alias("emitted_at"))
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+KEY_TIME_INGEST_SQL = sq.with_ctes(sq.READINGS) + " SELECT * FROM readings"
+
+KEY_TIME_WATERMARKS_SQL = sq.with_ctes(sq.READINGS, sq.AUDIT) + " SELECT seq, ts, make_timestamp(wm) AS watermark FROM audit"
+
+ON_TIME_WINDOW_COUNTS_SQL = sq.with_ctes(sq.READINGS, sq.AUDIT) + """
+        SELECT key, make_timestamp(e) AS window_end, count(*) AS n FROM audit WHERE NOT late GROUP BY 1, 2"""
+
+LATE_KEY_TIME_ROWS_SQL = sq.with_ctes(sq.READINGS, sq.AUDIT) + """
+        SELECT seq, key, ts, make_timestamp(e) AS window_end, make_timestamp(wm) AS watermark FROM audit WHERE late"""
+
+GRACE_WINDOW_UPDATES_SQL = sq.with_ctes(sq.READINGS, sq.AUDIT, """
+        lab AS (SELECT *, CASE WHEN NOT late THEN 'on_time' WHEN e - 1000 + 2000000 > wm THEN 'update' ELSE 'dropped' END AS label
+                FROM audit)""") + """
+        SELECT seq, key, make_timestamp(e) AS window_end, label,
+               CASE WHEN label = 'update' THEN sum(CASE WHEN label <> 'dropped' THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY key, e ORDER BY seq ROWS UNBOUNDED PRECEDING) END AS count_after FROM lab"""
+
+CLOCK_WATERMARK_COUNTS_SQL = sq.with_ctes(sq.READINGS, """
+        r AS (SELECT key, epoch_us(ts) AS t, epoch_us(arrival_ts) - 5000000 + 1000 AS cut FROM readings)""") + f"""
+        SELECT key, make_timestamp(s + 10000000) AS window_end, count(*) AS n
+        FROM {sq.sliding_starts('r', 'key', 't', 10000000, 5000000, 'cut')} x GROUP BY key, s"""
+
+LANE_WATERMARKS_SQL = sq.with_ctes(sq.READINGS, """
+        r AS (SELECT seq, lane, epoch_us(ts) AS t, epoch_us(arrival_ts) AS a FROM readings)""", """
+        p AS (SELECT seq, lane, a,
+              max(t) FILTER (WHERE lane = 0) OVER w AS m0, arg_max(a, seq) FILTER (WHERE lane = 0) OVER w AS l0,
+              max(t) FILTER (WHERE lane = 1) OVER w AS m1, arg_max(a, seq) FILTER (WHERE lane = 1) OVER w AS l1,
+              max(t) FILTER (WHERE lane = 2) OVER w AS m2, arg_max(a, seq) FILTER (WHERE lane = 2) OVER w AS l2,
+              max(t) FILTER (WHERE lane = 3) OVER w AS m3, arg_max(a, seq) FILTER (WHERE lane = 3) OVER w AS l3
+              FROM r WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))""") + """
+        SELECT seq, lane, make_timestamp(least(
+            CASE WHEN l0 >= a - 2000000 THEN m0 - 10000000 END, CASE WHEN l1 >= a - 2000000 THEN m1 - 10000000 END,
+            CASE WHEN l2 >= a - 2000000 THEN m2 - 10000000 END, CASE WHEN l3 >= a - 2000000 THEN m3 - 10000000 END)) AS watermark
+        FROM p"""
+
+KEY_TIME_WINDOW_LISTS_SQL = sq.with_ctes(sq.READINGS) + """
+        SELECT key, make_timestamp(epoch_us(ts) - (epoch_us(ts) % 3000000)) AS window_start,
+               make_timestamp(epoch_us(ts) - (epoch_us(ts) % 3000000) + 3000000) AS window_end, count(*) AS n,
+               list(epoch_ms(ts) ORDER BY ts) AS times FROM readings GROUP BY 1, 2, 3"""
+
+ARRIVAL_TIME_COUNTS_SQL = sq.with_ctes(sq.READINGS, "r AS (SELECT key, epoch_us(arrival_ts) AS t FROM readings)") + f"""
+        SELECT key, make_timestamp(s + 10000000) AS window_end, count(*) AS n
+        FROM {sq.sliding_starts('r', 'key', 't', 10000000, 5000000, None)} x GROUP BY key, s"""
+
+KEY_INACTIVITY_COUNTS_SQL = sq.with_ctes(sq.READINGS, """
+        l AS (SELECT *, epoch_us(arrival_ts) AS a, lag(epoch_us(arrival_ts)) OVER (PARTITION BY key ORDER BY arrival_ts, seq) AS p
+              FROM readings)""", """
+        s AS (SELECT *, sum(CASE WHEN p IS NULL OR a - p >= 5000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY key ORDER BY arrival_ts, seq ROWS UNBOUNDED PRECEDING) AS sn FROM l)""", """
+        f AS (SELECT *, first_value(seq) OVER (PARTITION BY key, sn ORDER BY arrival_ts, seq) AS fs FROM s)""") + """
+        SELECT key, any_value(fs) AS first_seq, count(*) AS n, make_timestamp(max(a) + 5000000) AS emitted_at
+        FROM f GROUP BY key, sn"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventkiln.functions.text import split_fields
 from eventkiln.sources.tables import read_table
+from eventkiln.plans import sqlparts as sq
 
 
 def tokenize(df: DataFrame, col: str, sep: str = " ", name: str = "word") -> DataFrame:
@@ -27,3 +28,9 @@ def word_count(spark: SparkSession, base_dir: str, sep: str = " ") -> DataFrame:
 def write_counts_as_text(counts: DataFrame, path: str) -> None:
     """Write ``word, n`` as text lines, one JSON object per line (words may hold newlines or tabs)."""
     counts.select(F.to_json(F.struct("word", "n")).alias("value")).write.mode("overwrite").text(path)
+
+
+# Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
+
+WORD_COUNT_SQL = f"""
+        SELECT w AS word, count(*) AS n FROM (SELECT unnest({sq.split('text', ' ')}) AS w FROM documents) GROUP BY w"""
