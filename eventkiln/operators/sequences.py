@@ -152,7 +152,7 @@ def match_sequence(
     return m.where(cond).select(*[F.col(f"_s{i}.{c}").alias(f"step{i}_{c}") for i in range(k) for c in carry])
 
 
-def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[Column], side: str, left: str) -> DataFrame:
+def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[str], side: str, bucket: Column) -> DataFrame:
     """One-slot pairing per key: an arriving row takes the other side's waiting row, else waits.
 
     With one waiting slot per side, a row pairs exactly when the previous row
@@ -160,13 +160,23 @@ def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[Column], side:
     key's rows into maximal alternating runs; within a run, rows at odd
     positions pair with their predecessor.  Returns the ``df`` rows that close
     a pair, with the pair's other row as ``_partner`` (a struct of all columns).
+
+    Keys are split into ``bucket`` ranges (non-decreasing along ``order``): the
+    previous row comes from a one-row halo, and row numbers and run starts are
+    split-key prefix scans, so one busy key is not one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev_side = F.lag(side).over(w)
-    runs = df.withColumn("_start", F.when(prev_side.isNull() | (prev_side == F.col(side)), 1).otherwise(0))
-    runs = runs.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    rw = Window.partitionBy(*keys, "_run").orderBy(*order)
-    runs = runs.withColumn("_pos", F.row_number().over(rw) - 1)
-    cols = [c for c in df.columns]
-    runs = runs.withColumn("_partner", F.lag(F.struct(*cols)).over(rw))
-    return runs.where(F.col("_pos") % 2 == 1).select(*cols, "_partner")
+    keys = list(keys)
+    cols = list(df.columns)
+    rows = keyed_lookback(df, keys, order, 1, bucket)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    with_prev = rows.withColumn("_prev", F.lag(F.struct(*cols)).over(w)).where(~F.col("_halo"))
+    with_prev = with_prev.withColumn(
+        "_start", (F.col("_prev").isNull() | (F.col(f"_prev.{side}") == F.col(side))).cast("long")
+    ).drop("_halo", BUCKET)
+    order_cols = [F.col(c) for c in order]
+    numbered = keyed_prefix_scan(with_prev, keys, order_cols, {"_rn": ("sum", F.lit(1).cast("long"))}, bucket)
+    runs = keyed_prefix_scan(
+        numbered, keys, order_cols, {"_run_rn": ("max", F.when(F.col("_start") == 1, F.col("_rn")))}, bucket
+    )
+    closing = runs.where((F.col("_rn") - F.col("_run_rn")) % 2 == 1)
+    return closing.select(*cols, F.col("_prev").alias("_partner"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventkiln.functions.time import micros
 from eventkiln.operators.ingest import Parsed, ingest_order_deliveries, ingest_order_items
 from eventkiln.operators.relational import tagged_union
-from eventkiln.operators.sequences import pair_once
-from eventkiln.sources.tables import read_table
+from eventkiln.operators.sequences import order_buckets, pair_once
 from eventkiln.plans import sqlparts as sq
+from eventkiln.sources.tables import read_table
 
 JOIN_COLUMNS = ["order_id", "item_seq", "product_name", "price", "delivery_seq", "order_date", "address"]
 
@@ -86,8 +87,8 @@ def pair_items_deliveries(items: DataFrame, deliveries: DataFrame) -> DataFrame:
         items.select("seq", "arrival_ts", "order_id", "product_name", "price"),
         deliveries.select("seq", "arrival_ts", "order_id", "order_date", "address"),
     )
-    order = [F.col("arrival_ts"), F.col("side"), F.col("seq")]
-    closing = pair_once(merged, ["order_id"], order, "side", "item")
+    order = ["arrival_ts", "side", "seq"]
+    closing = pair_once(merged, ["order_id"], order, "side", order_buckets(merged, micros("arrival_ts")))
     p = F.col("_partner")
     is_item = F.col("side") == 0
     return closing.select(

@@ -174,13 +174,14 @@ def _pair_model(events):
     return sorted(out)
 
 
-def test_pair_once_fixture_and_model(spark):
+@pytest.mark.parametrize("per_bucket", [1, 4, 1000])
+def test_pair_once_fixture_and_model(spark, per_bucket):
     # L1, L2, R1, R2, L3 under one key gives (L2, R1) and (L3, R2).
     ev = [(1, 0, 1), (1, 0, 2), (1, 1, 3), (1, 1, 4), (1, 0, 5)]
     random.seed(3)
     ev += [(random.randint(2, 9), random.randint(0, 1), 10 + i) for i in range(300)]
     df = spark.createDataFrame(ev, "k int, side int, seq bigint")
-    pairs = pair_once(df, ["k"], [F.col("seq")], "side", "item")
+    pairs = pair_once(df, ["k"], ["seq"], "side", order_buckets(df, F.col("seq"), rows_per_bucket=per_bucket))
     got = sorted(
         (r.k, r._partner.seq, r.seq) if r.side == 1 else (r.k, r.seq, r._partner.seq) for r in pairs.collect()
     )
