@@ -26,20 +26,23 @@ BUCKET = "_key_bucket"
 
 
 def order_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = 1 << 20,
-                  max_buckets: int = 1 << 16, stats_from: DataFrame | None = None) -> Column:
-    """Bucket number of contiguous ranges of the numeric ``order_value``.
+                  max_buckets: int = 1 << 16, stats_from: DataFrame | None = None) -> Column | None:
+    """Bucket number of contiguous ranges of the numeric ``order_value``; None when one bucket holds it all.
 
     Bounds are taken from ``stats_from`` when given (for example the raw table,
     whose ``seq`` range covers every parsed row), which spares a pass over a
-    derived frame.
+    derived frame.  With a single bucket the scans below skip their carry and
+    halo steps.
     """
     src = stats_from if stats_from is not None else df
     stats = src.agg(F.min(order_value).alias("lo"), F.max(order_value).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n or lo is None:
-        return F.lit(0).cast("long")
+        return None
     buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    if buckets == 1:
+        return None
     width = (int(hi) - int(lo)) // buckets + 1
     return F.coalesce(F.floor((order_value - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
 
@@ -49,17 +52,20 @@ def keyed_prefix_scan(
     keys: Sequence[str],
     order: Sequence[Column],
     aggs: dict[str, tuple[str, Column]],
-    bucket: Column,
+    bucket: Column | None,
     inclusive: bool = True,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``: ``name -> (kind, expr)`` with kind ``sum`` or ``max``.
 
-    ``bucket`` must be non-decreasing along ``order`` within a key.  Sums of
-    no rows are null (as SQL's ``sum``).
+    ``bucket`` must be non-decreasing along ``order`` within a key; None runs
+    one window per key.  Sums of no rows are null (as SQL's ``sum``).
     """
     keys = list(keys)
-    with_b = df.withColumn(BUCKET, bucket)
     fn = {"sum": F.sum, "max": F.max}
+    if bucket is None:
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return df.select(*df.columns, *[fn[k](e).over(frame).alias(n) for n, (k, e) in aggs.items()])
+    with_b = df.withColumn(BUCKET, bucket)
     totals = with_b.groupBy(*keys, BUCKET).agg(*[fn[k](e).alias(n) for n, (k, e) in aggs.items()])
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, BUCKET, *[fn[k](n).over(before).alias(f"_carry_{n}") for n, (k, _) in aggs.items()])
@@ -91,7 +97,7 @@ def keyed_lookback(
     keys: Sequence[str],
     order: Sequence[str],
     k: int,
-    bucket: Column,
+    bucket: Column | None,
     flag: str = "_halo",
 ) -> DataFrame:
     """Rows of ``df`` plus, per (key, bucket), the last ``k`` rows of the key's earlier buckets.
@@ -101,6 +107,8 @@ def keyed_lookback(
     then sees every row's ``k`` predecessors.
     """
     keys = list(keys)
+    if bucket is None:
+        return df.withColumns({BUCKET: F.lit(0).cast("long"), flag: F.lit(False)})
     with_b = df.withColumn(BUCKET, bucket)
     cols = df.columns
     desc = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc() for c in order])
@@ -127,7 +135,7 @@ def match_sequence(
     keys: Sequence[str],
     order: Sequence[str],
     predicates: Sequence[Column],
-    bucket: Column,
+    bucket: Column | None,
     carry: Sequence[str],
 ) -> DataFrame:
     """Runs of ``len(predicates)`` adjacent rows of a key, in ``order``, meeting one predicate each.
@@ -152,7 +160,7 @@ def match_sequence(
     return m.where(cond).select(*[F.col(f"_s{i}.{c}").alias(f"step{i}_{c}") for i in range(k) for c in carry])
 
 
-def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[str], side: str, bucket: Column) -> DataFrame:
+def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[str], side: str, bucket: Column | None) -> DataFrame:
     """One-slot pairing per key: an arriving row takes the other side's waiting row, else waits.
 
     With one waiting slot per side, a row pairs exactly when the previous row
