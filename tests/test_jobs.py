@@ -131,3 +131,15 @@ def test_word_count_text_output(spark, sf, scratch):
     path = os.path.join(scratch, "wc-text")
     words.write_counts_as_text(words.word_count(spark, sf), path)
     assert spark.read.text(path).count() == words.word_count(spark, sf).count()
+
+
+def test_hash_partitioned_write_keeps_each_url_in_one_file(spark, sf, scratch):
+    path = os.path.join(scratch, "by-url")
+    req = access.access_log_ingest(spark, sf).select("seq", "url")
+    access.write_hash_partitioned(req, path, 8, "url")
+    files = spark.read.parquet(path).select("url", F.input_file_name().alias("f")).distinct().collect()
+    owner = {}
+    for r in files:
+        assert owner.setdefault(r.url, r.f) == r.f
+    assert spark.read.parquet(path).count() == req.count()
+    assert len(set(owner.values())) <= 8
