@@ -28,16 +28,19 @@ from eventkiln.functions.time import offset_date, zone_id, zone_offset_us
 REASON = "reject_reason"
 
 
-def fence(df: DataFrame) -> DataFrame:
+def fence(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Stop filters on derived columns from being pushed below their derivation.
 
     Catalyst pushes a filter on ``reject_reason`` through the projections that
     compute it, inlining the whole parse (split, regexes, time parsing) into
-    the filter, so each row is parsed several times.  Passing the row through a
-    generator keeps the filter above: ``inline(array(struct(*cols)))`` emits the
-    same single row and costs one struct copy.
+    the filter, so each row is parsed several times.  Passing the derived
+    columns through a generator keeps the filter above:
+    ``inline(array(struct(...)))`` emits the same single row and costs one
+    struct copy.  Input columns listed in ``keep`` stay outside the generator,
+    so scans still read only the columns a query uses.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    derived = [c for c in df.columns if c not in keep]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))
 
 
 @dataclass
@@ -107,7 +110,7 @@ def positional_ingest(
     )
     for name, rule in rules:
         reason = reason.when(~F.coalesce(rule(refs), F.lit(False)), F.lit(name))
-    tagged = fence(staged.select(*keep, "line", *outputs, reason.alias(REASON)))
+    tagged = fence(staged.select(*keep, "line", *outputs, reason.alias(REASON)), keep=[*keep, "line"])
     return Parsed(tagged, [*keep, *outputs], ["seq", "line"])
 
 

@@ -46,7 +46,7 @@ def decode_messages(messages: DataFrame) -> Parsed:
         F.try_variant_get(F.col("_v"), "$.countryCode", "string").alias("country"),
         data.alias("data"),
         reason.alias(REASON),
-    ))
+    ), keep=["seq", "arrival_ts", "line"])
     return Parsed(tagged, ["seq", "arrival_ts", "dt", "country", "data"], ["seq", "line"])
 
 

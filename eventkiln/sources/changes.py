@@ -52,7 +52,7 @@ def decode_envelopes(
         .when(F.col("op").isNull() | ~F.col("op").isin(*OPS), "bad_op")
         .when(F.col("db").isNull() | F.col("table_name").isNull(), "missing_source")
     )
-    staged = fence(staged.withColumn(REASON, reason))
+    staged = fence(staged.withColumn(REASON, reason), keep=["seq", "value"])
     in_scope = F.col(REASON).isNotNull() | (
         F.col("db").rlike(f"^(?:{db_pattern})$") & F.col("table_name").rlike(f"^(?:{table_pattern})$")
     )
@@ -70,7 +70,7 @@ def decode_envelopes(
         "table_name",
         *[fn(image).alias(name) for name, fn in cols.items()],
         REASON,
-    ))
+    ), keep=["seq", "line"])
     columns = ["seq", "op", "ts_ms", "source_pos", "db", "table_name", *cols]
     return Parsed(tagged, columns, ["seq", "line"])
 
