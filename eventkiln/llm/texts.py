@@ -33,8 +33,9 @@ class Words(NamedTuple):
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column and the offsets of its rows in them."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """All bytes of a string or binary column and the offsets of its rows in them."""
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = pc.fill_null(column.cast(pa.large_binary() if binary else pa.large_string()), b"" if binary else "")
     _, ends, data = column.buffers()
     if not len(column) or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
