@@ -226,3 +226,22 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     found = repeated_passages(corpus_table(spark, base_dir, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
     return found.select("doc_id", "n_bytes", removed, F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and ``n_chars``, if there is one, counted anew.
+
+    Letters that a cut leaves incomplete go with it. Documents that lose all but white space are dropped; those that
+    lose nothing stay as they are, empty and null texts included.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    row = F.struct(F.struct(*others).alias("others"), F.col("text").isNull().alias("no_text"))
+    found = repeated_passages(docs.select(row.alias("row"), "text"), length, "row")
+    rest = F.col("kept").cast("string")
+    whole_letters = F.regexp_replace(F.make_valid_utf8(rest), "\uFFFD", "")
+    text = F.when(F.size("spans") > 0, whole_letters).when(~F.col("row.no_text"), rest)
+    rows = found.select("row", "spans", text.alias("text")).where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
+    columns = {c: F.col("row.others").getField(c) for c in others} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[columns[c].alias(c) for c in docs.columns])
