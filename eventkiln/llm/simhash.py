@@ -24,6 +24,8 @@ from eventkiln.llm.components import connected_components
 from eventkiln.llm.store import corpus_table, written
 from eventkiln.llm.texts import LOWER, SPACE, blocks, utf8, words
 
+PROBE_COST = 50
+"""A probe is shuffled and sorted; comparing a candidate pair costs about this many times less."""
 SAMPLE = 4096
 """Distinct fingerprints from which bit correlations and candidate counts are estimated."""
 
@@ -111,7 +113,7 @@ def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[Part]:
                 for t in range(-1, distance):
                     probes = total * chance[t] if t >= 0 else 0.0
                     pairs = max(near[: t + 1].sum() * scale, total**2 * chance[t] / 2.0 ** len(bits)) if t >= 0 else 0.0
-                    new = cost + 4 * probes + pairs
+                    new = cost + PROBE_COST * probes + pairs
                     if spent + t not in grown or new < grown[spent + t][0]:
                         grown[spent + t] = new, [*parts, Part(tuple(int(b) for b in bits), t)]
             best = grown
