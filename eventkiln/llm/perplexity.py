@@ -29,6 +29,8 @@ OWN = 1 << 14
 """Classes of frequent words; as many again are for endings. Words with 1 / OWN of all tokens are frequent."""
 STRETCH = 256
 """Tokens of a training sequence; longer texts are cut for training, never for scoring."""
+CHUNK = 10 << 20
+"""Bytes of text whose vocabulary is looked up together."""
 END = np.uint64(1)
 """Stands for the end of a text among the word hashes."""
 
@@ -45,28 +47,27 @@ def _chunks(docs: DataFrame) -> DataFrame:
     """Documents as numbered tokens, with the vocabulary of each chunk, most frequent words first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        parts = (batch.slice(a, b - a) for batch in batches for a, b in blocks(batch.column(2), CHUNK))
+        for number, part in enumerate(parts):
             hashes, endings, lengths = [], [], []
-            for first, last in blocks(batch.column(2)):
-                data, offsets = utf8(batch.column(2).slice(first, last - first))
+            for first, last in blocks(part.column(2)):
+                data, offsets = utf8(part.column(2).slice(first, last - first))
                 found = words(data, offsets)
                 tail = np.zeros(len(found.ends), np.int64)
                 for back in (3, 2, 1):
                     place = found.ends - back
                     tail = tail << 8 | np.where(place >= found.starts, LOWER[data[np.maximum(place, 0)]], 0)
                 hashes.append(np.insert(found.hashes, found.docs[1:], END))
-                endings.append(np.insert((tail * 0x9E3779B1 & 0xFFFFFFFF) >> 18, found.docs[1:], 0))
+                endings.append(np.insert((tail * 0x9E3779B1 & 0xFFFFFFFF) >> 18, found.docs[1:], 0).astype(np.int32))
                 lengths.append(np.diff(found.docs) + 1)
             token, ending, length = map(np.concatenate, (hashes, endings, lengths))
             vocabulary, where, local = np.unique(token, return_index=True, return_inverse=True)
-            learnt = np.repeat(~batch.column(1).to_numpy(zero_copy_only=False), length)
-            counts = np.bincount(local, minlength=len(vocabulary))
-            order = np.argsort(-counts, kind="stable")
+            held = part.column(1).to_numpy(zero_copy_only=False)
+            order = np.argsort(-np.bincount(local, minlength=len(vocabulary)), kind="stable")
             rank = np.empty(len(order), np.int32)
             rank[order] = np.arange(len(order))
-            taught = np.bincount(local[learnt], minlength=len(vocabulary))
-            held = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int8)
-            blobs = batch.column(0).to_numpy(), held, length.astype(np.int64), rank[local], vocabulary[order], ending[where][order].astype(np.int32), taught[order].astype(np.int32)
+            taught = np.bincount(local[np.repeat(~held, length)], minlength=len(vocabulary)).astype(np.int32)
+            blobs = part.column(0).to_numpy(), held.astype(np.int8), length.astype(np.int64), rank[local], vocabulary[order], ending[where][order], taught[order]
             chunk = TaskContext.get().partitionId() << 32 | number
             yield pa.RecordBatch.from_arrays([pa.array([chunk]), *[pa.array([b.tobytes()], pa.binary()) for b in blobs]], ["chunk", *_BLOBS])
 
