@@ -188,4 +188,5 @@ def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
-    return docs.join(benchmark_matches(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = written(benchmark_matches(docs, items).select("doc_id").distinct(), "leaks")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

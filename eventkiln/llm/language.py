@@ -163,4 +163,4 @@ def known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no known language; the source stands for the host and ``lang`` for the declared tag."""
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     rejected = identify(rows).where(F.col("language") == UNKNOWN).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(written(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)

@@ -99,7 +99,7 @@ def mix(docs: DataFrame, size: Column, draw: Column, share: float = 1.5, max_epo
     running = F.sum("size").over(Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0))
     edge = rows.where(at_edge).withColumn("more", F.col("before") + running - F.col("size") / 2 <= F.col("rest"))
     others = rows.where(~at_edge).withColumn("more", F.when(is_large, F.array_contains("chosen", F.col("draw"))).otherwise(F.coalesce(F.col("slice") < F.col("edge"), F.lit(True))))
-    repetitions = (F.col("whole") + F.col("more").cast("long")).alias("repetitions")
+    repetitions = (F.col("whole") + (F.col("more") & (F.col("part") > 0)).cast("long")).alias("repetitions")
     return edge.unionByName(others).select("doc", "size", "source_size", "target", repetitions)
 
 

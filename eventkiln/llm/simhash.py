@@ -169,4 +169,5 @@ def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest doc_id. Null ids stay."""
     found = near_duplicates(docs, shingle, distance)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = written(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -27,6 +27,9 @@ from eventkiln.llm.texts import blocks, utf8
 GRAM = 128
 WIDE = 256
 BLOCK = 16
+HOT = 1000
+"""Runs with more copies are looked up in a table of their own, which is small enough to go to all tasks: at most a
+thousandth of all runs. So they are never gathered in one place."""
 PIECE = 1 << 22
 """Bytes of a very long text that are handled at once."""
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -162,7 +165,10 @@ def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     texts = rows.groupBy("bucket", "id").agg(F.sum("copies").alias("n"), F.min(F.struct("doc", "start", "size", "anchor")).alias("one"))
     mixed = texts.groupBy("bucket").agg(F.sum("n").alias("total"), F.min("n").alias("least")).where("least = 1 and total > 1")
-    settled = rows.join(texts.where("n > 1").select("bucket", "id"), ["bucket", "id"]).select("doc", "start", "size")
+    hot = written(texts.where(F.col("n") > HOT).select("bucket", "id", F.lit(True).alias("hot")), "hot-texts")
+    marked = rows.join(hot, ["bucket", "id"], "left")
+    others = marked.where("hot is null").join(texts.where(F.col("n").between(2, HOT)).select("bucket", "id"), ["bucket", "id"])
+    settled = marked.where("hot").select("doc", "start", "size").union(others.select("doc", "start", "size"))
     return settled, texts.join(mixed, "bucket").select("one.*", F.least("n", F.lit(2)).alias("copies"))
 
 
