@@ -14,8 +14,8 @@ def try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Largest epoch value that still falls in year 9999 (9999-12-31T23:59:59 UTC).
 MAX_EPOCH_SECONDS = 253402300799
@@ -52,9 +52,9 @@ def parse_epoch(c: Column, unit: str = "seconds") -> Column:
 
 _WALL_PATTERNS = {
     # pattern -> (regex, positions of y, M, d, H, m, s as 1-based substring starts)
-    "dd/MM/yyyy:HH:mm:ss": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "dd/MM/yyyy:HH:mm:ss": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z",
                             (7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2)),
-    "yyyy-MM-dd HH:mm:ss": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "yyyy-MM-dd HH:mm:ss": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
                             (1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)),
 }
 

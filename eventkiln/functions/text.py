@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ctl(c: Column | str) -> Column:
     """Remove characters U+0000..U+0020 from both ends."""
-    return F.regexp_replace(_col(c), rf"^{_CTL}+|{_CTL}+$", "")
+    return F.regexp_replace(_col(c), rf"^{_CTL}+|{_CTL}+\z", "")
 
 
 def split_fields(c: Column | str, sep: str) -> Column:
@@ -34,7 +34,7 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """
     s = _col(c)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(s, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(s, rf"(?:{esc})+\z", "")
     return (
         F.when(s == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

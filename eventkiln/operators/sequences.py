@@ -9,9 +9,10 @@ scans here therefore split every key into contiguous order buckets:
 * ``keyed_lookback`` gives each (key, bucket) the last ``k`` rows of the earlier
   buckets (a halo), so lag-style patterns spanning bucket edges are still seen.
 
-Buckets are ranges of an order column (usually ``seq`` or event time), chosen
-from one small aggregate so that a bucket holds about ``rows_per_bucket`` rows
-of the whole table, whatever the key.
+Buckets are ranges of an order column (usually ``seq`` or event time), cut at
+quantiles from one small aggregate, so that a bucket holds about
+``rows_per_bucket`` rows of the whole table, whatever the key and however
+unevenly the order values lie.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_key_bucket"
+SEGMENTS = 64
+"""Quantile ranges of the order value; each is cut into equally wide buckets."""
 
 
 def order_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = 1 << 20,
@@ -35,16 +38,28 @@ def order_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = 1 <
     halo steps.
     """
     src = stats_from if stats_from is not None else df
-    stats = src.agg(F.min(order_value).alias("lo"), F.max(order_value).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n or lo is None:
+    steps = [i / SEGMENTS for i in range(SEGMENTS + 1)]
+    cuts, n = src.agg(F.percentile_approx(order_value, steps, 100 * SEGMENTS), F.count(F.lit(1))).first()
+    if not n or cuts is None:
         return None
     buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     if buckets == 1:
         return None
-    width = (int(hi) - int(lo)) // buckets + 1
-    return F.coalesce(F.floor((order_value - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+    edges = sorted({int(c) for c in cuts})
+    each = math.ceil(buckets / SEGMENTS)
+
+    def number(first: int, last: int) -> Column:
+        """Bucket of a value between two edges, found by halving."""
+        if last - first > 1:
+            middle = (first + last) // 2
+            return F.when(order_value < F.lit(edges[middle]), number(first, middle)).otherwise(number(middle, last))
+        if last == first:
+            return F.lit(0).cast("long")
+        width = (edges[last] - edges[first]) // each + 1
+        inside = F.floor((order_value - F.lit(edges[first])) / F.lit(width)).cast("long")
+        return F.lit(first * each) + F.greatest(F.lit(0), F.least(F.lit(each - 1), inside))
+
+    return F.coalesce(number(0, len(edges) - 1), F.lit(-1).cast("long"))
 
 
 def keyed_prefix_scan(
@@ -85,13 +100,6 @@ def keyed_prefix_scan(
     return joined.select(*df.columns, *cols)
 
 
-def keyed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
-                     name: str = "rn") -> DataFrame:
-    """1-based position of each row within its key, computed with split keys."""
-    out = keyed_prefix_scan(df, keys, order, {name: ("sum", F.lit(1).cast("long"))}, bucket)
-    return out
-
-
 def keyed_lookback(
     df: DataFrame,
     keys: Sequence[str],

@@ -96,6 +96,8 @@ def lane_watermark(
     lanes = [r[0] for r in df.select(lane).distinct().limit(max_lanes + 1).collect()]
     if len(lanes) > max_lanes:
         raise ValueError(f"more than {max_lanes} lanes")
+    if not lanes:
+        return df.withColumn(name, F.lit(None).cast("timestamp"))
     aggs: dict[str, Column] = {}
     for i, v in enumerate(sorted(lanes)):
         on_lane = F.col(lane) == F.lit(v)

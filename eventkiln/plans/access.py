@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.functions.time import duration_us, micros
+from eventkiln.functions.time import duration_us, floor_to, from_micros, micros
 from eventkiln.operators.ingest import Parsed, ingest_access_log
 from eventkiln.operators.relational import hash_partition, sorted_limit, top_n_per_group
 from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
-from eventkiln.operators.watermark import bounded_watermark
+from eventkiln.operators.watermark import bounded_watermark, is_late
 from eventkiln.operators.windows import sliding_count
 from eventkiln.plans import sqlparts as sq
 from eventkiln.sources.tables import read_table
@@ -68,6 +68,19 @@ def request_volume_sliding(spark: SparkSession, base_dir: str, size: str = "5 s"
     return sliding_count(req, [], "ts", duration_us(size), duration_us(slide), name="requests")
 
 
+def access_late_audit(spark: SparkSession, base_dir: str, size: str = "1 h", delay: str = "10 s") -> DataFrame:
+    """Requests per window that came in time and after it had closed, with the longest way from event to arrival."""
+    rows = access_log_ingest(spark, base_dir).select("seq", "arrival_ts", "ts")
+    raw = read_table(spark, base_dir, "access_lines").select("seq")
+    marked = bounded_watermark(rows, "ts", "seq", duration_us(delay), stats_from=raw)
+    end = from_micros(floor_to(micros("ts"), duration_us(size)) + F.lit(duration_us(size)))
+    marked = marked.withColumn("window_end", end).withColumn("is_late", is_late(F.col("window_end"), F.col("watermark")))
+    lag = F.floor((micros("arrival_ts") - micros("ts")) / 1000).cast("long")
+    return marked.groupBy("window_end").agg(
+        F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late"), F.max(lag).alias("max_lag_ms")
+    )
+
+
 def access_hash_partition(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
     """Valid requests spread over ``n`` partitions by URL hash; equal URLs share a partition."""
     req = access_log_ingest(spark, base_dir).select("seq", "url")
@@ -132,3 +145,10 @@ ACCESS_LANE_BATCHES_SQL = """
         g AS (SELECT lane, (rn - 1) // 2 + 1 AS batch_no, list(seq ORDER BY seq) AS seqs, list(line ORDER BY seq) AS lines,
               count(*) AS c FROM n GROUP BY 1, 2)
         SELECT lane, CAST(batch_no AS BIGINT) AS batch_no, seqs, lines FROM g WHERE c = 2"""
+
+ACCESS_LATE_AUDIT_SQL = sq.with_ctes(sq.ACCESS, """
+        m AS (SELECT arrival_ts, ts, epoch_us(ts) - (epoch_us(ts) % 3600000000) + 3600000000 AS e,
+              max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS wm FROM access_valid)""") + """
+        SELECT make_timestamp(e) AS window_end, count(*) FILTER (WHERE wm IS NULL OR e - 1000 > wm) AS on_time,
+               count(*) FILTER (WHERE e - 1000 <= wm) AS late,
+               max(CAST(floor((epoch_us(arrival_ts) - epoch_us(ts)) / 1000) AS BIGINT)) AS max_lag_ms FROM m GROUP BY e"""

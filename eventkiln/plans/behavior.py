@@ -112,6 +112,22 @@ def view_buy_window_join(spark: SparkSession, base_dir: str, size: str = "5 s")
     return views.join(buys, ["user_id", "window_end"], "inner").select("user_id", "window_end", "view_seq", "buy_seq")
 
 
+def session_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per day that viewed a page, then filled the cart, then bought; each step at or after the one before.
+
+    Each step is a grouped minimum, so a session of any length is one row after the partial aggregate.
+    """
+    rows = behavior_ingest(spark, base_dir).select("user_id", F.coalesce("session_id", F.lit("")).alias("session_id"), F.upper("behavior").alias("step"), "ts")
+    keys = ["user_id", "session_id"]
+    views = rows.where("step = 'P'").groupBy(*keys).agg(F.min("ts").alias("view_ts"))
+    carts = rows.where("step = 'C'").join(views, keys).where("ts >= view_ts").groupBy(*keys).agg(F.min("ts").alias("cart_ts"))
+    buys = rows.where("step = 'B'").join(carts, keys).where("ts >= cart_ts").groupBy(*keys).agg(F.min("ts").alias("buy_ts"))
+    steps = views.join(carts, keys, "left").join(buys, keys, "left")
+    return steps.groupBy(F.to_date("view_ts").alias("day")).agg(
+        F.count("view_ts").alias("viewed"), F.count("cart_ts").alias("carted"), F.count("buy_ts").alias("bought")
+    )
+
+
 def gap_sessions(
     df: DataFrame,
     keys: list[str],
@@ -187,3 +203,13 @@ USER_BEHAVIOR_SESSIONS_SQL = sq.with_ctes(sq.BEHAVIOR, """
               OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sn FROM l)""") + """
         SELECT user_id, min(ts) AS session_start, make_timestamp(max(t) + 5000000) AS session_end, count(*) AS events,
                count(*) FILTER (WHERE upper(behavior) = 'P') AS views FROM s GROUP BY user_id, sn"""
+
+SESSION_FUNNEL_DAILY_SQL = sq.with_ctes(sq.BEHAVIOR, """
+        bh AS (SELECT user_id, coalesce(session_id, '') AS session_id, behavior, ts FROM behavior),
+        v AS (SELECT user_id, session_id, min(ts) AS t FROM bh WHERE upper(behavior) = 'P' GROUP BY 1, 2),
+        c AS (SELECT user_id, session_id, min(ts) AS t FROM bh b JOIN v USING (user_id, session_id)
+              WHERE upper(behavior) = 'C' AND ts >= v.t GROUP BY 1, 2),
+        p AS (SELECT user_id, session_id, min(ts) AS t FROM bh b JOIN c USING (user_id, session_id)
+              WHERE upper(behavior) = 'B' AND ts >= c.t GROUP BY 1, 2)""") + """
+        SELECT CAST(v.t AS DATE) AS day, count(*) AS viewed, count(c.t) AS carted, count(p.t) AS bought
+        FROM v LEFT JOIN c USING (user_id, session_id) LEFT JOIN p USING (user_id, session_id) GROUP BY 1"""

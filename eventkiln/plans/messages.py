@@ -9,7 +9,7 @@ from eventkiln.functions.parse import parse_wall_time
 from eventkiln.functions.time import MICROS, floor_to, from_micros, micros
 from eventkiln.operators.ingest import REASON, Parsed, fence
 from eventkiln.plans import sqlparts as sq
-from eventkiln.sources.dimension import area_versions, as_of_area, latest_area_map
+from eventkiln.sources.dimension import area_versions, as_of_area, latest_area_map, latest_areas
 from eventkiln.sources.tables import read_table
 
 ENRICHED_COLUMNS = ["seq", "pos", "type", "score", "level", "dt", "country", "area"]
@@ -88,18 +88,18 @@ def area_dimension_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_area_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per valid message with the area from the latest snapshot, shipped to every task."""
+    """One row per valid message with the area from the latest snapshot."""
     valid = decode_messages(read_table(spark, base_dir, "metric_messages")).valid.select("seq", "country")
     dim = latest_area_map(read_table(spark, base_dir, "area_snapshots"))
-    return valid.join(F.broadcast(dim), "country", "left").select("seq", "country", "area")
+    return valid.join(dim, "country", "left").select("seq", "country", "area")
 
 
 def area_type_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every area of the latest snapshot crossed with every element type seen."""
-    areas = latest_area_map(read_table(spark, base_dir, "area_snapshots")).select("area").distinct()
+    areas = latest_areas(read_table(spark, base_dir, "area_snapshots"))
     valid = decode_messages(read_table(spark, base_dir, "metric_messages")).valid
     types = flatten_elements(valid, []).where(F.col("type").isNotNull()).select("type").distinct()
-    return types.crossJoin(F.broadcast(areas)).select("area", "type")
+    return types.crossJoin(areas).select("area", "type")
 
 
 def area_score_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +126,8 @@ COUNTRY_AREA_LOOKUP_SQL = sq.with_ctes(sq.AREAS, """
         WHERE m.value IS NOT NULL AND json_valid(m.value) AND json_type(m.value) = 'OBJECT' AND json_type(m.value, '$.data') = 'ARRAY'"""
 
 AREA_TYPE_GRID_SQL = sq.with_ctes(sq.AREAS, sq.MESSAGES) + """
-        SELECT a.area, t.type FROM (SELECT DISTINCT area FROM versions WHERE valid_to IS NULL) a,
+        SELECT a.area, t.type FROM (SELECT DISTINCT area FROM area_snapshots WHERE area IS NOT NULL AND snapshot_id =
+                (SELECT snapshot_id FROM snapv ORDER BY valid_from DESC, snapshot_id DESC LIMIT 1)) a,
                (SELECT DISTINCT type FROM enriched WHERE type IS NOT NULL) t"""
 
 AREA_SCORE_HOURLY_SQL = sq.with_ctes(sq.AREAS, sq.MESSAGES, f"""

@@ -17,9 +17,12 @@ DEFAULT_TZ = "UTC+08:00"
 
 
 def cents(c: Column | str) -> Column:
-    """Money rounded half-up to cents, as DECIMAL(18,2)."""
+    """Money rounded half-up to cents, wide enough to add up.
+
+    A total that DECIMAL(18,2) cannot hold is reported as null, never as a smaller number.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.round(col.cast("decimal(38,6)"), 2).cast("decimal(18,2)")
+    return col.cast("double").try_cast("decimal(28,2)")
 
 
 def parse_orders(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> Parsed:
@@ -67,14 +70,14 @@ def daily_order_amount(spark: SparkSession, base_dir: str, every: str = "10 s",
     """Day-to-date order amount (cents-rounded, decimal) per local day at every ten-second tick."""
     raw = read_table(spark, base_dir, "order_lines").select("seq")
     out = day_to_date(order_log_ingest(spark, base_dir, tz), every, cents("amount"), "amount", tz, stats_from=raw)
-    return out.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    return out.withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
 
 
 def local_day_order_totals(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Final order count and amount per local day (day windows offset from UTC midnight)."""
     o = order_log_ingest(spark, base_dir, tz)
     return o.groupBy("day").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(cents("amount")).cast("decimal(18,2)").alias("amount")
+        F.count(F.lit(1)).alias("orders"), F.sum(cents("amount")).try_cast("decimal(18,2)").alias("amount")
     )
 
 
@@ -87,13 +90,17 @@ def order_amount_tumbling_sum(spark: SparkSession, base_dir: str, size: str = "5
     """Order count and cents-rounded amount per tumbling window of order time."""
     o = order_log_ingest(spark, base_dir)
     return o.groupBy(_tumbling(o, size)).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(cents("amount")).cast("decimal(18,2)").alias("amount")
+        F.count(F.lit(1)).alias("orders"), F.sum(cents("amount")).try_cast("decimal(18,2)").alias("amount")
     )
 
 
 def exact_mean(c: str) -> Column:
-    """Mean of a DOUBLE column summed exactly (as decimal), so the result does not depend on row order."""
-    return (F.sum(F.col(c).cast("decimal(38,10)")) / F.count(c)).cast("double")
+    """Mean of a DOUBLE column summed exactly (as decimal), so the result does not depend on row order.
+
+    Groups with amounts that a decimal cannot hold fall back to the mean of doubles.
+    """
+    exact = F.sum(F.col(c).try_cast("decimal(28,10)")) / F.count(c)
+    return F.when(F.max(F.abs(c)) < 1e17, exact.cast("double")).otherwise(F.avg(c))
 
 
 def order_amount_window_avg(spark: SparkSession, base_dir: str, size: str = "5 s") -> DataFrame:
@@ -145,13 +152,13 @@ def numbered_user_orders(spark: SparkSession, base_dir: str, **bucket_kw) -> Dat
 def order_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running total of each user's cents-rounded amounts, one row per order."""
     o = numbered_user_orders(spark, base_dir)
-    return o.select("user_id", "seq", "rn", F.col("total").cast("decimal(18,2)").alias("amount"))
+    return o.select("user_id", "seq", "rn", F.col("total").try_cast("decimal(18,2)").alias("amount"))
 
 
 def order_cumulative_every_n(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """At every ``n``-th order of a user, the user's total so far (nothing is purged)."""
     o = numbered_user_orders(spark, base_dir).where(F.col("rn") % n == 0)
-    return o.select("user_id", "seq", "rn", F.col("total").cast("decimal(18,2)").alias("amount"))
+    return o.select("user_id", "seq", "rn", F.col("total").try_cast("decimal(18,2)").alias("amount"))
 
 
 def _count_groups(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
@@ -160,7 +167,7 @@ def _count_groups(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
         F.count(F.lit(1)).alias("_size"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
-        F.sum("cents").cast("decimal(18,2)").alias("amount"),
+        F.sum("cents").try_cast("decimal(18,2)").alias("amount"),
         exact_mean("amount").alias("avg_amount"),
     )
     return g.where(F.col("_size") == n)
@@ -186,7 +193,7 @@ def order_sliding_count_sum(spark: SparkSession, base_dir: str, size: int = 3, s
     fire = o.where(F.col("rn") % slide == 0).select("user_id", "seq", "rn", "total")
     back = o.select("user_id", (F.col("rn") + size).alias("rn"), F.col("total").alias("_before"))
     out = fire.join(back, ["user_id", "rn"], "left")
-    amount = (F.col("total") - F.coalesce(F.col("_before"), F.lit(0))).cast("decimal(18,2)")
+    amount = (F.col("total") - F.coalesce(F.col("_before"), F.lit(0))).try_cast("decimal(18,2)")
     return out.select("user_id", "seq", "rn", amount.alias("amount"))
 
 

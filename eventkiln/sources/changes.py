@@ -8,7 +8,7 @@ delete.  Row images are read with a declared per-table schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventkiln.functions.parse import try_cast
@@ -54,7 +54,7 @@ def decode_envelopes(
     )
     staged = fence(staged.withColumn(REASON, reason), keep=["seq", "value"])
     in_scope = F.col(REASON).isNotNull() | (
-        F.col("db").rlike(f"^(?:{db_pattern})$") & F.col("table_name").rlike(f"^(?:{table_pattern})$")
+        F.col("db").rlike(rf"^(?:{db_pattern})\z") & F.col("table_name").rlike(rf"^(?:{table_pattern})\z")
     )
     staged = staged.where(in_scope)
     image = F.when(F.col("op") == "d", F.variant_get(F.col("_v"), "$.before", "variant")).otherwise(
@@ -62,7 +62,7 @@ def decode_envelopes(
     )
     tagged = fence(staged.select(
         "seq",
-        F.col("value").alias("line"),
+        "value",
         "op",
         F.try_variant_get(F.col("_v"), "$.ts_ms", "bigint").alias("ts_ms"),
         F.try_variant_get(F.col("_v"), "$.source.pos", "bigint").alias("source_pos"),
@@ -70,9 +70,9 @@ def decode_envelopes(
         "table_name",
         *[fn(image).alias(name) for name, fn in cols.items()],
         REASON,
-    ), keep=["seq", "line"])
+    ), keep=["seq", "value"])
     columns = ["seq", "op", "ts_ms", "source_pos", "db", "table_name", *cols]
-    return Parsed(tagged, columns, ["seq", "line"])
+    return Parsed(tagged, columns, ["seq", "value"])
 
 
 def latest_state(changes: DataFrame, key: str, position: str, columns: list[str]) -> DataFrame:
@@ -85,7 +85,3 @@ def latest_state(changes: DataFrame, key: str, position: str, columns: list[str]
         F.max_by(F.struct("op", *[c for c in columns if c != key]), F.col(position)).alias("_last")
     )
     return latest.where(F.col("_last.op") != "d").select(key, *[F.col(f"_last.{c}").alias(c) for c in columns if c != key])
-
-
-def tombstone_free(df: DataFrame, value: str = "value") -> Column:
-    return F.col(value).isNotNull()

@@ -30,7 +30,14 @@ def area_versions(snapshots: DataFrame) -> DataFrame:
     nxt = Window.orderBy("valid_from", "snapshot_id")
     loads = loads.withColumn("valid_to", F.lead("valid_from").over(nxt))
     mapping = invert_mapping(filled, "area", "countries", ["snapshot_id"])
-    return mapping.join(F.broadcast(loads), "snapshot_id").select("snapshot_id", "valid_from", "valid_to", "country", "area")
+    return mapping.join(loads, "snapshot_id").select("snapshot_id", "valid_from", "valid_to", "country", "area")
+
+
+def latest_areas(snapshots: DataFrame) -> DataFrame:
+    """The distinct areas of the latest non-empty snapshot, also those whose countries all count to another area."""
+    last = snapshots.where(F.col("area").isNotNull()).groupBy("snapshot_id").agg(F.min("loaded_ts").alias("_at"))
+    last = last.orderBy(F.desc("_at"), F.desc("snapshot_id")).limit(1).select("snapshot_id")
+    return snapshots.where(F.col("area").isNotNull()).join(last, "snapshot_id").select("area").distinct()
 
 
 def latest_area_map(snapshots: DataFrame) -> DataFrame:
@@ -39,17 +46,20 @@ def latest_area_map(snapshots: DataFrame) -> DataFrame:
     return v.where(F.col("valid_to").isNull()).select("country", "area")
 
 
-def as_of_area(df: DataFrame, versions: DataFrame, country: str, at: str, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def as_of_area(df: DataFrame, versions: DataFrame, country: str, at: str) -> DataFrame:
     """Left-join the area valid at ``df[at]`` for ``df[country]``; rows never multiply.
 
-    Versions of one country do not overlap in time, so at most one matches.
+    A row first finds the snapshot in force: closed snapshots are listed under every hour they cover, so a row is
+    compared with those of its own hour only, however many there are. Then it joins on snapshot and country.
     """
-    n = versions.count()
-    side = versions.select(F.col("country").alias("_c"), "valid_from", "valid_to", "area")
-    side = F.broadcast(side) if n <= max_broadcast_rows else side
-    cond = (
-        (F.col(country) == F.col("_c"))
-        & (F.col(at) >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
-    )
-    return df.join(side, cond, "left").drop("_c", "valid_from", "valid_to")
+    loads = versions.groupBy("snapshot_id").agg(F.min("valid_from").alias("valid_from"), F.min("valid_to").alias("valid_to"))
+    hours = F.sequence(F.date_trunc("hour", "valid_from"), F.date_trunc("hour", "valid_to"), F.expr("interval 1 hour"))
+    closed = loads.where(F.col("valid_to").isNotNull()).select(F.explode(hours).alias("_hour"), F.col("snapshot_id").alias("_closed"), "valid_from", "valid_to")
+    in_force = (F.date_trunc("hour", F.col(at)) == F.col("_hour")) & (F.col(at) >= F.col("valid_from")) & (F.col(at) < F.col("valid_to"))
+    rows = df.join(closed, in_force, "left")
+    last = loads.where(F.col("valid_to").isNull()).orderBy(F.desc("valid_from")).first()
+    current = F.when(F.col(at) >= F.lit(last["valid_from"]), F.lit(last["snapshot_id"])) if last else F.lit(None).cast("long")
+    rows = rows.withColumn("_snapshot", F.coalesce("_closed", current))
+    side = versions.select(F.col("snapshot_id").alias("_s"), F.col("country").alias("_c"), "area")
+    found = rows.join(side, (F.col("_snapshot") == F.col("_s")) & (F.col(country) == F.col("_c")), "left")
+    return found.select(*df.columns, "area")

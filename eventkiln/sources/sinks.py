@@ -19,8 +19,8 @@ def console_sink(df: DataFrame, label: str | None = None, n: int = 20):
 
 
 def text_sink(df: DataFrame, path: str, sep: str = ",", files: int | None = None) -> None:
-    """Write rows as text lines (columns joined by ``sep``); ``files`` only when a file count is asked for."""
-    out = df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value"))
+    """Write rows as text lines (columns joined by ``sep``, nulls empty); ``files`` only when a file count is asked for."""
+    out = df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]).alias("value"))
     if files:
         out = out.repartition(files)
     out.write.mode("overwrite").text(path)

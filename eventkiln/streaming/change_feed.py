@@ -32,7 +32,7 @@ def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame
 
 
 def start_change_merge(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                       max_files: int | None = 1, available_now: bool = True):
+                       max_files: int | None = None, available_now: bool = True):
     envelopes = read_stream(spark, source_dir, "change_envelopes", max_files)
 
     def batch(df: DataFrame, bid: int) -> None:

@@ -51,16 +51,18 @@ def batch_ids(spark: SparkSession, folder: str, complete: bool = True) -> list[i
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet`` or ``<table>/*.parquet``.
+    """Stream the Parquet files of ``table`` in ``folder``: the file or folder ``<table>.parquet``, or the folder ``<table>``.
 
     New files are picked up as they land; each file is read once.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    sub = os.path.join(folder, table)
-    if is_dir(spark, sub):
-        return reader.option("recursiveFileLookup", "true").parquet(sub)
+    for sub in (os.path.join(folder, f"{table}.parquet"), os.path.join(folder, table)):
+        if is_dir(spark, sub):
+            return reader.option("recursiveFileLookup", "true").parquet(sub)
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"no folder {folder} to read {table} from")
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 

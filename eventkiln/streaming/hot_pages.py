@@ -35,7 +35,7 @@ def rank_batch(counts: DataFrame, n: int = 3) -> DataFrame:
 
 
 def start_hot_pages_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                           max_files: int | None = 1, available_now: bool = True):
+                           max_files: int | None = None, available_now: bool = True):
     counts = windowed_url_counts(read_stream(spark, source_dir, "access_lines", max_files))
     writer = (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: write_batch(rank_batch(df), output, bid)))

@@ -31,7 +31,7 @@ def start_message_etl(
     dimension_dir: str,
     output: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = None,
     available_now: bool = True,
     kafka: dict | None = None,
 ):

@@ -21,7 +21,7 @@ def start_word_count_stream(
     source_dir: str,
     output: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the stream; returns the ``StreamingQuery``."""

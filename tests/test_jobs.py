@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import os
 from collections import Counter
 
@@ -143,3 +144,32 @@ def test_hash_partitioned_write_keeps_each_url_in_one_file(spark, sf, scratch):
         assert owner.setdefault(r.url, r.f) == r.f
     assert spark.read.parquet(path).count() == req.count()
     assert len(set(owner.values())) <= 8
+
+
+def test_login_run_survives_quiet_periods_and_files(spark, scratch):
+    """Failures at 1, 2 and 200 s, one file each, with another user moving the time on, are one run (made-up logins)."""
+    from eventkiln.streaming.stateful import login_failure_stream
+
+    folder = os.path.join(scratch, "quiet-logins")
+    rows = [(1, "a", 1), (2, "b", 60), (3, "a", 2), (4, "b", 190), (5, "a", 200), (6, "b", 400), (7, "b", 600)]
+    rows[2], rows[1] = (3, "b", 60), (2, "a", 2)
+    for seq, user, at in rows:
+        row = spark.range(1).selectExpr(
+            f"{seq}L seq", f"'{user}' user_id", "'1.1.1.1' ip", f"'{'fail' if user == 'a' else 'success'}' event_type",
+            f"timestamp_seconds({at}) ts", f"timestamp_seconds({at}) arrival_ts",
+        )
+        row.coalesce(1).write.mode("append").parquet(os.path.join(folder, "login_events.parquet"))
+        time.sleep(0.05)
+    alerts = login_failure_stream(spark, folder).collect()
+    assert [(a.user_id, a.first_seq, a.second_seq, a.third_seq) for a in alerts] == [("a", 1, 2, 5)]
+
+
+def test_word_stream_reads_a_folder_of_files(spark, data_root, scratch):
+    from eventkiln.plans.words import word_count
+    from eventkiln.sources.tables import read_table
+    from eventkiln.streaming.word_count import word_count_stream
+
+    folder = os.path.join(scratch, "many-files")
+    read_table(spark, os.path.join(data_root, "sf0.001"), "documents").repartition(3).write.parquet(os.path.join(folder, "documents.parquet"))
+    got = {tuple(r) for r in word_count_stream(spark, folder).collect()}
+    assert got == {tuple(r) for r in word_count(spark, folder).collect()}

@@ -187,3 +187,33 @@ def test_pair_once_fixture_and_model(spark, per_bucket):
     )
     assert got == _pair_model(ev)
     assert (1, 2, 3) in got and (1, 5, 4) in got
+
+
+def test_order_buckets_stay_even_with_an_outlier(spark):
+    df = spark.range(20_000).selectExpr("CASE WHEN id = 0 THEN 0 ELSE 1700000000 + id END AS t")
+    sizes = [r["count"] for r in df.groupBy(order_buckets(df, F.col("t"), rows_per_bucket=500).alias("b")).count().collect()]
+    assert max(sizes) <= 1000
+
+
+def test_money_is_rounded_once_and_large_amounts_do_not_fail(spark):
+    from eventkiln.plans.orders import cents, exact_mean
+
+    df = spark.createDataFrame([(1, 1.0049996), (2, 1e17), (3, 1e30), (4, 0.005)], "k int, amount double")
+    rows = {r.k: (r.c, r.m) for r in df.groupBy("k").agg(F.sum(cents("amount")).alias("c"), exact_mean("amount").alias("m")).collect()}
+    assert [str(rows[k][0]) for k in (1, 2, 4)] == ["1.00", "100000000000000000.00", "0.01"]
+    assert [rows[k][1] for k in (1, 2, 3, 4)] == [1.0049996, 1e17, 1e30, 0.005]
+
+
+def test_split_keeps_a_final_newline(spark):
+    from eventkiln.functions.text import split_fields
+
+    df = spark.createDataFrame([("a b \n",), ("a b  ",)], "t string")
+    assert [r[0] for r in df.select(split_fields("t", " ")).collect()] == [["a", "b", "\n"], ["a", "b"]]
+
+
+def test_grid_keeps_areas_whose_countries_count_elsewhere(spark):
+    from eventkiln.sources.dimension import latest_areas
+
+    rows = [(1, "2026-01-01 00:00:00", "old", "X"), (2, "2026-01-02 00:00:00", "A", "DE"), (2, "2026-01-02 00:00:00", "B", "DE,FR"), (3, "2026-01-03 00:00:00", None, None)]
+    df = spark.createDataFrame(rows, "snapshot_id long, loaded_ts string, area string, countries string").withColumn("loaded_ts", F.to_timestamp("loaded_ts"))
+    assert {r.area for r in latest_areas(df).collect()} == {"A", "B"}
