@@ -212,14 +212,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     chunks = written(_chunks(docs), "token-chunks")
     vocabulary = _vocabulary(chunks)
-    counts = written(vocabulary.groupBy("word", "ending").agg(F.sum("n").alias("c")), "word-counts")
+    counts = written(vocabulary.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("c")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     counts = counts.withColumn("class", _class(max(1, tokens)))
     totals, shares = np.ones(2 * OWN), np.full(2 * OWN, 1.0)
     for kind, total, n in counts.where("c > 0").groupBy("class").agg(F.sum("c"), F.count("*")).collect():
         totals[kind] += total + n
         shares[kind] += total
-    known = vocabulary.select("chunk", "place", "word", "ending").join(counts, ["word", "ending"]).select("chunk", "place", "c", "class")
+    known = vocabulary.select("chunk", "place", "word").join(counts, "word").select("chunk", "place", "c", "class")
     encoded = written(_encode(chunks, known, totals, tokens, distinct), "class-chunks")
     model = train_hmm(encoded, shares / shares.sum())
 
