@@ -27,6 +27,8 @@ TEMPER = 0.25
 """Neighbouring trigrams overlap, so each counts for less than a whole observation."""
 STRENGTH = 5.0
 """Pages' worth of belief that a host takes over from its site, and so on upwards."""
+MISTAGGED = 0.001
+"""Chance that a text in an unknown language declares a known one; a short text alone cannot outweigh its tag."""
 _LETTERS = np.zeros(256, np.int64)
 _LETTERS[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = [*range(ord("a"), ord("z") + 1), *range(128, 256)]
 
@@ -133,7 +135,7 @@ def identify(rows: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFra
     sites = sites.join(suffixes, "suffix").select("site", "suffix", _leaning(F.col("site_sums"), F.col("suffix_prior")).alias("site_prior"))
     priors = written(hosts.join(sites, ["site", "suffix"]).select("host", "host_sums", "site_prior"), "host-priors")
     tags = _sums(found.where("declared is not null"), ["declared"], count, "tag_sums")
-    tags = tags.select(F.col("declared").alias("tag"), F.zip_with("tag_sums", F.array(*map(F.lit, total)), lambda n, t: (n + 0.01) / (t + 0.05)).alias("tag_odds"))
+    tags = tags.select(F.col("declared").alias("tag"), F.concat(F.slice(F.zip_with("tag_sums", F.array(*map(F.lit, total)), lambda n, t: (n + 0.01) / (t + 0.05)), 1, count - 1), F.array(F.lit(MISTAGGED))).alias("tag_odds"))
 
     fused = found.join(priors, "host", "left").join(tags, F.col("declared") == F.col("tag"), "left")
     others = F.zip_with("host_sums", "alone", lambda n, own: F.greatest(n - own, F.lit(0.0)))
