@@ -29,22 +29,19 @@ SEGMENTS = 64
 
 
 def order_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = 1 << 20,
-                  max_buckets: int = 1 << 16, stats_from: DataFrame | None = None) -> Column | None:
-    """Bucket number of contiguous ranges of the numeric ``order_value``; None when one bucket holds it all.
+                  max_buckets: int = 1 << 16, stats_from: DataFrame | None = None) -> Column:
+    """Bucket number of contiguous ranges of the numeric ``order_value``.
 
     Bounds are taken from ``stats_from`` when given (for example the raw table,
     whose ``seq`` range covers every parsed row), which spares a pass over a
-    derived frame.  With a single bucket the scans below skip their carry and
-    halo steps.
+    derived frame.  Small tables get one bucket and take the same steps as large ones.
     """
     src = stats_from if stats_from is not None else df
     steps = [i / SEGMENTS for i in range(SEGMENTS + 1)]
     cuts, n = src.agg(F.percentile_approx(order_value, steps, 100 * SEGMENTS), F.count(F.lit(1))).first()
-    if not n or cuts is None:
-        return None
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        return None
+    buckets = min(max_buckets, math.ceil(n / rows_per_bucket))
+    if cuts is None or buckets <= 1:
+        return F.lit(0).cast("long")
     edges = sorted({int(c) for c in cuts})
     each = math.ceil(buckets / SEGMENTS)
 
@@ -67,19 +64,15 @@ def keyed_prefix_scan(
     keys: Sequence[str],
     order: Sequence[Column],
     aggs: dict[str, tuple[str, Column]],
-    bucket: Column | None,
+    bucket: Column,
     inclusive: bool = True,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``: ``name -> (kind, expr)`` with kind ``sum`` or ``max``.
 
-    ``bucket`` must be non-decreasing along ``order`` within a key; None runs
-    one window per key.  Sums of no rows are null (as SQL's ``sum``).
+    ``bucket`` must be non-decreasing along ``order`` within a key.  Sums of no rows are null (as SQL's ``sum``).
     """
     keys = list(keys)
     fn = {"sum": F.sum, "max": F.max}
-    if bucket is None:
-        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return df.select(*df.columns, *[fn[k](e).over(frame).alias(n) for n, (k, e) in aggs.items()])
     with_b = df.withColumn(BUCKET, bucket)
     totals = with_b.groupBy(*keys, BUCKET).agg(*[fn[k](e).alias(n) for n, (k, e) in aggs.items()])
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -105,7 +98,7 @@ def keyed_lookback(
     keys: Sequence[str],
     order: Sequence[str],
     k: int,
-    bucket: Column | None,
+    bucket: Column,
     flag: str = "_halo",
 ) -> DataFrame:
     """Rows of ``df`` plus, per (key, bucket), the last ``k`` rows of the key's earlier buckets.
@@ -115,8 +108,6 @@ def keyed_lookback(
     then sees every row's ``k`` predecessors.
     """
     keys = list(keys)
-    if bucket is None:
-        return df.withColumns({BUCKET: F.lit(0).cast("long"), flag: F.lit(False)})
     with_b = df.withColumn(BUCKET, bucket)
     cols = df.columns
     desc = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc() for c in order])
@@ -143,7 +134,7 @@ def match_sequence(
     keys: Sequence[str],
     order: Sequence[str],
     predicates: Sequence[Column],
-    bucket: Column | None,
+    bucket: Column,
     carry: Sequence[str],
 ) -> DataFrame:
     """Runs of ``len(predicates)`` adjacent rows of a key, in ``order``, meeting one predicate each.
@@ -168,7 +159,7 @@ def match_sequence(
     return m.where(cond).select(*[F.col(f"_s{i}.{c}").alias(f"step{i}_{c}") for i in range(k) for c in carry])
 
 
-def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[str], side: str, bucket: Column | None) -> DataFrame:
+def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[str], side: str, bucket: Column) -> DataFrame:
     """One-slot pairing per key: an arriving row takes the other side's waiting row, else waits.
 
     With one waiting slot per side, a row pairs exactly when the previous row
@@ -177,22 +168,35 @@ def pair_once(df: DataFrame, keys: Sequence[str], order: Sequence[str], side: st
     positions pair with their predecessor.  Returns the ``df`` rows that close
     a pair, with the pair's other row as ``_partner`` (a struct of all columns).
 
-    Keys are split into ``bucket`` ranges (non-decreasing along ``order``): the
-    previous row comes from a one-row halo, and row numbers and run starts are
-    split-key prefix scans, so one busy key is not one task.
+    Keys are split into ``bucket`` ranges (non-decreasing along ``order``), so one
+    busy key is not one task.  Each (key, bucket) is summed up in one row: its
+    size, first side, last row and last run start.  A scan over these rows tells
+    every bucket what came before it.
     """
-    keys = list(keys)
-    cols = list(df.columns)
-    rows = keyed_lookback(df, keys, order, 1, bucket)
+    keys, cols = list(keys), list(df.columns)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    with_prev = rows.withColumn("_prev", F.lag(F.struct(*cols)).over(w)).where(~F.col("_halo"))
-    with_prev = with_prev.withColumn(
-        "_start", (F.col("_prev").isNull() | (F.col(f"_prev.{side}") == F.col(side))).cast("long")
-    ).drop("_halo", BUCKET)
-    order_cols = [F.col(c) for c in order]
-    numbered = keyed_prefix_scan(with_prev, keys, order_cols, {"_rn": ("sum", F.lit(1).cast("long"))}, bucket)
-    runs = keyed_prefix_scan(
-        numbered, keys, order_cols, {"_run_rn": ("max", F.when(F.col("_start") == 1, F.col("_rn")))}, bucket
+    rows = df.withColumn(BUCKET, bucket).select(
+        "*", F.row_number().over(w).alias("_rn"), F.lag(F.struct(*cols)).over(w).alias("_prev")
+    )
+    repeats = F.col(f"_prev.{side}") == F.col(side)
+    totals = rows.groupBy(*keys, BUCKET).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(side, "_rn").alias("_first"),
+        F.max_by(F.struct(*cols), "_rn").alias("_last"),
+        F.max(F.when(repeats, F.col("_rn"))).alias("_start"),
     )
-    closing = runs.where((F.col("_rn") - F.col("_run_rn")) % 2 == 1)
+    along = Window.partitionBy(*keys).orderBy(BUCKET)
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    placed = totals.withColumns({
+        "_offset": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_before": F.lag("_last").over(along),
+    })
+    opens = F.col("_before").isNull() | (F.col(f"_before.{side}") == F.col("_first"))
+    start = F.col("_offset") + F.coalesce("_start", F.when(opens, F.lit(1)))
+    carry = placed.select(*keys, BUCKET, "_offset", "_before", F.max(start).over(earlier).alias("_run"))
+    joined = rows.join(carry, [*keys, BUCKET]).withColumns({
+        "_prev": F.coalesce("_prev", "_before"), "_rn": F.col("_offset") + F.col("_rn"),
+    })
+    starts = F.when(F.col("_prev").isNull() | repeats, F.col("_rn"))
+    run = F.coalesce(F.max(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.col("_run"))
+    closing = joined.withColumn("_run", run).where((F.col("_rn") - F.col("_run")) % 2 == 1)
     return closing.select(*cols, F.col("_prev").alias("_partner"))

@@ -150,8 +150,7 @@ def gap_sessions(
     gap = micros(ts) - micros("_prev")
     starts = F.col("_prev").isNull() | ((gap > gap_us) if inclusive_gap else (gap >= gap_us))
     flagged = prev.withColumn("_start", starts.cast("long"))
-    bucket2 = order_buckets(flagged, micros(ts), **bucket_kw)
-    return keyed_prefix_scan(flagged, keys, order_cols, {"session_no": ("sum", F.col("_start"))}, bucket2).drop("_prev", "_start")
+    return keyed_prefix_scan(flagged, keys, order_cols, {"session_no": ("sum", F.col("_start"))}, bucket).drop("_prev", "_start")
 
 
 def user_behavior_sessions(spark: SparkSession, base_dir: str, gap: str = "5 s") -> DataFrame:
