@@ -12,9 +12,9 @@ def declare_csv_table(spark: SparkSession, name: str, schema: str, path: str) ->
 
     Leading spaces of fields are ignored, trailing ones kept; quotes have no
     meaning; a field that does not fit its type reads as null; extra fields are
-    ignored and missing ones are null; empty lines yield nothing.
+    ignored and missing ones are null; empty lines yield nothing.  A table that
+    already has this name is left alone, and the call fails.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"""CREATE TABLE {name} ({schema}) USING csv
             OPTIONS (path '{path}', header 'false', ignoreLeadingWhiteSpace 'true', ignoreTrailingWhiteSpace 'false',
