@@ -79,18 +79,3 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
     hashes = np.add.reduceat(_BYTE_CODES[LOWER[data[inside]]] * powers[place], first)
     return Words(starts, ends, mix(hashes), np.searchsorted(starts, offsets))
-
-
-def ngrams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all n-word sequences inside documents, and the index of each one's first word."""
-    count = len(found.hashes) - n + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.zeros(count, np.uint64)
-    for k in range(n):
-        total = mix(total * _STEP + found.hashes[k : k + count])
-    whole = np.ones(count, bool)
-    for edge in found.docs[1:-1]:
-        whole[max(0, edge - n + 1) : edge] = False
-    first = np.flatnonzero(whole)
-    return total[first], first

@@ -106,6 +106,27 @@ def test_edited_benchmark_items_are_found_and_clean_documents_are_not(spark, doc
     assert decontamination.drop_leaks(both, table).count() == both.count() - 3
 
 
+def test_only_copies_of_benchmark_items_are_found_however_evenly_they_are_edited(spark):
+    # All words are made up; every item has a single, edited copy.
+    items = {k: made_up(600 + k, 12 if k == 12 else 38).split() for k in range(3, 15)}
+    copies = {k: [f"new{n}" if n % k == k - 1 else w for n, w in enumerate(items[k])] for k in range(3, 11)}
+    copies[11] = [w for n, word in enumerate(items[11]) for w in (word, f"new{n}")]
+    copies[12] = [*items[12][:6], "new", *items[12][7:]]
+    copies[13] = [w for n, w in enumerate(items[13]) if n % 3]
+    texts = {k: made_up(700 + k, 60) + " " + " ".join(copy) + " " + made_up(800 + k, 60) for k, copy in copies.items()}
+    docs = spark.createDataFrame([*texts.items(), (99, made_up(900, 3000))], "doc_id long, text string")
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.benchmark_matches(docs, table).collect()}
+    expected = {}
+    for doc_id, text in docs.collect():
+        for item_id, item in items.items():
+            codes = {w: n for n, w in enumerate({*item, *text.split()})}
+            best, _ = decontamination.align(np.array([codes[w] for w in item]), np.array([[codes[w] for w in text.split()]]))
+            if best[0] >= 0.4 * 2 * len(item):
+                expected[doc_id, item_id] = best[0] / (2 * len(item))
+    assert found == pytest.approx(expected) and set(expected) >= {(k, k) for k in copies}
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(4)
     rows = [(k, "w " * draw.choice([0, 1, 5, 40, 3000 if k % 97 == 0 else 9]), draw.choice(["b", "b", "b", "a", "c", "d", None])) for k in range(4000)]
