@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkiln.llm.components import connected_components
-from eventkiln.llm.store import corpus_table, written
+from eventkiln.llm.store import corpus_table, row_key, written
 from eventkiln.llm.texts import LOWER, SPACE, blocks, utf8, words
 
 PROBE_COST = 50
@@ -67,7 +67,7 @@ def _fingerprints(texts: pa.Array, shingle: int) -> Iterator[int]:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` per row of ``docs``; a text without words, or null, has fingerprint 0.
+    """``docs`` with a ``fingerprint`` in place of ``text``; a text without words, or null, has fingerprint 0.
 
     Words are lower-cased (A-Z) and ``shingle`` of them, joined by spaces, are hashed with XXH64 (seed 42). A text of
     fewer words is one shingle.
@@ -75,10 +75,12 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array(_fingerprints(batch.column(1), shingle), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "fingerprint"])
+            found = pa.array(_fingerprints(batch.column(batch.num_columns - 1), shingle), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*batch.schema.names[:-1], "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    kept = docs.drop("text")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    return docs.select(*kept.columns, "text").mapInArrow(run, f"{schema}, fingerprint long")
 
 
 def _grouped_bits(sample: np.ndarray) -> np.ndarray:
@@ -143,6 +145,14 @@ def near_pairs(distinct: DataFrame, distance: int, parts: list[Part]) -> DataFra
     return left.join(right, ["part", "key"]).where(close).select("a", "b")
 
 
+def _linked(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct(fingerprint, node, ...)`` with the ``component`` of each: the smallest node that it is linked with."""
+    sample = [row[0] for row in distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).select("fingerprint").collect()]
+    parts = plan_parts(np.array(sample, np.int64).view(np.uint64), distinct.count(), distance)
+    links = connected_components(near_pairs(distinct.where("node is not null"), distance, parts))
+    return distinct.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text, ...)``.
 
@@ -151,12 +161,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     Rows that share a doc_id stand for the same document; a null doc_id never names a component unless no other
     document shares its fingerprint, and then the component is null. Other columns are ignored.
     """
-    marked = written(fingerprints(docs, shingle), "fingerprints")
+    marked = written(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
     distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    sample = [row[0] for row in distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).select("fingerprint").collect()]
-    parts = plan_parts(np.array(sample, np.int64).view(np.uint64), distinct.count(), distance)
-    links = connected_components(near_pairs(distinct.where("node is not null"), distance, parts))
-    named = distinct.join(links, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    named = _linked(distinct, distance).select("fingerprint", F.col("component").alias("component_id"))
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -167,7 +174,18 @@ def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest doc_id. Null ids stay."""
-    found = near_duplicates(docs, shingle, distance)
-    copies = written(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with exactly one row of each near-duplicate group: one with the smallest doc_id.
+
+    Rows count one by one, whether they repeat a doc_id, a whole row, or have no doc_id; null ids come last.
+    """
+    keyed = docs.withColumn("row", row_key(docs))
+    marked = written(fingerprints(keyed.select("row", F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    distinct = marked.groupBy("fingerprint").agg(F.min(order).alias("first")).withColumn("node", F.col("fingerprint"))
+    groups = written(_linked(written(distinct, "distinct-fingerprints"), distance), "fingerprint-groups")
+    firsts = groups.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("row"))
+    rows = marked.groupBy("row").agg(F.count("*").alias("n")).join(firsts.withColumn("kept", F.lit(True)), "row", "left")
+    others = written(rows.where("kept is null or n > 1"), "near-copies")
+    once = keyed.join(others, "row", "left_anti")
+    repeated = keyed.join(written(others.where("kept").select("row"), "repeated-rows"), "row", "left_semi").dropDuplicates(["row"])
+    return once.union(repeated.select(once.columns)).select(docs.columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventkiln.streaming.common import run_folder
 
@@ -20,3 +21,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(df: DataFrame) -> Column:
+    """A 64-bit hash of all columns that is never null; only equal rows share it."""
+    return F.xxhash64(*[F.xxhash64(c) for c in df.columns])

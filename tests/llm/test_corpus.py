@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventkiln.llm import decontamination, language, mixing, pages, perplexity, quality, simhash, substrings, token_totals, vectors
 from eventkiln.llm.components import connected_components
 from eventkiln.llm.labelled_pages import PAGES
-from eventkiln.llm.store import corpus_table
+from eventkiln.llm.store import corpus_table, written
 from eventkiln.streaming.common import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, fingerprint string"
@@ -57,6 +57,15 @@ def test_fingerprints_and_groups_match_brute_force(spark, docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_one_row_of_each_group_of_copies_keeps_its_text(spark):
+    a, b, c, d, e = (made_up(400 + k, 120) for k in range(5))
+    rows = [(1, a), (1, a), (1, a), (2, b.upper()), (2, b), (None, c), (None, c), (None, c.upper()), (None, d), (5, d), (7, e), (6, e), (6, e)]
+    docs = spark.createDataFrame([(k, t, "en", "own", None) for k, t in rows], SCHEMA).repartition(3)
+    kept = written(simhash.drop_near_duplicates(docs), "kept-test")
+    assert Counter((r.doc_id, r.text.lower()) for r in kept.collect()) == Counter([(1, a), (2, b), (None, c), (5, d), (6, e)])
+    assert Counter(substrings.cut_repeats(kept).collect()) == Counter(kept.collect())
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_every_plan_of_parts_finds_all_close_pairs(distance):
     draw = np.random.default_rng(distance)
