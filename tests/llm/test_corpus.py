@@ -206,6 +206,23 @@ def test_linked_vectors_match_brute_force(spark):
     assert found[450].component_id == 299 and not found[450].kept
 
 
+def test_a_large_shard_is_split_whatever_its_hashes(spark, monkeypatch):
+    """No node of this shard has a hash low enough to be drawn as a centre by chance."""
+    tables = []
+
+    def counted(df, name):
+        tables.append(name)
+        assert len(tables) < 20, "the shard is never split"
+        return written(df, name)
+
+    monkeypatch.setattr(vectors, "written", counted)
+    points = np.random.default_rng(3).normal(size=(801, 4))
+    nodes = spark.createDataFrame([(k, 1, 31, p.tolist()) for k, p in enumerate(points)], "node long, copies long, shard long, vector array<double>")
+    shards = vectors._deal(nodes, 2).groupBy("shard").agg(F.count("*").alias("n"), F.collect_set("node").alias("nodes")).collect()
+    assert len(shards) > 1 and max(r.n for r in shards) <= vectors.SHARD
+    assert set().union(*(r.nodes for r in shards)) == set(range(801))
+
+
 def test_forward_recursion_is_exact_and_training_helps(spark, docs):
     draw = np.random.default_rng(2)
     emit = np.vstack([draw.dirichlet(np.ones(2 * perplexity.OWN), 2).T, np.ones(2)])
