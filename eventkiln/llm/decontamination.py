@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, written
+from eventkiln.llm.store import corpus_table, row_key, written
 from eventkiln.llm.texts import Words, blocks, mix, utf8, words
 
 LEAST_WORDS = 3
@@ -244,6 +244,8 @@ def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaks = written(benchmark_matches(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that hold a benchmark item, whether or not they have a doc_id."""
+    keyed = docs.withColumn("row", row_key(docs))
+    found = benchmark_matches(keyed.select(F.col("row").alias("doc_id"), "text"), items)
+    leaks = written(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return keyed.join(leaks, "row", "left_anti").select(docs.columns)

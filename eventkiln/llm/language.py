@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, written
+from eventkiln.llm.store import corpus_table, row_key, written
 from eventkiln.llm.texts import LOWER, blocks, utf8
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -163,6 +163,7 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no known language; the source stands for the host and ``lang`` for the declared tag."""
-    rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    rejected = identify(rows).where(F.col("language") == UNKNOWN).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(written(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row", row_key(docs))
+    rows = keyed.select(F.col("row").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    rejected = identify(rows).where(F.col("language") == UNKNOWN).select(F.col("id").alias("row")).distinct()
+    return keyed.join(written(rejected, "rejected"), "row", "left_anti").select(docs.columns)

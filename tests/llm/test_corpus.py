@@ -136,6 +136,16 @@ def test_only_copies_of_benchmark_items_are_found_however_evenly_they_are_edited
     assert found == pytest.approx(expected) and set(expected) >= {(k, k) for k in copies}
 
 
+def test_rejected_documents_go_without_an_id_too(spark):
+    item, clean = made_up(950, 40), made_up(951, 60)
+    docs = spark.createDataFrame([(None, "x " + item, "en", "own", None), (None, clean, "en", "own", None), (1, clean, "en", "own", None)], SCHEMA)
+    kept = decontamination.drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, clean), (1, clean)])
+    foreign = spark.createDataFrame([(None, "漢字仮名交じり文を書く。" * 40, None, None, None)], SCHEMA)
+    known = spark.createDataFrame([(k, made_up(k, 60), ["de", "en", "es", "fr"][k % 4], "own", None) for k in range(20)], SCHEMA)
+    assert language.known_language(known.union(foreign)).where("doc_id is null").count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(4)
     rows = [(k, "w " * draw.choice([0, 1, 5, 40, 3000 if k % 97 == 0 else 9]), draw.choice(["b", "b", "b", "a", "c", "d", None])) for k in range(4000)]
