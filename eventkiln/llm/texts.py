@@ -60,9 +60,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Every word of the documents, hashed with A-Z lower-cased."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> Words:
+    """Every word of the documents, hashed with A-Z lower-cased; ``space`` tells which bytes lie between words."""
+    inside = ~space[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     before[offsets] = False
