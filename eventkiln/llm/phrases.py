@@ -25,9 +25,9 @@ BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 APART = BREAK.copy()
 APART[[0x09, 0x20]] = True
-SHARD = 1 << 25
+SHARD = 1 << 24
 """Bytes of text that are mined at once."""
-WINDOW = 1 << 20
+WINDOW = 1 << 19
 """Bytes that are cut into words at once; longer texts are cut between words."""
 SLOTS = 1 << 20
 """64-bit words of the filter that tells tasks which phrases may be frequent."""
@@ -64,11 +64,12 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]
         start = end
 
 
-def _read(columns: list[tuple[list[str], pa.Array]]) -> Shard:
-    """The words of some texts with their languages."""
+def _read(columns: list[tuple[list[str], pa.Array]], spelled: bool) -> Shard:
+    """The words of some texts with their languages; ``spelled`` ones with their letters."""
     names = sorted({name for langs, _ in columns for name in langs})
     place = {name: k for k, name in enumerate(names)}
-    sizes, parts, piece, letter = np.zeros(len(names), np.int64), [], 0, 0
+    sizes, piece, letter = np.zeros(len(names), np.int64), 0, 0
+    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.uint64, np.int32, np.int32, np.int32, np.uint8)]
     for langs, texts in columns:
         data, offsets = utf8(texts)
         codes = np.array([place[name] for name in langs], np.int32)
@@ -79,20 +80,28 @@ def _read(columns: list[tuple[list[str], pa.Array]]) -> Shard:
             found = words(part, np.concatenate([[a], inner, [b]]) - a, APART)
             docs = np.searchsorted(offsets, found.starts + a, "right") - 1
             breaks = np.cumsum(BREAK[part], dtype=np.int32)
-            lengths = found.ends - found.starts + 1
-            starts = np.cumsum(lengths) - lengths
-            letters = np.full(int(lengths.sum()), 0x20, np.uint8)
-            inside = np.ones(len(letters), bool)
-            inside[starts + lengths - 1] = False
-            letters[inside] = LOWER[part[~APART[part]]]
-            parts.append((found.hashes, (piece + docs + breaks[found.starts]).astype(np.int32), codes[docs], starts + letter, letters))
-            piece, letter = piece + (int(breaks[-1]) if len(breaks) else 0), letter + len(letters)
+            fresh = [found.hashes, (piece + docs + breaks[found.starts]).astype(np.int32), codes[docs]]
+            if spelled:
+                lengths = found.ends - found.starts + 1
+                starts = np.cumsum(lengths) - lengths
+                letters = np.full(int(lengths.sum()), 0x20, np.uint8)
+                inside = np.ones(len(letters), bool)
+                inside[starts + lengths - 1] = False
+                letters[inside] = LOWER[part[~APART[part]]]
+                fresh += [(starts + letter).astype(np.int32), letters]
+                letter += len(letters)
+            for column, values in zip(parts, fresh):
+                column.append(values)
+            piece += int(breaks[-1])
         piece += len(langs)
-    joined = [np.concatenate(column) for column in zip(*parts)] if parts else [np.zeros(0, t) for t in (np.uint64, np.int32, np.int32, np.int64, np.uint8)]
+    joined = []
+    for column in parts:
+        joined.append(np.concatenate(column))
+        column.clear()
     return Shard(*joined, names, sizes)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+def _shards(batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterator[Shard]:
     """The shards of a partition of ``(lang, text)``."""
     held, size = [], 0
     for batch in batches:
@@ -101,10 +110,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
             held.append((batch.column(0).slice(first, last - first).to_pylist(), text))
             size += text.nbytes
             if size >= SHARD:
-                yield _read(held)
+                yield _read(held, spelled)
                 held, size = [], 0
     if held:
-        yield _read(held)
+        yield _read(held, spelled)
 
 
 def _words(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +206,7 @@ def _counted(texts: DataFrame, likely: np.ndarray, support: int, longest: int) -
     """``(lang, phrase, size, n)`` of all phrases with ``support`` or more occurrences, counted in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
+        for shard in _shards(batches, spelled=True):
             names = pa.array(shard.names, pa.string())
             ends = np.append(shard.starts[1:], len(shard.letters)) - 1
             places, keys = _words(shard)
