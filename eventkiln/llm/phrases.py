@@ -69,10 +69,10 @@ def _read(columns: list[tuple[list[str], pa.Array]], spelled: bool) -> Shard:
     names = sorted({name for langs, _ in columns for name in langs})
     place = {name: k for k, name in enumerate(names)}
     sizes, piece, letter = np.zeros(len(names), np.int64), 0, 0
-    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.uint64, np.int32, np.int32, np.int32, np.uint8)]
+    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.uint64, np.int32, np.int16, np.int32, np.uint8)]
     for langs, texts in columns:
         data, offsets = utf8(texts)
-        codes = np.array([place[name] for name in langs], np.int32)
+        codes = np.array([place[name] for name in langs], np.int16)
         np.add.at(sizes, codes, np.diff(offsets))
         for a, b in _windows(data, offsets):
             inner = offsets[np.searchsorted(offsets, a, "right") : np.searchsorted(offsets, b, "left")]
@@ -105,7 +105,7 @@ def _shards(batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterato
     """The shards of a partition of ``(lang, text)``."""
     held, size = [], 0
     for batch in batches:
-        for first, last in blocks(batch.column(1), SHARD):
+        for first, last in blocks(batch.column(1), SHARD // 4):
             text = batch.column(1).slice(first, last - first)
             held.append((batch.column(0).slice(first, last - first).to_pylist(), text))
             size += text.nbytes

@@ -37,8 +37,9 @@ def order_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = 1 <
     derived frame.  Small tables get one bucket and take the same steps as large ones.
     """
     src = stats_from if stats_from is not None else df
-    steps = [i / SEGMENTS for i in range(SEGMENTS + 1)]
-    cuts, n = src.agg(F.percentile_approx(order_value, steps, 100 * SEGMENTS), F.count(F.lit(1))).first()
+    tails = [1 / SEGMENTS / 4**i for i in range(1, 7)]
+    steps = sorted({i / SEGMENTS for i in range(SEGMENTS + 1)} | set(tails) | {1 - t for t in tails})
+    cuts, n = src.agg(F.percentile_approx(order_value, steps, 10_000 * SEGMENTS), F.count(F.lit(1))).first()
     buckets = min(max_buckets, math.ceil(n / rows_per_bucket))
     if cuts is None or buckets <= 1:
         return F.lit(0).cast("long")
@@ -129,6 +130,33 @@ def keyed_lookback(
     return with_b.withColumn(flag, F.lit(False)).unionByName(halo_rows.withColumn(flag, F.lit(True)))
 
 
+def latest_before(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tie: str,
+    lookback_us: int,
+    name: str = "latest",
+    **bucket_kw,
+) -> DataFrame:
+    """``rows`` with the latest of ``events`` with equal ``keys``, as a struct of all its columns, or null.
+
+    An event counts from ``lookback_us`` before a row's ``ts`` up to that ``ts``, both ends included; of events at the
+    same time the one with the greatest ``tie`` wins. Both sides are merged in time order and scanned once, so no row
+    is compared with more than one event, and busy keys are split into ranges of time. Null keys find nothing.
+    """
+    keys = list(keys)
+    event = F.struct(F.col(ts).alias("_at"), F.col(tie).alias("_tie"), F.struct(*events.columns).alias("_event"))
+    left = rows.select(*keys, F.col(ts).alias("_ts"), F.lit(1).alias("_side"), F.struct(*rows.columns).alias("_row"))
+    right = events.select(*keys, F.col(ts).alias("_ts"), F.lit(0).alias("_side"), event.alias("_seen"))
+    merged = left.unionByName(right, allowMissingColumns=True)
+    bucket = order_buckets(merged, F.unix_micros("_ts"), **bucket_kw)
+    found = keyed_prefix_scan(merged, keys, [F.col("_ts"), F.col("_side")], {"_last": ("max", F.col("_seen"))}, bucket)
+    near = F.unix_micros("_last._at") >= F.unix_micros("_ts") - F.lit(lookback_us)
+    return found.where(F.col("_side") == 1).select("_row.*", F.when(near, F.col("_last._event")).alias(name))
+
+
 def match_sequence(
     df: DataFrame,
     keys: Sequence[str],

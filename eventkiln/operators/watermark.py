@@ -5,8 +5,8 @@ minus a delay".  Over a recorded log that is an exclusive prefix maximum in
 arrival (``seq``) order.  A window ordered over the whole table would run in
 one task, so the scan is distributed:
 
-1. one small aggregate finds the range and size of the order column;
-2. rows are cut into contiguous order buckets, each bucket's maximum is taken
+1. one small aggregate finds the size of the table and quantiles of the order column;
+2. rows are cut into contiguous order buckets of similar size, each bucket's maximum is taken
    (a tiny table, at most ``max_buckets`` rows), and an exclusive prefix maximum
    over buckets gives the carry into every bucket;
 3. the carry table is broadcast (its size is bounded by ``max_buckets``) and
@@ -19,12 +19,11 @@ maximum of ``struct(order, value)``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkiln.functions.time import from_micros, micros
+from eventkiln.operators.sequences import order_buckets
 
 BUCKET = "_order_bucket"
 
@@ -44,14 +43,8 @@ def prefix_scan(
     from ``stats_from`` (any frame with the same ``order`` column covering the
     same range, such as the raw table before parsing) or else from ``df``.
     """
-    src = stats_from if stats_from is not None else df
-    stats = src.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n:
-        return df.select("*", *[F.max(e).over(Window.partitionBy(F.lit(0))).alias(k) for k, e in aggs.items()])
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    width = (hi - lo) // buckets + 1
-    with_b = df.withColumn(BUCKET, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+    bucket = order_buckets(df, F.col(order), rows_per_bucket, max_buckets, stats_from)
+    with_b = df.withColumn(BUCKET, bucket)
     totals = with_b.groupBy(BUCKET).agg(*[F.max(e).alias(k) for k, e in aggs.items()])
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(BUCKET, *[F.max(k).over(before).alias(f"_carry_{k}") for k in aggs])

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from eventkiln.functions.time import duration_us, micros, utc_date
 from eventkiln.operators.ingest import Parsed, ingest_ad_clicks
 from eventkiln.operators.relational import top_n_per_group
-from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
+from eventkiln.operators.sequences import keyed_prefix_scan, latest_before, order_buckets
 from eventkiln.operators.watermark import bounded_watermark
 from eventkiln.operators.windows import sliding_count, tumbling_window
 from eventkiln.plans import sqlparts as sq
+from eventkiln.plans.orders import exact_sum, order_log_ingest
 from eventkiln.sources.tables import read_table
+from eventkiln.streaming.common import run_folder
 
 
 def parse_clicks(spark: SparkSession, base_dir: str) -> Parsed:
@@ -74,6 +76,26 @@ def province_top_ads(spark: SparkSession, base_dir: str, limit: int = 100, n: in
     return top.select("window_end", "province", F.col("rank").cast("int"), "ad_id", "clicks")
 
 
+def credit_orders(orders: DataFrame, clicks: DataFrame, lookback: str = "24 h", **bucket_kw) -> DataFrame:
+    """Every order with ``click_seq`` and ``ad_id`` of the last ad its user clicked within ``lookback`` before it, or nulls."""
+    found = latest_before(orders, clicks.select("user_id", "ts", "seq", "ad_id"), ["user_id"], "ts", "seq", duration_us(lookback), "_click", **bucket_kw)
+    return found.select(*orders.columns, F.col("_click.seq").alias("click_seq"), F.col("_click.ad_id").alias("ad_id"))
+
+
+def ad_revenue_attribution(spark: SparkSession, base_dir: str, lookback: str = "24 h") -> DataFrame:
+    """Clicks, credited orders and their revenue per ad; orders without a click stand under a null ad.
+
+    The orders with their credited clicks are written to a table of their own first.
+    """
+    clicks = ad_click_ingest(spark, base_dir)
+    path = run_folder(spark, "credited-orders")
+    credit_orders(order_log_ingest(spark, base_dir), clicks, lookback).write.parquet(path)
+    earned = spark.read.parquet(path).groupBy("ad_id").agg(F.count("*").alias("orders"), exact_sum("amount").alias("amount"))
+    shown = clicks.groupBy("ad_id").agg(F.count("*").alias("clicks"))
+    both = shown.join(earned, "ad_id", "full")
+    return both.select("ad_id", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in (("clicks", "long"), ("orders", "long"), ("amount", "double"))])
+
+
 def distinct_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct parsed click (user, ad, province, city, ts) once."""
     return ad_click_ingest(spark, base_dir).select("user_id", "ad_id", "province", "city", "ts").distinct()
@@ -110,6 +132,14 @@ PROVINCE_TOP_ADS_SQL = sq.with_ctes(sq.CLICKS, sq.CAPPED, """
                CAST(row_number() OVER (PARTITION BY e, province ORDER BY clicks DESC, ad_id) AS INTEGER) AS rank, ad_id, clicks
         FROM h QUALIFY rank <= 3"""
 
+AD_REVENUE_ATTRIBUTION_SQL = sq.with_ctes(sq.CLICKS, sq.ORDERS, """
+        credited AS (SELECT o.seq, any_value(o.amount) AS amount, arg_max(c.ad_id, (c.ts, c.seq)) AS ad_id
+                     FROM orders o LEFT JOIN clicks c ON c.user_id = o.user_id AND c.ts BETWEEN o.ts - INTERVAL 24 HOUR AND o.ts GROUP BY o.seq)""", """
+        shown AS (SELECT ad_id, count(*) AS clicks FROM clicks GROUP BY 1)""", """
+        earned AS (SELECT ad_id, count(*) AS orders, sum(amount) AS amount FROM credited GROUP BY 1)""") + """
+        SELECT coalesce(s.ad_id, e.ad_id) AS ad_id, coalesce(clicks, 0) AS clicks, coalesce(orders, 0) AS orders, coalesce(amount, 0) AS amount
+        FROM shown s FULL JOIN earned e ON e.ad_id = s.ad_id"""
+
 DISTINCT_AD_CLICKS_SQL = sq.with_ctes(sq.CLICKS) + " SELECT DISTINCT user_id, ad_id, province, city, ts FROM clicks"
 
 FIRST_CLICKS_PER_AD_SQL = sq.with_ctes(sq.CLICKS) + """

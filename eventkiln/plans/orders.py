@@ -103,6 +103,12 @@ def exact_mean(c: str) -> Column:
     return F.when(F.max(F.abs(c)) < 1e17, exact.cast("double")).otherwise(F.avg(c))
 
 
+def exact_sum(c: str) -> Column:
+    """Sum of a DOUBLE column that does not depend on row order, unless amounts are too large for a decimal."""
+    exact = F.sum(F.col(c).try_cast("decimal(28,10)"))
+    return F.when(F.max(F.abs(c)) < 1e17, exact.cast("double")).otherwise(F.sum(c))
+
+
 def order_amount_window_avg(spark: SparkSession, base_dir: str, size: str = "5 s") -> DataFrame:
     """Order count and mean amount (DOUBLE) per tumbling window of order time."""
     o = order_log_ingest(spark, base_dir)

@@ -158,17 +158,21 @@ env_ok AS (SELECT *, CASE WHEN op = 'd' THEN json_extract(value, '$.before') ELS
              AND json_extract_string(value, '$.source.table') IS NOT NULL
              AND regexp_full_match(json_extract_string(value, '$.source.db'), 'shopdb')
              AND regexp_full_match(json_extract_string(value, '$.source.table'), 'order_header')),
-decoded AS (SELECT seq, op, TRY_CAST(json_extract(value, '$.ts_ms') AS BIGINT) AS ts_ms,
+decoded_at AS (SELECT seq, op, TRY_CAST(json_extract(value, '$.ts_ms') AS BIGINT) AS ts_ms,
             TRY_CAST(json_extract(value, '$.source.pos') AS BIGINT) AS source_pos,
             json_extract_string(value, '$.source.db') AS db, json_extract_string(value, '$.source.table') AS table_name,
             TRY_CAST(json_extract_string(img, '$.id') AS BIGINT) AS id,
             TRY_CAST(json_extract_string(img, '$.user_id') AS BIGINT) AS user_id,
             TRY_CAST(json_extract_string(img, '$.amount') AS DECIMAL(18,2)) AS amount,
             json_extract_string(img, '$.status') AS status,
-            make_timestamp(TRY_CAST(json_extract_string(img, '$.updated_at') AS BIGINT) * 1000) AS updated_at
+            make_timestamp(TRY_CAST(json_extract_string(img, '$.updated_at') AS BIGINT) * 1000) AS updated_at,
+            json_extract_string(value, '$.source.file') AS source_file,
+            make_timestamp(TRY_CAST(json_extract(value, '$.source.ts_ms') AS BIGINT) * 1000) AS source_ts
             FROM env_ok),
-state AS (SELECT id, user_id, amount, status, updated_at FROM decoded WHERE id IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_pos DESC, seq DESC) = 1 AND op <> 'd')"""
+decoded AS (SELECT * EXCLUDE (source_file, source_ts) FROM decoded_at),
+state AS (SELECT id, user_id, amount, status, updated_at FROM decoded_at WHERE id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC NULLS LAST, source_pos DESC NULLS LAST, seq DESC) = 1
+              AND op <> 'd')"""
 
 
 def with_ctes(*parts: str) -> str:

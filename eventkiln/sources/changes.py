@@ -8,7 +8,7 @@ delete.  Row images are read with a declared per-table schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkiln.functions.parse import try_cast
@@ -37,7 +37,8 @@ def decode_envelopes(
 
     Tombstones and envelopes of other tables produce no row; malformed
     envelopes are rejects.  Typed columns: ``seq, op, ts_ms, source_pos, db,
-    table_name`` and the row image's columns.
+    table_name`` and the row image's columns; :func:`located_changes` adds where
+    and when the change stands in the database's log.
     """
     cols = row_columns or ORDER_HEADER
     v = F.try_parse_json(F.col("value"))
@@ -66,6 +67,8 @@ def decode_envelopes(
         "op",
         F.try_variant_get(F.col("_v"), "$.ts_ms", "bigint").alias("ts_ms"),
         F.try_variant_get(F.col("_v"), "$.source.pos", "bigint").alias("source_pos"),
+        F.try_variant_get(F.col("_v"), "$.source.file", "string").alias("source_file"),
+        F.timestamp_millis(F.try_variant_get(F.col("_v"), "$.source.ts_ms", "bigint")).alias("source_ts"),
         "db",
         "table_name",
         *[fn(image).alias(name) for name, fn in cols.items()],
@@ -75,13 +78,23 @@ def decode_envelopes(
     return Parsed(tagged, columns, ["seq", "value"])
 
 
-def latest_state(changes: DataFrame, key: str, position: str, columns: list[str]) -> DataFrame:
+def log_position() -> Column:
+    """Where a change stands in the log: positions start again in every file, and missing values come first."""
+    return F.struct("source_file", "source_pos")
+
+
+def located_changes(parsed: Parsed) -> DataFrame:
+    """The typed changes with ``source_file`` and ``source_ts``."""
+    return parsed.tagged.where(F.col(REASON).isNull()).select(*parsed.columns, "source_file", "source_ts")
+
+
+def latest_state(changes: DataFrame, key: str, position: Column, columns: list[str]) -> DataFrame:
     """Current state per ``key``: the change with the greatest ``position`` decides; deletes leave no row.
 
     A grouped ``max_by`` aggregates partially before the shuffle, so a hot key
     costs one partial row per task.
     """
     latest = changes.groupBy(key).agg(
-        F.max_by(F.struct("op", *[c for c in columns if c != key]), F.col(position)).alias("_last")
+        F.max_by(F.struct("op", *[c for c in columns if c != key]), position).alias("_last")
     )
     return latest.where(F.col("_last.op") != "d").select(key, *[F.col(f"_last.{c}").alias(c) for c in columns if c != key])

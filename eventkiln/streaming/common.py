@@ -39,6 +39,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the caller itself made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def batch_ids(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
     """Sorted ids of the batches written by :func:`write_batch` (only finished ones when ``complete``)."""
     ids = []
@@ -81,6 +87,15 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet")
     (df.write.mode("overwrite").format(fmt).save(os.path.join(folder, f"{BATCH}={batch_id}")))
 
 
+def write_outputs(df: DataFrame, folder: str, batch_id: int, output: str = "output") -> None:
+    """Write one micro-batch's rows to ``folder/<output>=<value>/batch_id=<id>``, a folder for each value of ``output``.
+
+    All outputs are written by one job. A replayed batch replaces what it wrote before.
+    """
+    rows = df.withColumn(BATCH, F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(output, BATCH).parquet(folder)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """All rows written by :func:`write_batch`, with their ``batch_id``."""
     reader = spark.read
