@@ -97,16 +97,21 @@ def test_pairing_matches_model(spark, sf):
     assert sorted(got) == sorted(want) and got
 
 
-def test_pairing_stream_equals_batch(spark, sf, scratch):
-    from eventkiln.streaming.common import read_stream
-    from eventkiln.streaming.stateful import pairing_stream
-
-    out = os.path.join(scratch, "pairs")
-    stream = pairing_stream(read_stream(spark, sf, "order_item_lines"), read_stream(spark, sf, "order_delivery_lines"))
-    q = (stream.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", os.path.join(scratch, "pairs-ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = Counter(tuple(r) for r in spark.read.parquet(out).select("item_seq", "delivery_seq").collect())
+def test_pairing_stream_equals_batch_over_several_runs(spark, sf, scratch):
+    """Rows land in four pieces that are not in step; a much later line per feed (made up) lets the last rows through."""
+    from eventkiln.streaming.pairing import settled_rows, start_pairing
+
+    src, out, ck = (os.path.join(scratch, p) for p in ("pair-lines", "pairs", "pairs-ck"))
+    for k in range(5):
+        for table, pieces in (("order_item_lines", 4), ("order_delivery_lines", 3)):
+            rows = read_table(spark, sf, table)
+            least, most = (r.timestamp() for r in rows.agg(F.min("arrival_ts"), F.max("arrival_ts")).first())
+            piece = F.least(F.floor((F.unix_timestamp("arrival_ts") - int(least)) * pieces / (int(most) - int(least) + 1)), F.lit(pieces - 1))
+            part = rows.where(piece == k) if k < 4 else rows.limit(1).select("seq", F.expr("timestamp'2100-01-01'").alias("arrival_ts"), F.lit("").alias("line"))
+            part.write.mode("append").parquet(os.path.join(src, f"{table}.parquet"))
+        start_pairing(spark, src, out, ck, wait=None).awaitTermination()
+    paired = settled_rows(spark, out).where("status = 'paired'")
+    got = Counter(tuple(r) for r in paired.select("item_seq", "delivery_seq").collect())
     want = Counter(tuple(r) for r in fulfilment.order_item_delivery_pairing(spark, sf).select("item_seq", "delivery_seq").collect())
     assert got == want
 
