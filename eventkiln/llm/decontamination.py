@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, row_key, written
-from eventkiln.llm.texts import Words, blocks, mix, utf8, words
+from eventkiln.llm.store import corpus_table, free_name, row_key, written
+from eventkiln.llm.texts import Words, blocks, frugal, mix, utf8, words
 
-LEAST_WORDS = 3
-"""Words that a match is worth at least, so that two common words never make a match with a short item."""
+LEAST_WORDS = 8
+"""Words that a match is worth at least, so that a few common words never make a match; shorter items must occur whole."""
+SHORTEST = 3
+"""Items of fewer words match nothing."""
 ITEM_BYTES = 4 << 20
 """Bytes of benchmark text that are sent to the tasks at once."""
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -63,7 +65,7 @@ def _pairs(found: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _bound(size: int, least: float) -> int:
     """Least alignment score of a match with an item of ``size`` words."""
-    return max(MATCH * LEAST_WORDS, int(np.ceil(least * MATCH * size)))
+    return max(MATCH * max(SHORTEST, min(size, LEAST_WORDS)), int(np.ceil(least * MATCH * size)))
 
 
 def _close_pairs(bound: int) -> int:
@@ -123,7 +125,7 @@ def _frequencies(docs: DataFrame, pairs: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
     found = np.zeros(len(pairs), np.int64)
-    for pair, n in docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in docs.select("text").mapInArrow(frugal(run), "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         found[pair] = n
     return found
 
@@ -214,7 +216,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.4) ->
     """``(doc_id, item_id, score, first_word, last_word)`` for every document that holds an item, also an edited one.
 
     ``score`` is the alignment's share of that of an exact copy; the words are counted from 0 in the document, and
-    only the best place of an item in a document is given. A match scores at least as much as three copied words. Null
+    only the best place of an item in a document is given. A match scores at least as much as eight copied words, or as the whole item if that is shorter. Null
     documents and items match nothing, as do items of fewer than three words. Items with equal text are all reported.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -233,7 +235,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.4) ->
                 columns = batch.column(0).take(pa.array(row)), block.ids[item], score.astype(float), start, end
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], _SCHEMA.replace(",", "").split()[::2])
 
-        found = found.union(written(docs.mapInArrow(run, _SCHEMA), "benchmark-matches"))
+        found = found.union(written(docs.mapInArrow(frugal(run), _SCHEMA), "benchmark-matches"))
     best = F.row_number().over(Window.partitionBy("doc_id", "item_id").orderBy(F.desc("score"), "first_word"))
     return found.withColumn("place", best).where("place = 1").drop("place")
 
@@ -245,7 +247,8 @@ def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark item, whether or not they have a doc_id."""
-    keyed = docs.withColumn("row", row_key(docs))
-    found = benchmark_matches(keyed.select(F.col("row").alias("doc_id"), "text"), items)
-    leaks = written(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
-    return keyed.join(leaks, "row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, row_key(docs))
+    found = benchmark_matches(keyed.select(F.col(row).alias("doc_id"), "text"), items)
+    leaks = written(found.select(F.col("doc_id").alias(row)).distinct(), "leaks")
+    return keyed.join(leaks, row, "left_anti").select(docs.columns)

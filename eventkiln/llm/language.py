@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, row_key, written
-from eventkiln.llm.texts import LOWER, blocks, utf8
+from eventkiln.llm.store import corpus_table, free_name, row_key, written
+from eventkiln.llm.texts import LOWER, blocks, frugal, utf8
 
-LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
-LABELLED = 20_000
-"""About the most texts that the trigram model is learned from, chosen by hash among those with a declared language."""
+LEARNED = 3
+"""Texts that must declare a language for it to be learned; rarer tags are believed where a text resembles no other language."""
+LABELLED = 5_000
+"""About the most texts of each language that the trigram model is learned from, chosen by hash."""
 BINS = 1 << 12
 TEMPER = 0.25
 """Neighbouring trigrams overlap, so each counts for less than a whole observation."""
@@ -62,7 +63,7 @@ def learn_trigrams(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarra
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (language, place, counts[language, place])], ["language", "bin", "n"])
 
     counts = np.ones((len(languages), BINS))
-    for row in labelled.mapInArrow(run, "language long, bin long, n long").groupBy("language", "bin").agg(F.sum("n")).collect():
+    for row in labelled.mapInArrow(frugal(run), "language long, bin long, n long").groupBy("language", "bin").agg(F.sum("n")).collect():
         if row[1] < BINS:
             counts[row[0], row[1]] += row[2]
     known = np.log(counts / counts.sum(1, keepdims=True))
@@ -87,7 +88,7 @@ def _likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
 
     kept = rows.drop("text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return rows.select(*kept.columns, "text").mapInArrow(run, f"{schema}, evidence array<double>")
+    return rows.select(*kept.columns, "text").mapInArrow(frugal(run), f"{schema}, evidence array<double>")
 
 
 def _normalised(values: Column) -> Column:
@@ -107,19 +108,22 @@ def _leaning(own: Column, above: Column) -> Column:
     return F.zip_with(own, above, lambda n, p: (n + F.lit(STRENGTH) * p) / (total + F.lit(STRENGTH)))
 
 
-def identify(rows: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+def identify(rows: DataFrame) -> DataFrame:
     """``(id, declared, host, text_language, language, probability)`` for every row of ``rows(id, text, declared, host)``.
 
-    ``language`` is ``und`` where the text resembles none of ``languages``; it may do so for its letters or its
-    script, but never for being short: texts without letters take the language of the declared tag and their host.
-    Null or unknown tags and null hosts add no evidence of their own.
+    The languages are those that enough rows declare, by a tag of two or three letters. ``language`` is ``und`` where
+    the text resembles none of them and no tag says more, and null where no row declares a language at all; it may do so for its letters or its script, but never for
+    being short: texts without letters take the language of the declared tag and their host. Null or malformed tags and
+    null hosts add no evidence of their own.
     """
+    declared = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1))
+    rows = rows.withColumn("declared", F.when(~declared.isin("", UNKNOWN), declared)).withColumn("host", F.lower("host"))
+    lettered = rows.where(F.col("declared").isNotNull() & F.col("text").rlike(r"\p{L}{3}"))
+    counts = {r[0]: r[1] for r in lettered.groupBy("declared").agg(F.count("*").alias("n")).where(F.col("n") >= LEARNED).collect()}
+    languages = tuple(sorted(counts))
     names = [*languages, UNKNOWN]
-    declared = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), r"^\s*([A-Za-z]+)", 1))
-    rows = rows.withColumn("declared", F.when(declared.isin(*languages), declared)).withColumn("host", F.lower("host"))
-    marked = rows.where("declared is not null").select("text", "declared", "id")
-    share = min(1.0, LABELLED / max(1, rows.count()))
-    sample = marked.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share).select("text", "declared")
+    share = F.element_at(F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, LABELLED / counts.get(name, 1)))]), F.col("declared"))
+    sample = lettered.where(F.col("declared").isin(*languages) & (F.xxhash64("id") / 2.0**64 + 0.5 <= share)).select("text", "declared")
     found = _likelihoods(rows.select("id", "declared", "host", "text"), learn_trigrams(sample, languages))
     found = found.withColumn("alone", _normalised(F.col("evidence")))
     found = found.withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)).withColumn("suffix", F.substring_index("host", ".", -1))
@@ -148,7 +152,10 @@ def identify(rows: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFra
     def best(values: Column) -> Column:
         return F.element_at(labels, F.array_position(values, F.array_max(values)).cast("int"))
 
-    return fused.select("id", "declared", "host", best(F.col("alone")).alias("text_language"), best(F.col("posterior")).alias("language"), F.array_max("posterior").alias("probability"))
+    rare = F.col("declared").isNotNull() & ~F.col("declared").isin(*names)
+    language = best(F.col("posterior"))
+    language = F.when(rare & (language == UNKNOWN), F.col("declared")).otherwise(language if languages else F.col("declared"))
+    return fused.select("id", "declared", "host", best(F.col("alone")).alias("text_language"), language.alias("language"), F.array_max("posterior").alias("probability"))
 
 
 def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +170,8 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no known language; the source stands for the host and ``lang`` for the declared tag."""
-    keyed = docs.withColumn("row", row_key(docs))
-    rows = keyed.select(F.col("row").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    rejected = identify(rows).where(F.col("language") == UNKNOWN).select(F.col("id").alias("row")).distinct()
-    return keyed.join(written(rejected, "rejected"), "row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, row_key(docs))
+    rows = keyed.select(F.col(row).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    rejected = identify(rows).where(F.col("language") == UNKNOWN).select(F.col("id").alias(row)).distinct()
+    return keyed.join(written(rejected, "rejected"), row, "left_anti").select(docs.columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, written
+from eventkiln.llm.store import corpus_table, free_name, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 BITS = 12
@@ -112,6 +112,10 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with its number as ``repetition``."""
+    """The documents of the mix, each as often as it is taken, with its number as ``repetition``.
+
+    Where ``docs`` has a column of that name, it is kept, and the number's name gets an underscore.
+    """
     found = mix(docs, word_count("text"), F.col("doc_id"))
-    return found.where("repetitions > 0").select("doc.*", F.explode(F.sequence(F.lit(1), F.col("repetitions"))).alias("repetition"))
+    number = F.explode(F.sequence(F.lit(1), F.col("repetitions"))).alias(free_name(docs, "repetition"))
+    return found.where("repetitions > 0").select("doc.*", number)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkiln.llm.store import corpus_table, written
-from eventkiln.llm.texts import LOWER, blocks, utf8, words
+from eventkiln.llm.texts import LOWER, blocks, frugal, utf8, words
 
 STATES = 8
 ROUNDS = 3
@@ -71,7 +71,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
             chunk = TaskContext.get().partitionId() << 32 | number
             yield pa.RecordBatch.from_arrays([pa.array([chunk]), *[pa.array([b.tobytes()], pa.binary()) for b in blobs]], ["chunk", *_BLOBS])
 
-    return docs.select(F.col("doc_id").cast("long"), "held_out", "text").mapInArrow(run, "chunk long, " + ", ".join(f"{n} binary" for n in _BLOBS))
+    return docs.select(F.col("doc_id").cast("long"), "held_out", "text").mapInArrow(frugal(run), "chunk long, " + ", ".join(f"{n} binary" for n in _BLOBS))
 
 
 _BLOBS = ["docs", "held", "lengths", "tokens", "words", "endings", "taught"]
@@ -87,7 +87,7 @@ def _vocabulary(chunks: DataFrame) -> DataFrame:
                 columns = np.full(len(word), row["chunk"]), np.arange(len(word), dtype=np.int32), word, np.frombuffer(row["endings"], np.int32), np.frombuffer(row["taught"], np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "place", "word", "ending", "n"])
 
-    return chunks.select("chunk", "words", "endings", "taught").mapInArrow(run, "chunk long, place int, word long, ending int, n int")
+    return chunks.select("chunk", "words", "endings", "taught").mapInArrow(frugal(run), "chunk long, place int, word long, ending int, n int")
 
 
 def _class(total: int) -> Column:
@@ -194,7 +194,7 @@ def train_hmm(encoded: DataFrame, shares: np.ndarray, states: int = STATES, roun
             used = np.flatnonzero(table.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c) for c in table[used].T]], ["row", *names])
 
-        counts = encoded.select("held", "lengths", "classes").mapInArrow(run, "row long, " + ", ".join(f"{n} double" for n in names))
+        counts = encoded.select("held", "lengths", "classes").mapInArrow(frugal(run), "row long, " + ", ".join(f"{n} double" for n in names))
         table = np.zeros((2 * OWN + states + 1, states))
         for row in counts.groupBy("row").agg(*[F.sum(n) for n in names]).collect():
             table[row[0]] = row[1:]
@@ -231,7 +231,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 columns = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["held"], np.int8) == 1, lengths, np.frombuffer(row["known"], np.int64), np.full(len(lengths), tokens), np.frombuffer(row["base"]), score
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return encoded.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return encoded.mapInArrow(frugal(run), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:

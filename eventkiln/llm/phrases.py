@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkiln.llm.store import corpus_table, written
-from eventkiln.llm.texts import LOWER, blocks, mix, utf8, words
+from eventkiln.llm.texts import LOWER, blocks, frugal, mix, utf8, words
 
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -189,7 +189,7 @@ def _mined(texts: DataFrame, totals: dict[str, int], support: int, sizes: range,
                     kept = np.sort(order[np.repeat(enough, counts)])
                     places, keys = places[kept], keys[kept]
 
-    return texts.mapInArrow(run, "lang string, size long, key long, n long, spare long")
+    return texts.mapInArrow(frugal(run), "lang string, size long, key long, n long, spare long")
 
 
 def _candidates(mined: DataFrame, support: int) -> DataFrame:
@@ -224,7 +224,7 @@ def _counted(texts: DataFrame, likely: np.ndarray, support: int, longest: int) -
                 columns = names.take(pa.array(shard.langs[first])), phrases, pa.array(np.full(len(first), size)), pa.array(counts)
                 yield pa.RecordBatch.from_arrays(list(columns), ["lang", "phrase", "size", "n"])
 
-    found = texts.mapInArrow(run, "lang string, phrase string, size long, n long")
+    found = texts.mapInArrow(frugal(run), "lang string, phrase string, size long, n long")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkiln.llm.components import connected_components
-from eventkiln.llm.store import corpus_table, row_key, written
-from eventkiln.llm.texts import LOWER, SPACE, blocks, utf8, words
+from eventkiln.llm.store import corpus_table, free_name, row_key, written
+from eventkiln.llm.texts import LOWER, SPACE, blocks, frugal, utf8, words
 
 PROBE_COST = 50
 """A probe is shuffled and sorted; comparing a candidate pair costs about this many times less."""
@@ -80,7 +80,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
     kept = docs.drop("text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return docs.select(*kept.columns, "text").mapInArrow(run, f"{schema}, fingerprint long")
+    return docs.select(*kept.columns, "text").mapInArrow(frugal(run), f"{schema}, fingerprint long")
 
 
 def _grouped_bits(sample: np.ndarray) -> np.ndarray:
@@ -178,14 +178,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
 
     Rows count one by one, whether they repeat a doc_id, a whole row, or have no doc_id; null ids come last.
     """
-    keyed = docs.withColumn("row", row_key(docs))
-    marked = written(fingerprints(keyed.select("row", F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, row_key(docs))
+    marked = written(fingerprints(keyed.select(F.col(row).alias("row"), F.col("doc_id").cast("long"), "text"), shingle), "fingerprints")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     distinct = marked.groupBy("fingerprint").agg(F.min(order).alias("first")).withColumn("node", F.col("fingerprint"))
     groups = written(_linked(written(distinct, "distinct-fingerprints"), distance), "fingerprint-groups")
     firsts = groups.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("row"))
     rows = marked.groupBy("row").agg(F.count("*").alias("n")).join(firsts.withColumn("kept", F.lit(True)), "row", "left")
-    others = written(rows.where("kept is null or n > 1"), "near-copies")
-    once = keyed.join(others, "row", "left_anti")
-    repeated = keyed.join(written(others.where("kept").select("row"), "repeated-rows"), "row", "left_semi").dropDuplicates(["row"])
+    others = written(rows.where("kept is null or n > 1").select(F.col("row").alias(row), "kept"), "near-copies")
+    once = keyed.join(others.select(row), row, "left_anti")
+    repeated = keyed.join(written(others.where("kept").select(row), "repeated-rows"), row, "left_semi").dropDuplicates([row])
     return once.union(repeated.select(once.columns)).select(docs.columns)

@@ -23,6 +23,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_key(df: DataFrame) -> Column:
     """A 64-bit hash of all columns that is never null; only equal rows share it."""
     return F.xxhash64(*[F.xxhash64(c) for c in df.columns])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkiln.llm.store import corpus_table, written
-from eventkiln.llm.texts import blocks, utf8
+from eventkiln.llm.texts import blocks, frugal, utf8
 
 GRAM = 128
 WIDE = 256
@@ -123,7 +123,7 @@ def _scan(docs: DataFrame, length: int) -> DataFrame:
                     columns = keys[first + doc], found.starts + place, found.sizes, found.anchors + place, found.grams, found.ids
                     yield pa.RecordBatch.from_arrays(_int64(*columns), ["doc", "start", "size", "anchor", "bucket", "id"])
 
-    found = docs.select("doc", "text").mapInArrow(run, "doc long, start long, size long, anchor long, bucket long, id long")
+    found = docs.select("doc", "text").mapInArrow(frugal(run), "doc long, start long, size long, anchor long, bucket long, id long")
     return found.withColumn("copies", F.lit(1))
 
 
@@ -155,20 +155,24 @@ def _split(fragments: DataFrame, length: int, step: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(_int64(*columns), ["doc", "start", "size", "anchor", "bucket", "id", "copies"])
 
     columns = fragments.select("doc", "start", "size", "anchor", "copies", "text")
-    return columns.mapInArrow(run, "doc long, start long, size long, anchor long, bucket long, id long, copies long")
+    return columns.mapInArrow(frugal(run), "doc long, start long, size long, anchor long, bucket long, id long, copies long")
 
 
-def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _settle(rows: DataFrame, first_stays: bool) -> tuple[DataFrame, DataFrame]:
     """Rows whose whole text occurs again, and what is left to refine.
 
-    The second table has one row per different text of each bucket that holds both a text seen once and others.
+    The second table has one row per different text of each bucket that holds both a text seen once and others. If the
+    first copy of each text stays, it is not among the first rows, and all buckets of several texts are refined.
     """
     texts = rows.groupBy("bucket", "id").agg(F.sum("copies").alias("n"), F.min(F.struct("doc", "start", "size", "anchor")).alias("one"))
-    mixed = texts.groupBy("bucket").agg(F.sum("n").alias("total"), F.min("n").alias("least")).where("least = 1 and total > 1")
-    hot = written(texts.where(F.col("n") > HOT).select("bucket", "id", F.lit(True).alias("hot")), "hot-texts")
+    mixed = texts.groupBy("bucket").agg(F.sum("n").alias("total"), F.min("n").alias("least"), F.count("*").alias("texts"))
+    mixed = mixed.where("texts > 1" if first_stays else "least = 1 and total > 1").drop("texts")
+    first = F.struct("one.doc", "one.start").alias("first")
+    hot = written(texts.where(F.col("n") > HOT).select("bucket", "id", first), "hot-texts")
     marked = rows.join(hot, ["bucket", "id"], "left")
-    others = marked.where("hot is null").join(texts.where(F.col("n").between(2, HOT)).select("bucket", "id"), ["bucket", "id"])
-    settled = marked.where("hot").select("doc", "start", "size").union(others.select("doc", "start", "size"))
+    others = marked.where("first is null").drop("first").join(texts.where(F.col("n").between(2, HOT)).select("bucket", "id", first), ["bucket", "id"])
+    settled = marked.where("first is not null").select("doc", "start", "size", "first").union(others.select("doc", "start", "size", "first"))
+    settled = (settled.where(F.struct("doc", "start") != F.col("first")) if first_stays else settled).drop("first")
     return settled, texts.join(mixed, "bucket").select("one.*", F.least("n", F.lit(2)).alias("copies"))
 
 
@@ -204,27 +208,30 @@ def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([*rest, pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())], [*names, "n_bytes", "spans", "kept"])
 
 
-def repeated_passages(docs: DataFrame, length: int = 400, key: str = "doc_id") -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 400, key: str = "doc_id", first_stays: bool = False) -> DataFrame:
     """``(key, n_bytes, spans, kept)`` for every row of ``docs(key, text, ...)``.
 
     ``spans`` are the maximal byte ranges covered by strings of ``length`` bytes that also start elsewhere, in the
     same document or another; ``kept`` is the rest of the text's UTF-8 bytes. Matches never cross documents. A null
     text counts as empty. Repeated rows count as documents of their own, so they remove each other. Other columns are
     ignored. ``length`` must be between 272 and 512.
+
+    If ``first_stays``, the first copy of every string is no repeat, so each passage stays in one place. Documents are
+    then in the order of a hash of their key and text, and rows equal in both count as one.
     """
     if not WIDE + BLOCK <= length <= 2 * WIDE:
         raise ValueError(f"length must be between {WIDE + BLOCK} and {2 * WIDE}")
     docs = docs.select(F.col(key).alias("key"), "text", F.xxhash64(key, "text").alias("doc"))
-    settled, left = _settle(written(_scan(docs, length), "runs"))
+    settled, left = _settle(written(_scan(docs, length), "runs"), first_stays)
     whole = docs.select("doc", F.lit(0).alias("from"), F.lit(1 << 62).alias("until"), F.col("text").cast("binary").alias("text"))
     fragments = written(_cut(whole, left, length).dropDuplicates(["doc", "start"]), "fragments")
-    more, left = _settle(written(_split(fragments, length, BLOCK), "blocks"))
+    more, left = _settle(written(_split(fragments, length, BLOCK), "blocks"), first_stays)
     texts = fragments.select("doc", F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("until"), "text")
-    last, _ = _settle(written(_split(_cut(texts, left, length), length, 1), "starts"))
+    last, _ = _settle(written(_split(_cut(texts, left, length), length, 1), "starts"), first_stays)
     repeats = settled.union(more).union(last).groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("repeats"))
     rows = docs.join(repeats, "doc", "left").select("key", "text", "repeats")
     schema = f"key {docs.schema['key'].dataType.simpleString()}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return rows.mapInArrow(lambda batches: _remove(batches, length), schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(frugal(lambda batches: _remove(batches, length)), schema).withColumnRenamed("key", key)
 
 
 def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,14 +242,15 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and ``n_chars``, if there is one, counted anew.
+    """``docs`` with passages cut out of ``text`` that another place has too, and ``n_chars``, if there is one, counted anew.
 
+    One copy of every passage stays.
     Letters that a cut leaves incomplete go with it. Documents that lose all but white space are dropped; those that
     lose nothing stay as they are, empty and null texts included.
     """
     others = [c for c in docs.columns if c != "text"]
     row = F.struct(F.struct(*others).alias("others"), F.col("text").isNull().alias("no_text"))
-    found = repeated_passages(docs.select(row.alias("row"), "text"), length, "row")
+    found = repeated_passages(docs.select(row.alias("row"), "text"), length, "row", first_stays=True)
     rest = F.col("kept").cast("string")
     whole_letters = F.regexp_replace(F.make_valid_utf8(rest), "\uFFFD", "")
     text = F.when(F.size("spans") > 0, whole_letters).when(~F.col("row.no_text"), rest)

@@ -7,7 +7,8 @@ empty texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,25 @@ _BYTE_CODES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _release() -> None:
+    """Hand free memory back to the system, where the C library can."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def frugal(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, giving its memory back at the end: Python workers live on and serve later tasks."""
+
+    def task(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            _release()
+
+    return task
+
+
 class Words(NamedTuple):
     """Words of a block of documents: byte range, 64-bit hash, and the first word of each document."""
 
@@ -43,7 +63,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def blocks(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column with about ``size`` bytes each, so that work arrays stay small."""
     _, offsets = utf8(column)
     first = 0

@@ -18,8 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table
-from eventkiln.streaming.common import exists, list_children, run_folder
+from eventkiln.llm.texts import frugal
+from eventkiln.streaming.common import exists, list_children
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """How the vocabularies' texts are split before byte pairs are merged."""
@@ -55,7 +55,7 @@ def count_tokens(changes: DataFrame, tokenizers: list[Tokenizer]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array([version] * len(texts)), counts], names)
 
     columns = changes.select(F.col("doc_id").cast("long"), F.col("seq").cast("long"), F.col("deleted").cast("boolean"), F.col("source").cast("string"), F.col("lang").cast("string"), F.when(~F.col("deleted"), F.col("text")).alias("text"))
-    return columns.mapInArrow(run, "doc_id long, seq long, deleted boolean, source string, lang string, tokenizer string, n_tokens long")
+    return columns.mapInArrow(frugal(run), "doc_id long, seq long, deleted boolean, source string, lang string, tokenizer string, n_tokens long")
 
 
 def _committed(spark: SparkSession, store: str) -> list[str]:
@@ -100,11 +100,3 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """``(source, lang, tokenizer, n_docs, n_tokens)`` over all committed batches; groups without documents are left out."""
     sums = _read(spark, store, "totals", "source string, lang string, tokenizer string, n_docs long, n_tokens long")
     return sums.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs <> 0")
-
-
-def corpus_token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tokens of all documents, loaded into a new store as its first batch."""
-    store = run_folder(spark, "token-totals")
-    docs = corpus_table(spark, base_dir, "documents").select("doc_id", F.lit(0).alias("seq"), F.lit(False).alias("deleted"), "source", "lang", "text")
-    commit_changes(store, "initial-load", docs, [load_tokenizer("byte_bpe_50k")])
-    return token_totals(spark, store)

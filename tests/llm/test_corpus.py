@@ -97,6 +97,15 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch, hot):
         expected[r.doc_id, len(text), bytes(b for p, b in enumerate(text) if p not in covered)] += 1
     found = substrings.repeated_passages(docs).collect()
     assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in found) == expected
+    order = {(r.doc_id, r.text): r.place for r in docs.select("*", F.xxhash64("doc_id", "text").alias("place")).collect()}
+    seen, first = set(), Counter()
+    for r in sorted(set(rows), key=lambda r: order[r.doc_id, r.text]):
+        text, covered = (r.text or "").encode(), set()
+        for k in range(len(text) - 399):
+            covered |= set(range(k, k + 400)) if text[k : k + 400] in seen else set()
+            seen.add(text[k : k + 400])
+        first[r.doc_id, bytes(b for p, b in enumerate(text) if p not in covered)] = rows.count(r)
+    assert Counter((r.doc_id, bytes(r.kept)) for r in substrings.repeated_passages(docs, first_stays=True).collect()) == first
     cut = substrings.cut_repeats(docs)
     assert cut.columns == docs.columns
     assert {r.doc_id for r in cut.where("text is null or text = ''").collect()} == {17, 18}
