@@ -4,6 +4,10 @@ Blocks of the main text stand in an element marked with the attribute ``data-mai
 inside it. The model never sees these attributes.
 """
 
+from __future__ import annotations
+
+import random
+
 PAGES = [
     """<html><head><title>News</title></head><body><header><a href="/">The Daily</a><p>Independent since 1950</p></header>
     <nav><ul><li><a href="/a">World</a></li><li><a href="/b">Sport</a></li></ul></nav><div class="ad">Buy two lamps and pay for only one of them today.</div>
@@ -41,3 +45,81 @@ PAGES = [
     """<body><div class="story" data-main><h2>Steps</h2><ol><li>Cut the paper in half</li><li><a href="/f">Fold it</a></li><li>Done</li></ol><div>Keep it dry and flat</div><table><tr><td>Size</td><td><a href="/a4">A4</a></td></tr></table></div>
     <aside><ul><li>Glue</li><li>Scissors for children and for adults</li></ul><table><tr><td>Price</td></tr></table></aside><footer><div>Made with care in a small town by the sea.</div></footer></body>""",
 ]
+
+#: What elements around each part of a page are called: names of ids and classes in several languages.
+NAMES = {
+    "top": "header masthead banner site-header topbar kopf kopfzeile entete cabecera branding logo page-top",
+    "menu": "nav menu navbar navigation main-menu site-nav hauptmenue menue menu-principal navegacion breadcrumb links",
+    "notice": "cookie-notice consent gdpr hinweis cookie-banner aviso avis notice modal popup",
+    "advert": "ad advert ads sponsored promo werbung anzeige publicite publicidad banner-ad teaser-ad",
+    "main": "content article post entry story main inhalt artikel beitrag contenu contenido articulo text haupttext article-body post-content entry-content",
+    "side": "sidebar aside widget related recommended seitenleiste randspalte marge lateral recent-posts more-stories tags share social",
+    "replies": "comments replies discussion kommentare antworten commentaires comentarios disqus respond comment-list",
+    "form": "search newsletter signup login suche anmeldung recherche buscar subscribe contact-form",
+    "bottom": "footer site-footer fuss fusszeile pied pie-de-pagina imprint impressum colophon bottom copyright",
+}
+#: Names that say nothing about the part; they stand beside the others, and on the body.
+NOISE = "row col-8 wrap container box clearfix has-sidebar js-on share-enabled search-result inner grid u-mt2 section block home theme-dark comment-open layout3".split()
+ELEMENTS = {"top": "header", "menu": "nav", "main": "article", "side": "aside", "bottom": "footer", "form": "form"}
+SYLLABLES = "ka lo mi ter sen ju ban dor el fi gra hu in ost pel qua ri su tam ul ver wo xi yor zen".split()
+
+
+def varied_pages(count: int, seed: int = 8) -> list[str]:
+    """Made-up labelled pages of many layouts: old and new elements, telling, foreign and meaningless names, or none."""
+    draw = random.Random(seed)
+
+    def words(least: int, most: int) -> str:
+        return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) for _ in range(draw.randint(least, most)))
+
+    def sentences(least: int, most: int) -> str:
+        return " ".join(words(5, 16).capitalize() + draw.choice(".....?!") for _ in range(draw.randint(least, most)))
+
+    def linked(least: int, most: int) -> str:
+        links = [f'<a href="/{k}">{words(1, 3)}</a>' for k in range(draw.randint(least, most))]
+        return "<ul><li>" + "</li><li>".join(links) + "</li></ul>" if draw.random() < 0.6 else " ".join(links)
+
+    def paragraph(tag: str = "p") -> str:
+        return f"<{tag}>{sentences(1, 5)}</{tag}>"
+
+    def body() -> str:
+        parts = [f"<h1>{words(2, 8)}</h1>"] if draw.random() < 0.8 else []
+        for _ in range(draw.randint(2, 9)):
+            kind = draw.random()
+            parts.append(
+                paragraph("div") if kind < 0.12 else f"<h2>{words(1, 5)}</h2>" if kind < 0.25 else f"<ul><li>{words(2, 9)}</li><li>{words(2, 9)}</li></ul>" if kind < 0.33
+                else f"<p>{words(1, 4)}.</p>" if kind < 0.42 else f"<blockquote>{sentences(1, 2)}</blockquote>" if kind < 0.47 else paragraph())
+            if draw.random() < 0.06:
+                parts.append(part("advert", " data-rest"))
+        return "".join(parts)
+
+    def inside(role: str) -> str:
+        if role == "menu" or role == "top" and draw.random() < 0.5:
+            return linked(2, 8)
+        if role == "replies":
+            return f"<h3>{words(1, 3)}</h3>" + "".join(f"<{t}>{sentences(1, 3)}</{t}>" for t in draw.choices(["p", "li", "article", "div"], k=draw.randint(1, 5)))
+        if role == "side":
+            return f"<h3>{words(1, 3)}</h3>" + (linked(2, 6) if draw.random() < 0.6 else f"<p>{sentences(1, 2)}</p>")
+        if role == "form":
+            return f"<label>{words(1, 3)}</label><p>{words(3, 9)}</p><button>{words(1, 2)}</button>"
+        return f"<p>{'&copy; ' if role == 'bottom' and draw.random() < 0.6 else ''}{words(3, 12)}</p>" + (linked(1, 5) if draw.random() < 0.3 else "")
+
+    def part(role: str, mark: str = "") -> str:
+        if bare:
+            return f"<div{mark}>{body() if role == 'main' else inside(role)}</div>"
+        element = ELEMENTS.get(role, "section") if draw.random() < 0.4 else "div"
+        names = draw.sample(NOISE, draw.randint(0, 2)) + ([draw.choice(NAMES[role].split())] if element == "div" and draw.random() < 0.9 or draw.random() < 0.5 else [])
+        draw.shuffle(names)
+        attribute = f' {draw.choice(["class", "id", "class"])}="{" ".join(names)}"' if names else ""
+        text = body() if role == "main" else inside(role)
+        if draw.random() < 0.2:
+            text = f"<div>{text}</div>"
+        return f"<{element}{attribute}{mark}>{text}</{element}>"
+
+    pages = []
+    for number in range(count):
+        bare = number % 5 == 0
+        before = [role for role in ("notice", "top", "menu", "advert", "form", "side") if draw.random() < 0.45]
+        after = [role for role in ("advert", "side", "replies", "form", "bottom") if draw.random() < 0.5]
+        rows = [*map(part, before), part("main", " data-main"), *map(part, after)]
+        pages.append(f'<html><body class="{" ".join(draw.sample(NOISE, 2))}">{"".join(rows)}</body></html>')
+    return pages

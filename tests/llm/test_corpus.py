@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventkiln.llm import decontamination, language, mixing, pages, perplexity, quality, simhash, substrings, token_totals, vectors
 from eventkiln.llm.components import connected_components
-from eventkiln.llm.labelled_pages import PAGES
+from eventkiln.llm.labelled_pages import PAGES, varied_pages
 from eventkiln.llm.store import corpus_table, written
 from eventkiln.streaming.common import run_folder
 
@@ -198,7 +198,7 @@ def test_totals_follow_inserts_revisions_and_deletes(spark):
 
 
 def test_main_text_of_labelled_and_unseen_pages(spark):
-    model = pages.train(PAGES)
+    model = pages.general_model()
     for page in PAGES:
         assert pages.main_text(page, model) == " ".join(b.text for b in pages.read_blocks(page) if b.main)
     unseen = """<html><head><title>T</title><style>p > a {}</style></head><body><div class="site-menu"><a href=x>Go</a></div>
@@ -209,6 +209,37 @@ def test_main_text_of_labelled_and_unseen_pages(spark):
     assert found == {1: "Tea & milk Boiling water < 100 C. Wait Pour.", 2: "", 3: "", 4: ""}
 
 
+def test_main_text_of_many_layouts():
+    """Pages are made up; none of the held-out ones is among those the model learned from."""
+    model, right = pages.general_model(), []
+    for page in varied_pages(200, seed=77):
+        blocks = pages.read_blocks(page)
+        right += [b.main == kept for b, kept in zip(blocks, pages.decode(blocks, model))]
+    assert sum(right) / len(right) > 0.95
+    menu, text = '<a href="a">Home</a> <a href="b">Shop</a>', "Boil the water until it is hot and then wait for a minute. Pour it over the leaves and leave them for three minutes."
+    article = "<h1>Tea</h1><p>" + text.replace(". Pour", ".</p><p>Pour") + "</p><p>Enjoy.</p>"
+    for page in (
+        f"<body><nav>{menu}</nav><select><option>One<option>Two<article>{article}</article><footer>Imprint</footer>",
+        f"<body><nav>{menu}</nav><svg><path d=''><article>{article}</article><footer>Imprint</footer>",
+        f"<body><noscript>Turn scripts on<article>{article}</article><footer>Imprint</footer>",
+        f'<body class="home has-sidebar"><div>{menu}</div><div>{article}</div><div>&copy; 2020 Someone</div>',
+        f'<body><nav>{menu}</nav><article class="post share-enabled search-result">{article}</article><footer>Imprint</footer>',
+        f'<body><div id="kopf">{menu}</div><div id="inhalt">{article}</div><div id="kommentare"><p>Das mache ich auch so, danke sehr!</p></div><div id="fuss">Impressum</div>',
+    ):
+        assert pages.main_text(page, model) == f"Tea {text} Enjoy."
+
+
+def test_vectors_of_one_direction_and_few_links(spark):
+    """Proportional vectors are links of each other, however many; a table with hardly any link is audited on these."""
+    draw = np.random.default_rng(6)
+    base = draw.normal(size=(3000, 12))
+    base[:1500] = base[0] * draw.uniform(0.5, 9, 1500)[:, None]
+    base[2000] = base[2001] + 1e-3
+    found = {r.vec_id: r for r in vectors.linked_vectors(spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(base)], "vec_id long, embedding array<double>, label int")).collect()}
+    assert all(found[k].n_links == 1499 and found[k].component_id == 0 for k in range(1500))
+    assert found[2001].n_links == found[2000].n_links == 1 and sum(r.n_links for r in found.values()) < 1500 * 1499 + 20
+
+
 def test_linked_vectors_match_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(1500, 24))
