@@ -21,6 +21,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+ROWS = 1 << 16
+"""Rows of a result that are handed over at once."""
 
 
 def _release() -> None:
@@ -31,11 +33,16 @@ def _release() -> None:
 
 
 def frugal(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """``run`` for ``mapInArrow``, giving its memory back at the end: Python workers live on and serve later tasks."""
+    """``run`` for ``mapInArrow`` with less memory on both sides.
+
+    Results go to the JVM in small batches, and memory is given back at the end: Python workers live on and serve later tasks.
+    """
 
     def task(batches: Iterator) -> Iterator:
         try:
-            yield from run(batches)
+            for batch in run(batches):
+                for first in range(0, max(1, batch.num_rows), ROWS):
+                    yield batch.slice(first, ROWS)
         finally:
             _release()
 
