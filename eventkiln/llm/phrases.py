@@ -25,7 +25,7 @@ BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 APART = BREAK.copy()
 APART[[0x09, 0x20]] = True
-SHARD = 1 << 24
+SHARD = 1 << 23
 """Bytes of text that are mined at once."""
 WINDOW = 1 << 19
 """Bytes that are cut into words at once; longer texts are cut between words."""
@@ -110,8 +110,9 @@ def _shards(batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterato
             held.append((batch.column(0).slice(first, last - first).to_pylist(), text))
             size += text.nbytes
             if size >= SHARD:
-                yield _read(held, spelled)
+                shard = _read(held, spelled)
                 held, size = [], 0
+                yield shard
     if held:
         yield _read(held, spelled)
 
