@@ -13,6 +13,7 @@ from eventkiln.operators.watermark import bounded_watermark, is_late
 from eventkiln.operators.windows import sliding_count
 from eventkiln.plans import sqlparts as sq
 from eventkiln.sources.tables import read_table
+from eventkiln.streaming.common import written
 
 
 def parse_access(spark: SparkSession, base_dir: str, tz: str = "UTC") -> Parsed:
@@ -81,6 +82,35 @@ def access_late_audit(spark: SparkSession, base_dir: str, size: str = "1 h", del
     )
 
 
+def page_moves(requests: DataFrame, pause: str = "30 min", **bucket_kw) -> DataFrame:
+    """How often visitors moved from one URL to the next: ``(from_url, to_url, moves)``, null outside a visit.
+
+    ``requests`` has ``ip, user_id, ts, seq, url``. A visitor's request after more than ``pause`` starts a new visit. The
+    request before is found by a scan that splits busy visitors into ranges of time. Every request counts as the end
+    of its visit and takes that back from the one before, so a single pass finds starts, steps and ends.
+    """
+    bucket = order_buckets(requests, micros("ts"), **bucket_kw)
+    here = F.struct("ts", "seq", "url")
+    rows = keyed_prefix_scan(requests, ["ip", "user_id"], [F.col("ts"), F.col("seq")], {"_before": ("max", here)}, bucket, inclusive=False)
+    follows = micros("ts") - micros("_before.ts") <= F.lit(duration_us(pause))
+    came = rows.select("url", F.when(follows, F.col("_before.url")).alias("came_from"))
+    nowhere = F.lit(None).cast("string")
+
+    def move(source, target, n: int):
+        return F.struct(source.alias("from_url"), target.alias("to_url"), F.lit(n).cast("long").alias("n"))
+
+    url, before = F.col("url"), F.col("came_from")
+    moves = F.array(move(before, url, 1), move(url, nowhere, 1), F.when(before.isNotNull(), move(before, nowhere, -1)))
+    counted = came.select(F.inline(F.array_compact(moves))).groupBy("from_url", "to_url").agg(F.sum("n").alias("moves"))
+    return counted.where("moves > 0")
+
+
+def page_navigation_flow(spark: SparkSession, base_dir: str, pause: str = "30 min") -> DataFrame:
+    """Where visits start, which page follows which, and where visits end; repeated deliveries count once."""
+    rows = access_log_ingest(spark, base_dir).groupBy("ip", "user_id", "ts", "method", "url").agg(F.min("seq").alias("seq"))
+    return page_moves(written(rows.drop("method"), "requests"), pause)
+
+
 def access_hash_partition(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
     """Valid requests spread over ``n`` partitions by URL hash; equal URLs share a partition."""
     req = access_log_ingest(spark, base_dir).select("seq", "url")
@@ -152,3 +182,11 @@ ACCESS_LATE_AUDIT_SQL = sq.with_ctes(sq.ACCESS, """
         SELECT make_timestamp(e) AS window_end, count(*) FILTER (WHERE wm IS NULL OR e - 1000 > wm) AS on_time,
                count(*) FILTER (WHERE e - 1000 <= wm) AS late,
                max(CAST(floor((epoch_us(arrival_ts) - epoch_us(ts)) / 1000) AS BIGINT)) AS max_lag_ms FROM m GROUP BY e"""
+
+PAGE_NAVIGATION_FLOW_SQL = sq.with_ctes(sq.ACCESS, """
+        r AS (SELECT ip, user_id, ts, method, url, min(seq) AS seq FROM access_valid GROUP BY ALL)""", """
+        l AS (SELECT url, epoch_us(ts) AS t, lag(url) OVER w AS pu, lag(epoch_us(ts)) OVER w AS pt, lead(epoch_us(ts)) OVER w AS nt
+              FROM r WINDOW w AS (PARTITION BY ip, user_id ORDER BY ts, seq))""", """
+        m AS (SELECT CASE WHEN t - pt <= 1800000000 THEN pu END AS from_url, url AS to_url FROM l
+              UNION ALL SELECT url, NULL FROM l WHERE nt IS NULL OR nt - t > 1800000000)""") + """
+        SELECT from_url, to_url, count(*) AS moves FROM m GROUP BY 1, 2"""

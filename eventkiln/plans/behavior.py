@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkiln.functions.hashing import bitmap_offset
-from eventkiln.functions.time import duration_us, from_micros, micros
+from eventkiln.functions.time import duration_us, from_micros, micros, utc_date
 from eventkiln.operators.ingest import Parsed, ingest_user_behavior
+from eventkiln.operators.relational import top_n_per_group
 from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
 from eventkiln.operators.sketches import bloom_build, bloom_parameters, bloom_probe
 from eventkiln.operators.watermark import bounded_watermark, is_late
@@ -15,6 +16,7 @@ from eventkiln.operators.windows import tumbling_window
 from eventkiln.plans import sqlparts as sq
 from eventkiln.plans.clicks import ad_click_ingest
 from eventkiln.sources.tables import read_table
+from eventkiln.streaming.common import written
 
 
 def parse_behavior(spark: SparkSession, base_dir: str) -> Parsed:
@@ -128,6 +130,54 @@ def session_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def pairs_in_common(members: DataFrame, groups: list[str], item: str, block: int = 256) -> DataFrame:
+    """``(a, b, common)``: in how many groups items ``a < b`` occur together, from distinct ``members``.
+
+    Groups of more than ``block`` items are dealt to several tasks: each takes a part of the items and meets all others.
+    Pairs are counted before they are shuffled.
+    """
+    parts = members.groupBy(*groups).agg(F.ceil(F.count("*") / block).cast("int").alias("_parts")).where("_parts > 0")
+    sized = members.join(parts, groups)
+    first = sized.select(*groups, F.col(item).alias("a"), F.pmod(F.xxhash64(item), F.col("_parts")).cast("int").alias("_part"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
+    second = sized.select(*groups, F.col(item).alias("b"), every)
+    return first.join(second, [*groups, "_part"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("common"))
+
+
+def viewed_together(views: DataFrame, n: int = 10, block: int = 256) -> DataFrame:
+    """Per product, the ``n`` others seen in most of its sessions; of equals the one with fewer sessions, then the smaller id.
+
+    ``views`` has ``user_id, session_id, product_id``; a session counts once however often it viewed a product.
+    """
+    seen = written(views.distinct(), "session-products")
+    sessions = seen.groupBy("product_id").agg(F.count("*").alias("sessions"))
+    pairs = written(pairs_in_common(seen, ["user_id", "session_id"], "product_id", block), "product-pairs")
+    both = pairs.toDF("product_id", "also_viewed", "common").union(pairs.select("b", "a", "common"))
+    sized = both.join(sessions.toDF("also_viewed", "_others"), "also_viewed")
+    order = [F.col("common").desc(), F.col("_others").asc(), F.col("also_viewed").asc()]
+    best = top_n_per_group(sized, ["product_id"], order, n).join(sessions, "product_id")
+    return best.select("product_id", F.col("rank").cast("int"), "also_viewed", "common", (F.col("common") / F.col("sessions")).alias("share"))
+
+
+def also_viewed_products(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The shop's "others also viewed" list: up to ``n`` products for every product seen with another."""
+    views = behavior_ingest(spark, base_dir).where(is_behavior("P"))
+    return viewed_together(views.select("user_id", F.coalesce("session_id", F.lit("")).alias("session_id"), "product_id"), n)
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many viewed a page on each later day.
+
+    A visitor is reduced to the set of days with a view, which the calendar bounds, before the only large shuffle.
+    """
+    views = behavior_ingest(spark, base_dir).where(is_behavior("P"))
+    visitors = views.groupBy("user_id").agg(F.collect_set(utc_date("ts")).alias("days"))
+    visits = visitors.select(F.array_min("days").alias("cohort"), F.explode("days").alias("day"))
+    counts = visits.groupBy("cohort", F.date_diff("day", "cohort").alias("days_later")).agg(F.count("*").alias("visitors"))
+    cohort_size = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "days_later", "visitors", (F.col("visitors") / cohort_size).alias("share"))
+
+
 def gap_sessions(
     df: DataFrame,
     keys: list[str],
@@ -212,3 +262,19 @@ SESSION_FUNNEL_DAILY_SQL = sq.with_ctes(sq.BEHAVIOR, """
               WHERE upper(behavior) = 'B' AND ts >= c.t GROUP BY 1, 2)""") + """
         SELECT CAST(v.t AS DATE) AS day, count(*) AS viewed, count(c.t) AS carted, count(p.t) AS bought
         FROM v LEFT JOIN c USING (user_id, session_id) LEFT JOIN p USING (user_id, session_id) GROUP BY 1"""
+
+ALSO_VIEWED_PRODUCTS_SQL = sq.with_ctes(sq.BEHAVIOR, """
+        v AS (SELECT DISTINCT user_id, coalesce(session_id, '') AS s, product_id FROM behavior WHERE upper(behavior) = 'P')""", """
+        n AS (SELECT product_id, count(*) AS n FROM v GROUP BY 1)""", """
+        p AS (SELECT x.product_id, y.product_id AS other, count(*) AS common FROM v x JOIN v y USING (user_id, s)
+              WHERE x.product_id <> y.product_id GROUP BY 1, 2)""") + """
+        SELECT p.product_id, CAST(row_number() OVER (PARTITION BY p.product_id ORDER BY common DESC, o.n, other) AS INTEGER) AS rank,
+               other AS also_viewed, common, common / m.n AS share
+        FROM p JOIN n m ON m.product_id = p.product_id JOIN n o ON o.product_id = other QUALIFY rank <= 10"""
+
+VISITOR_RETENTION_SQL = sq.with_ctes(sq.BEHAVIOR, """
+        d AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM behavior WHERE upper(behavior) = 'P')""", """
+        c AS (SELECT user_id, min(day) AS cohort FROM d GROUP BY 1)""", """
+        n AS (SELECT cohort, count(*) AS n FROM c GROUP BY 1)""") + """
+        SELECT cohort, CAST(day - cohort AS INTEGER) AS days_later, count(*) AS visitors, count(*) / any_value(n) AS share
+        FROM d JOIN c USING (user_id) JOIN n USING (cohort) GROUP BY 1, 2"""

@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventkiln.plans import access, behavior, changes, clicks, fulfilment, logins, messages, orders, readings, words
+from eventkiln.plans import access, behavior, changes, clicks, fulfilment, logins, messages, orders, profiles, readings, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     name: fn
-    for module in (access, clicks, behavior, orders, fulfilment, readings, logins, messages, changes, words)
+    for module in (access, clicks, behavior, orders, fulfilment, readings, logins, messages, changes, profiles, words)
     for name, fn in vars(module).items()
     if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_")
 }

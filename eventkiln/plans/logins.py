@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.functions.time import duration_us, micros
+from eventkiln.functions.time import duration_us, micros, utc_date
+from eventkiln.operators.graph import connected_components
 from eventkiln.operators.sequences import match_sequence, order_buckets
 from eventkiln.operators.watermark import bounded_watermark
 from eventkiln.plans import sqlparts as sq
 from eventkiln.sources.tables import read_table
+from eventkiln.streaming.common import written
 
 
 def on_time_logins(logins: DataFrame, delay: str = "3 s") -> DataFrame:
@@ -41,6 +43,24 @@ def login_failure_alerts(spark: SparkSession, base_dir: str, delay: str = "3 s")
     )
 
 
+def linked_accounts(logins: DataFrame) -> DataFrame:
+    """Groups of accounts joined by logins from one address on one UTC day, directly or through others.
+
+    Returns ``user_id, group_id, accounts`` for accounts with a link; a group is named by its smallest account. Accounts
+    of an address and day are linked to the smallest of them only, which joins the same groups with far fewer links.
+    """
+    place = ["ip", "day"]
+    seen = written(logins.where("ip IS NOT NULL AND ts IS NOT NULL").select("user_id", "ip", utc_date("ts").alias("day")).distinct(), "logins")
+    links = seen.join(seen.groupBy(*place).agg(F.min("user_id").alias("b")), place).select(F.col("user_id").alias("a"), "b")
+    groups = connected_components(links).toDF("user_id", "group_id")
+    return groups.join(groups.groupBy("group_id").agg(F.count("*").alias("accounts")), "group_id").select("user_id", "group_id", "accounts")
+
+
+def linked_login_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected accounts of the login log, for fraud review."""
+    return linked_accounts(read_table(spark, base_dir, "login_events"))
+
+
 # Expected results stated in SQL (DuckDB dialect over the raw tables); the tests compare each job with its SQL.
 
 LOGIN_FAILURE_ALERTS_SQL = """
@@ -54,3 +74,10 @@ LOGIN_FAILURE_ALERTS_SQL = """
         SELECT user_id, make_timestamp(epoch_us(ts0)) AS first_ts, make_timestamp(epoch_us(ts1)) AS second_ts,
                make_timestamp(epoch_us(ts)) AS third_ts, seq0 AS first_seq, seq1 AS second_seq, seq AS third_seq
         FROM l WHERE f AND f0 AND f1"""
+
+LINKED_LOGIN_ACCOUNTS_SQL = """
+        WITH RECURSIVE s AS (SELECT DISTINCT user_id, ip, CAST(ts AS DATE) AS day FROM login_events WHERE ip IS NOT NULL AND ts IS NOT NULL),
+        e AS (SELECT user_id AS a, min(user_id) OVER (PARTITION BY ip, day) AS b FROM s),
+        b AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+        reach AS (SELECT a, b FROM b UNION SELECT r.a, b.b FROM reach r JOIN b ON r.b = b.a)
+        SELECT a AS user_id, min(b) AS group_id, count(*) AS accounts FROM reach GROUP BY a HAVING count(*) > 1"""

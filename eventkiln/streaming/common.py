@@ -78,6 +78,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Later steps read the files, so a lost executor costs no recomputation of what came before.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows to ``folder/batch_id=<id>``, replacing that batch if it is replayed.
 
