@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, free_name, row_key, written
+from eventkiln.llm.store import corpus_table, free_name, row_key
 from eventkiln.llm.texts import Words, blocks, frugal, mix, utf8, words
+from eventkiln.streaming.common import written
 
 LEAST_WORDS = 8
 """Words that a match is worth at least, so that a few common words never make a match; shorter items must occur whole."""

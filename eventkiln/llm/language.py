@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, free_name, row_key, written
+from eventkiln.llm.store import corpus_table, free_name, row_key
 from eventkiln.llm.texts import LOWER, blocks, frugal, utf8
+from eventkiln.streaming.common import written
 
 UNKNOWN = "und"
 LEARNED = 3

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkiln.llm.store import corpus_table, free_name, written
+from eventkiln.llm.store import corpus_table, free_name
+from eventkiln.streaming.common import written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 BITS = 12

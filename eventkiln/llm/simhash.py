@@ -20,9 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.llm.components import connected_components
-from eventkiln.llm.store import corpus_table, free_name, row_key, written
+from eventkiln.operators.graph import connected_components
+from eventkiln.llm.store import corpus_table, free_name, row_key
 from eventkiln.llm.texts import LOWER, SPACE, blocks, frugal, utf8, words
+from eventkiln.streaming.common import written
 
 PROBE_COST = 50
 """A probe is shuffled and sorted; comparing a candidate pair costs about this many times less."""

@@ -1,28 +1,16 @@
-"""Reading corpus tables and cutting lineage with tables written to the shared checkpoint folder."""
+"""Reading corpus tables, and names and keys that cannot clash with theirs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkiln.streaming.common import run_folder
-
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    Later stages read the files, so a lost executor costs no recomputation of what came before.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, made longer until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

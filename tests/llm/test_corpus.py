@@ -13,10 +13,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from eventkiln.llm import decontamination, language, mixing, pages, perplexity, quality, simhash, substrings, token_totals, vectors
-from eventkiln.llm.components import connected_components
+from eventkiln.operators.graph import connected_components
 from eventkiln.llm.labelled_pages import PAGES, varied_pages
-from eventkiln.llm.store import corpus_table, written
-from eventkiln.streaming.common import run_folder
+from eventkiln.llm.store import corpus_table
+from eventkiln.streaming.common import run_folder, written
 
 SCHEMA = "doc_id long, text string, lang string, source string, fingerprint string"
 WORDS = "river stone bridge winter garden silver morning letter window candle harbour engine music forest paper shadow".split()
