@@ -1,49 +1,59 @@
-"""Sketches: a distributed Bloom filter and the one-hash visitor bitmap count.
+"""A distributed Bloom filter, kept in blocks.
 
-The Bloom filter is built and probed as Spark jobs: every key is hashed to k
-bit positions (``xxhash64`` with k different salts), positions are OR-ed into
-64-bit words with ``bit_or`` per word, and probes look their words up.  The word
-table is broadcast only when it is within ``max_broadcast_words``; beyond that
-the probe joins it by word with a shuffle, so the filter can exceed memory.
+Every key belongs to one block of eight 64-bit words and sets one bit in each word, so the filter is built by one
+grouping (``bit_or`` per word) and a probe looks up a single row.  The table of blocks is broadcast only when it has at most
+``max_broadcast_blocks`` rows; beyond that the probe joins it by block with a shuffle, so the filter can exceed memory.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORDS = 8
 
-def bloom_parameters(n: int, fpp: float) -> tuple[int, int]:
-    """Bits ``m`` and hash count ``k`` for ``n`` insertions at false-positive rate ``fpp``."""
-    n = max(1, n)
-    m = max(64, math.ceil(-n * math.log(fpp) / (math.log(2) ** 2)))
-    k = max(1, round(m / n * math.log(2)))
-    return m, k
 
+def false_positive_rate(load: float) -> float:
+    """Expected share of absent keys that the filter reports, with ``load`` keys per block on average.
 
-def _positions(key: Column, m: int, k: int) -> Column:
-    return F.array(*[F.pmod(F.xxhash64(key, F.lit(i)), F.lit(m)) for i in range(k)])
+    The keys of a block follow a Poisson distribution.
+    """
+    most = math.ceil(load + 12 * math.sqrt(load) + 12)
+    chance = [math.exp(i * math.log(load) - load - math.lgamma(i + 1)) for i in range(most + 1)]
+    return sum(p * (1 - (63 / 64) ** i) ** WORDS for i, p in enumerate(chance))
 
 
-def bloom_build(keys: DataFrame, key: str, m: int, k: int) -> DataFrame:
-    """Bloom filter words ``(word, bits)`` of the distinct values of ``key``."""
-    pos = keys.select(F.explode(_positions(F.col(key), m, k)).alias("_p"))
-    return pos.groupBy(F.floor(F.col("_p") / 64).cast("long").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(_p % 64 as int))")).alias("bits")
-    )
+def bloom_blocks(n: int, fpp: float) -> int:
+    """Blocks needed for ``n`` distinct keys at false-positive rate ``fpp``."""
+    load = 64.0
+    while false_positive_rate(load) > fpp:
+        load *= 0.98
+    return max(1, math.ceil(n / load))
 
 
-def bloom_probe(probes: DataFrame, key: str, words: DataFrame, m: int, k: int, name: str = "might_contain",
-                max_broadcast_words: int = 4_000_000) -> DataFrame:
-    """Add ``name``: true when all k bits of ``key`` are set in the filter ``words``."""
-    n_words = math.ceil(m / 64)
-    side = F.broadcast(words) if n_words <= max_broadcast_words else words
-    pos = probes.select(key, F.explode(_positions(F.col(key), m, k)).alias("_p"))
-    pos = pos.select(key, F.floor(F.col("_p") / 64).cast("long").alias("word"), (F.col("_p") % 64).cast("int").alias("_bit"))
-    hit = pos.join(side, "word", "left").select(
-        key, F.coalesce(F.expr("(shiftright(bits, _bit) & 1L) = 1L"), F.lit(False)).alias("_set")
-    )
-    res = hit.groupBy(key).agg(F.bool_and("_set").alias(name))
-    return probes.join(res, key, "left")
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(WORDS)), F.lit(blocks)).alias("block")
+
+
+def _bits(key: str) -> list[Column]:
+    """The key's bit in each word of its block."""
+    places = [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(64)).cast("int") for i in range(WORDS)]
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places]
+
+
+def bloom_build(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """The filter of all values of ``key``: ``block`` and its words ``_word0`` to ``_word7``."""
+    words = [F.bit_or(bit).alias(f"_word{i}") for i, bit in enumerate(_bits(key))]
+    return keys.groupBy(_block(key, blocks)).agg(*words)
+
+
+def bloom_probe(probes: DataFrame, key: str, built: DataFrame, blocks: int, name: str = "might_contain",
+                max_broadcast_blocks: int = 500_000) -> DataFrame:
+    """Add ``name``: true when ``key`` may be in the filter ``built``, false when it surely is not."""
+    side = F.broadcast(built) if blocks <= max_broadcast_blocks else built
+    found = reduce(Column.__and__, [F.col(f"_word{i}").bitwiseAND(bit) != 0 for i, bit in enumerate(_bits(key))])
+    joined = probes.withColumn("_block", _block(key, blocks)).join(side.withColumnRenamed("block", "_block"), "_block", "left")
+    return joined.select(*probes.columns, F.coalesce(found, F.lit(False)).alias(name))

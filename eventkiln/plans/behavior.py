@@ -10,7 +10,7 @@ from eventkiln.functions.time import duration_us, from_micros, micros, utc_date
 from eventkiln.operators.ingest import Parsed, ingest_user_behavior
 from eventkiln.operators.relational import top_n_per_group
 from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
-from eventkiln.operators.sketches import bloom_build, bloom_parameters, bloom_probe
+from eventkiln.operators.sketches import bloom_blocks, bloom_build, bloom_probe
 from eventkiln.operators.watermark import bounded_watermark, is_late
 from eventkiln.operators.windows import tumbling_window
 from eventkiln.plans import sqlparts as sq
@@ -96,10 +96,8 @@ def bloom_user_membership(spark: SparkSession, base_dir: str, fpp: float = 0.000
     """Probe shop visitors against a Bloom filter of clicking users; exact membership alongside."""
     build = ad_click_ingest(spark, base_dir).select("user_id").distinct()
     probes = behavior_ingest(spark, base_dir).select("user_id").distinct()
-    n = build.count()
-    m, k = bloom_parameters(n, fpp)
-    words = bloom_build(build, "user_id", m, k)
-    probed = bloom_probe(probes, "user_id", words, m, k)
+    blocks = bloom_blocks(build.count(), fpp)
+    probed = bloom_probe(probes, "user_id", bloom_build(build, "user_id", blocks), blocks)
     exact = build.select("user_id", F.lit(True).alias("in_build"))
     return probed.join(exact, "user_id", "left").select(
         "user_id", F.coalesce("in_build", F.lit(False)).alias("in_build"), "might_contain"

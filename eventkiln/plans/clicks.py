@@ -46,10 +46,8 @@ def ad_click_blacklist(spark: SparkSession, base_dir: str, limit: int = 100) ->
     clicks = ad_click_ingest(spark, base_dir).select("seq", "user_id", "ad_id", "ts")
     raw = read_table(spark, base_dir, "ad_click_lines").select("seq")
     capped = daily_cap(clicks, ["user_id", "ad_id"], limit, stats_from=raw)
-    keys = ["user_id", "ad_id", "day"]
-    alerts = capped.where(F.col("outcome") == "alert").select(*keys, F.col("seq").alias("alert_seq"))
-    totals = capped.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
-    return alerts.join(totals, keys, "inner").select(*keys, "alert_seq", "clicks")
+    alert_seq = F.max(F.when(F.col("outcome") == "alert", F.col("seq"))).alias("alert_seq")
+    return capped.groupBy("user_id", "ad_id", "day").agg(alert_seq, F.count(F.lit(1)).alias("clicks")).where("alert_seq IS NOT NULL")
 
 
 def ad_click_province_counts(spark: SparkSession, base_dir: str, limit: int = 100, size: str = "1 h",

@@ -10,6 +10,7 @@ outputs, without a second scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from eventkiln.operators.ingest import (
     ingest_orders,
     ingest_user_behavior,
 )
+from eventkiln.sources.sinks import push_to_list_store
 from eventkiln.sources.tables import read_table
 from eventkiln.streaming.common import run_folder
 
@@ -70,15 +72,18 @@ def ingest_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name STRING, accepted BIGINT, rejected BIGINT")
 
 
-def list_store_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Login attempts as the list-store push would send them: per user, oldest first, one JSON value each.
+def list_store_export(spark: SparkSession, base_dir: str, client_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Login attempts for an external list store: one list per user and one JSON value per attempt.
 
-    ``eventkiln.sources.sinks.push_to_list_store`` pushes such rows from every
-    partition so that each user's list holds the newest attempt first.
+    With a ``client_factory`` (see ``push_to_list_store``) the values are pushed from every partition, so that each
+    user's list holds the newest attempt first. Without one nothing is sent. Returns ``list_key, value, seq`` either way.
     """
     logins = read_table(spark, base_dir, "login_events")
-    return logins.select(
+    values = logins.select(
         F.col("user_id").alias("list_key"),
         F.to_json(F.struct("seq", "user_id", "ip", "event_type", "ts")).alias("value"),
         "seq",
     )
+    if client_factory:
+        push_to_list_store(values, "list_key", "value", "seq", client_factory)
+    return values

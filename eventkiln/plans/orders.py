@@ -19,10 +19,11 @@ DEFAULT_TZ = "UTC+08:00"
 def cents(c: Column | str) -> Column:
     """Money rounded half-up to cents, wide enough to add up.
 
-    A total that DECIMAL(18,2) cannot hold is reported as null, never as a smaller number.
+    A total that DECIMAL(18,2) cannot hold is reported as null, never as a smaller number. Amounts from 1e20 on, of
+    either sign, therefore count as 1e25: any total with one of them is too large as well.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return col.cast("double").try_cast("decimal(28,2)")
+    col = (F.col(c) if isinstance(c, str) else c).cast("double")
+    return F.when(F.abs(col) >= 1e20, F.lit(1e25)).otherwise(col).cast("decimal(28,2)")
 
 
 def parse_orders(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> Parsed:

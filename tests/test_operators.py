@@ -204,6 +204,26 @@ def test_money_is_rounded_once_and_large_amounts_do_not_fail(spark):
     assert [rows[k][1] for k in (1, 2, 3, 4)] == [1.0049996, 1e17, 1e30, 0.005]
 
 
+def test_a_total_with_an_oversized_amount_is_null(spark):
+    from eventkiln.plans.orders import cents
+
+    df = spark.createDataFrame([(1, 1e27), (1, 5.0), (2, -1e30), (2, 1e27), (2, 5.0), (3, 5.0), (3, None)], "k int, amount double")
+    totals = df.groupBy("k").agg(F.sum(cents("amount")).try_cast("decimal(18,2)").alias("c"))
+    assert {r.k: r.c and str(r.c) for r in totals.collect()} == {1: None, 2: None, 3: "5.00"}
+
+
+@pytest.mark.parametrize("broadcast", [0, 500_000])
+def test_bloom_filter_keeps_its_error_rate(spark, broadcast):
+    from eventkiln.operators.sketches import bloom_blocks, bloom_build, bloom_probe
+
+    blocks = bloom_blocks(50_000, 0.001)
+    built = bloom_build(spark.range(50_000), "id", blocks)
+    probed = bloom_probe(spark.range(450_000), "id", built, blocks, max_broadcast_blocks=broadcast)
+    hits = {r.known: r.n for r in probed.where("might_contain").groupBy((F.col("id") < 50_000).alias("known")).agg(F.count("*").alias("n")).collect()}
+    assert hits[True] == 50_000
+    assert 0.0005 < hits[False] / 400_000 < 0.0013
+
+
 def test_split_keeps_a_final_newline(spark):
     from eventkiln.functions.text import split_fields
 
