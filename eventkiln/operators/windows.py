@@ -37,7 +37,7 @@ def expansion_parallelism(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def sliding_count(
+def window_panes(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
@@ -48,14 +48,10 @@ def sliding_count(
     end_after: Column | None = None,
     weight: Column | None = None,
     panes: bool = True,
-    name: str = "n",
 ) -> DataFrame:
-    """Count (or sum ``weight``) per key and window ``[s, s + size)`` over every window containing ``ts``.
+    """``keys`` with the first and last start, ``_lo`` and ``_hi``, of the windows to count in, and the weight ``_w``.
 
-    ``end_after`` (epoch micros) restricts each row to windows whose end is
-    strictly greater than it; null means no restriction.  Returns ``keys``,
-    ``window_start``, ``window_end`` and ``name``; only windows with at least one
-    counted row appear.
+    The arguments are those of :func:`sliding_count`. With ``panes``, rows of equal keys and windows are added up.
     """
     t = micros(ts)
     s_min, s_max = window_bounds(t, size_us, slide_us, offset_us)
@@ -66,14 +62,38 @@ def sliding_count(
         s_lo = s_min
     w = F.lit(1).cast("long") if weight is None else weight
     rows = df.select(*keys, s_lo.alias("_lo"), s_max.alias("_hi"), w.alias("_w")).where(F.col("_lo") <= F.col("_hi"))
-    if size_us == slide_us:
+    return rows.groupBy(*keys, "_lo", "_hi").agg(F.sum("_w").alias("_w")) if panes else rows
+
+
+def sliding_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    size_us: int,
+    slide_us: int,
+    *,
+    offset_us: int = 0,
+    end_after: Column | None = None,
+    weight: Column | None = None,
+    panes: bool = True,
+    name: str = "n",
+) -> DataFrame:
+    """Count (or sum ``weight``) per key and window ``[s, s + size)`` over every window containing ``ts``.
+
+    ``end_after`` (epoch micros) restricts each row to windows whose end is
+    strictly greater than it; null means no restriction.  Returns ``keys``,
+    ``window_start``, ``window_end`` and ``name``; only windows with at least one
+    counted row appear.
+    """
+    tumbling = size_us == slide_us
+    rows = window_panes(df, keys, ts, size_us, slide_us, offset_us=offset_us, end_after=end_after, weight=weight, panes=panes and not tumbling)
+    if tumbling:
         starts = rows.select(*keys, F.col("_hi").alias("_s"), "_w")
     elif panes:
-        pane = rows.groupBy(*keys, "_lo", "_hi").agg(F.sum("_w").alias("_w"))
         # The pane table is small, so adaptive execution would coalesce it into a few
         # partitions; the expansion below multiplies it by up to size/slide, so spread
         # it over the full shuffle parallelism first (a cheap shuffle of pane rows).
-        pane = pane.repartition(expansion_parallelism(df), *keys, "_lo")
+        pane = rows.repartition(expansion_parallelism(df), *keys, "_lo")
         starts = pane.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(slide_us))).alias("_s"), "_w")
     else:
         starts = rows.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(slide_us))).alias("_s"), "_w")

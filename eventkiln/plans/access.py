@@ -10,7 +10,8 @@ from eventkiln.operators.ingest import Parsed, ingest_access_log
 from eventkiln.operators.relational import hash_partition, sorted_limit, top_n_per_group
 from eventkiln.operators.sequences import keyed_prefix_scan, order_buckets
 from eventkiln.operators.watermark import bounded_watermark, is_late
-from eventkiln.operators.windows import sliding_count
+from eventkiln.operators.window_ranks import top_per_window
+from eventkiln.operators.windows import sliding_count, window_panes
 from eventkiln.plans import sqlparts as sq
 from eventkiln.sources.tables import read_table
 from eventkiln.streaming.common import written
@@ -42,10 +43,11 @@ def rank_hot_pages(
     """
     size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
     wm = bounded_watermark(requests.select("seq", "ts", "url"), "ts", "seq", delay_us, stats_from=stats_from)
-    counts = sliding_count(
-        wm, ["url"], "ts", size_us, slide_us,
-        end_after=micros("watermark") + F.lit(1000), panes=panes, name="views",
-    )
+    still_open = micros("watermark") + F.lit(1000)
+    if panes:
+        counted = window_panes(wm, ["url"], "ts", size_us, slide_us, end_after=still_open)
+        return top_per_window(counted, "url", size_us, slide_us, n, name="views")
+    counts = sliding_count(wm, ["url"], "ts", size_us, slide_us, end_after=still_open, panes=False, name="views")
     ranked = top_n_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], n)
     return ranked.select("window_end", F.col("rank").cast("int"), "url", "views")
 
