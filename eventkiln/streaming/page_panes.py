@@ -1,7 +1,7 @@
 """Hot pages on a running stream, from counts per URL and short pane instead of per window.
 
 A request is counted once, in its pane. When the watermark passes the end of windows, their panes are added up and ranked,
-so nothing is copied into the 120 windows that cover a request before the counts are small. Panes live in a state table
+so nothing is copied into the 120 windows that cover a request. Panes live in a state table
 until their last window has closed.
 """
 
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from eventkiln.functions.time import duration_us, floor_to, from_micros, micros
 from eventkiln.operators.ingest import ingest_access_log
-from eventkiln.operators.windows import sliding_count
+from eventkiln.operators.window_ranks import top_per_window
+from eventkiln.operators.windows import window_panes
 from eventkiln.streaming.common import read_batches, read_stream, write_batch
-from eventkiln.streaming.hot_pages import RANK_SCHEMA, rank_batch
 from eventkiln.streaming.state_table import StateTable
 
+RANK_SCHEMA = "window_end TIMESTAMP, rank INT, url STRING, views BIGINT, batch_id INT"
+
 
 def start_page_panes(spark: SparkSession, source_dir: str, output: str, checkpoint: str, size: str = "10 min", slide: str = "5 s",
                      delay: str = "10 s", n: int = 3, max_files: int | None = None, available_now: bool = True):
@@ -45,8 +47,9 @@ def start_page_panes(spark: SparkSession, source_dir: str, output: str, checkpoi
         done, now = closed_up_to(before), closed_up_to(latest)
         counts = panes.read(bid).unionByName(new.drop("latest")).groupBy("url", "pane").agg(F.sum("views").alias("views")).persist()
         started = counts.where(micros("pane") < F.lit(now))
-        windows = sliding_count(started, ["url"], "pane", size_us, slide_us, end_after=F.lit(done), weight=F.col("views"), name="views")
-        write_batch(rank_batch(windows.where(micros("window_end") <= F.lit(now)), n), f"{output}/ranks", bid)
+        windows = window_panes(started, ["url"], "pane", size_us, slide_us, end_after=F.lit(done), weight=F.col("views"))
+        closed = windows.withColumn("_hi", F.least("_hi", F.lit(now - size_us))).where("_lo <= _hi")
+        write_batch(top_per_window(closed, "url", size_us, slide_us, n, name="views"), f"{output}/ranks", bid)
         panes.replace(bid, [0], counts.where(micros("pane") + F.lit(size_us) > F.lit(now)))
         clock.replace(bid, [0], spark.range(1).select(from_micros(F.lit(latest).cast("long")).alias("latest")))
         counts.unpersist()
