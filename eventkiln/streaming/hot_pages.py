@@ -1,10 +1,8 @@
 """Hot pages as a continuously running stream with a ten-second watermark.
 
-The stream counts requests per URL and sliding window with Spark's event-time
-window aggregate in append mode: a window is emitted once the watermark passes
-its end, and state for it is dropped.  Each micro-batch then ranks the windows
-it finalized (a batch top-N over finished windows) and writes them to its own
-batch folder.
+A window is ranked once the watermark, ten seconds behind the latest request, has passed its end. Requests are counted per
+URL and pane, see :mod:`eventkiln.streaming.page_panes`, so the stream's state holds the last ten minutes of requests and
+not a count per URL and window, of which every request has 120.
 """
 
 from __future__ import annotations
@@ -12,36 +10,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventkiln.operators.ingest import ingest_access_log
-from eventkiln.operators.relational import top_n_per_group
-from eventkiln.streaming.common import read_batches, read_stream, run_folder, write_batch
-
-RANK_SCHEMA = "window_end TIMESTAMP, rank INT, url STRING, views BIGINT, batch_id INT"
-
-
-def windowed_url_counts(lines: DataFrame, size: str = "10 minutes", slide: str = "5 seconds",
-                        delay: str = "10 seconds") -> DataFrame:
-    req = ingest_access_log(lines).valid.select("ts", "url").withWatermark("ts", delay)
-    return req.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("views")).select(
-        F.col("w.end").alias("window_end"), "url", "views"
-    )
-
-
-def rank_batch(counts: DataFrame, n: int = 3) -> DataFrame:
-    top = top_n_per_group(counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], n)
-    return top.select("window_end", F.col("rank").cast("int"), "url", "views")
+from eventkiln.streaming.common import run_folder
+from eventkiln.streaming.page_panes import ranked_pages, start_page_panes
 
 
 def start_hot_pages_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                            max_files: int | None = None, available_now: bool = True):
-    counts = windowed_url_counts(read_stream(spark, source_dir, "access_lines", max_files))
-    writer = (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(rank_batch(df), output, bid)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Rank the three most requested URLs of each ten-minute window sliding by five seconds; read them with ``ranked_pages``."""
+    return start_page_panes(spark, source_dir, output, checkpoint, "10 min", "5 s", "10 s", 3, max_files, available_now)
 
 
 def hot_pages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,4 +26,4 @@ def hot_pages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "hot_pages_stream")
     q = start_hot_pages_stream(spark, base_dir, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
     q.awaitTermination()
-    return read_batches(spark, os.path.join(run, "out"), RANK_SCHEMA).drop("batch_id")
+    return ranked_pages(spark, os.path.join(run, "out"))

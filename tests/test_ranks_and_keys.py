@@ -37,3 +37,19 @@ def test_leaders_equal_ranked_counts(spark, size, slide):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(got) == len(want) and set(got) == want
+
+
+def test_hot_pages_stream_keeps_no_count_per_window(spark, scratch):
+    times = [START + timedelta(seconds=7 * k) for k in range(200)]
+    lines = [(k, 0, t, f"192.0.2.1 - - {t:%d/%m/%Y:%H:%M:%S} +0000 GET /{k % 5} 200 1") for k, t in enumerate(times)]
+    folder = f"{scratch}/pages"
+    spark.createDataFrame(lines, SCHEMAS["access_lines"]).coalesce(1).write.parquet(f"{folder}/access_lines.parquet")
+    query = start_hot_pages_stream(spark, folder, f"{scratch}/ranks", f"{scratch}/ranks-checkpoint")
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    want = set()
+    for k in range(1, (199 * 7 - 10) // 5 + 1):
+        end = START + timedelta(seconds=5 * k)
+        views = Counter(f"/{i % 5}" for i, t in enumerate(times) if end - timedelta(minutes=10) <= t < end)
+        want |= {(end.replace(tzinfo=None), rank, url, n) for rank, (url, n) in enumerate(sorted(views.items(), key=lambda v: (-v[1], v[0]))[:3], 1)}
+    assert {(r.window_end.replace(tzinfo=None), r["rank"], r.url, r.views) for r in ranked_pages(spark, f"{scratch}/ranks").collect()} == want
