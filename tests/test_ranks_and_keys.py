@@ -53,3 +53,17 @@ def test_hot_pages_stream_keeps_no_count_per_window(spark, scratch):
         views = Counter(f"/{i % 5}" for i, t in enumerate(times) if end - timedelta(minutes=10) <= t < end)
         want |= {(end.replace(tzinfo=None), rank, url, n) for rank, (url, n) in enumerate(sorted(views.items(), key=lambda v: (-v[1], v[0]))[:3], 1)}
     assert {(r.window_end.replace(tzinfo=None), r["rank"], r.url, r.views) for r in ranked_pages(spark, f"{scratch}/ranks").collect()} == want
+
+
+def test_many_keys_share_few_states(spark, scratch):
+    """Every user's last logins failed, so all 2,000 stay open; made-up users."""
+    rows = [(3 * u + k, f"user{u}", "192.0.2.1", "fail", START + timedelta(seconds=k), START) for u in range(2000) for k in range(3)]
+    rows.append((9000, "later", "192.0.2.1", "success", START + timedelta(hours=1), START))
+    spark.createDataFrame(rows, SCHEMAS["login_events"]).coalesce(1).write.parquet(f"{scratch}/logins")
+    found = []
+    alerts = login_failure_alerts_stream(spark.readStream.schema(SCHEMAS["login_events"]).parquet(f"{scratch}/logins"))
+    writer = alerts.writeStream.option("checkpointLocation", f"{scratch}/logins-checkpoint").foreachBatch(lambda df, _: found.extend(df.collect()))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(r.first_seq for r in found) == [3 * u for u in range(2000)] and all(r.third_seq == r.first_seq + 2 for r in found)
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 128
