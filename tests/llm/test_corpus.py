@@ -273,6 +273,25 @@ def test_a_large_shard_is_split_whatever_its_hashes(spark, monkeypatch):
     assert set().union(*(r.nodes for r in shards)) == set(range(801))
 
 
+def test_rows_that_share_an_id_keep_their_own_labels(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 1), (2, [0.0, 1.0], 0), (3, [1.0, 0.0], 1)]
+    found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links) for r in found) == [(1, 0), (1, 0), (2, 0), (3, 0)]
+
+
+def test_copies_of_a_vector_do_not_multiply_with_the_splits(spark, monkeypatch):
+    """Small shards need many splits of so many vectors; close ones still meet in some shard."""
+    monkeypatch.setattr(vectors, "SHARD", 24)
+    monkeypatch.setattr(vectors, "FANOUT", 4)
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(1000, 6))
+    points[500:] = points[:500] + draw.normal(size=(500, 6)) * 0.01
+    nodes = spark.createDataFrame([(k, 1, 31, p.tolist()) for k, p in enumerate(points)], "node long, copies long, shard long, vector array<double>")
+    shards = {r.node: set(r.shards) for r in vectors._deal(nodes, 2).groupBy("node").agg(F.collect_list("shard").alias("shards")).collect()}
+    assert len(shards) == 1000 and max(map(len, shards.values())) <= 4
+    assert sum(bool(shards[k] & shards[k + 500]) for k in range(500)) >= 475
+
+
 def test_forward_recursion_is_exact_and_training_helps(spark, docs):
     draw = np.random.default_rng(2)
     emit = np.vstack([draw.dirichlet(np.ones(2 * perplexity.OWN), 2).T, np.ones(2)])
