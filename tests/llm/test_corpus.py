@@ -111,6 +111,23 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch, hot):
     assert {r.doc_id for r in cut.where("text is null or text = ''").collect()} == {17, 18}
 
 
+def test_passages_of_more_than_fifty_short_words_stay_in_one_place(spark, docs):
+    filled = {r: re.sub(rb"[^ \t-\r]+", lambda m: m[0].ljust(7, b"\xff"), (r.text or "").encode()) for r in docs.collect()}
+    counts = Counter(filled[r][k : k + 400] for r in docs.collect() for k in range(len(filled[r]) - 399))
+    expected = Counter()
+    for r in docs.collect():
+        covered = {p for k in range(len(filled[r]) - 399) if counts[filled[r][k : k + 400]] > 1 for p in range(k, k + 400)}
+        expected[r.doc_id, len((r.text or "").encode()), bytes(b for p, b in enumerate(filled[r]) if p not in covered and b != 255)] += 1
+    assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in substrings.repeated_passages(docs, least=7).collect()) == expected
+
+    many, few = (" ".join(f"{letter}{k}" for k in range(10, 10 + size)) for letter, size in (("a", 51), ("b", 40)))
+    texts = [f"{made_up(970 + k, 30)} {many} {made_up(980 + k, 30)} {few} {made_up(990 + k, 30)}" for k in range(4)]
+    rows = spark.createDataFrame([(k, t, "en", "own", None) for k, t in enumerate(texts)], SCHEMA)
+    cut = [r.text for r in substrings.cut_repeats(rows).collect()]
+    assert len(many) < 400 and sum(many in t for t in cut) == 1 and sum("a30" in t for t in cut) == 1
+    assert sum(few in t for t in cut) == 4 and all(any(made_up(970 + k, 29) in t for t in cut) for k in range(4))
+
+
 def test_edited_benchmark_items_are_found_and_clean_documents_are_not(spark, docs):
     items = [made_up(300 + k, 40) for k in range(5)]
     edited = items[1].split()
