@@ -1,10 +1,9 @@
 """Fixed phrases of each language: word sequences that occur far more often than their parts suggest.
 
-Phrases are mined by partitioning. A phrase that occurs ``support`` times in all texts occurs, in at least one shard of
-them, as often as that shard's part of the language demands. So every shard is mined completely at its own lower
-support, the phrases found there are united, and then all of them are counted exactly in all texts. Counts from the
-shards also bound what a phrase can reach elsewhere, which drops most of those that are frequent in few places only.
-Words and pairs are mined first; longer phrases are looked for only where every pair may be frequent.
+Phrases are mined by partitioning. Every shard of the texts is mined on its own, the phrases found there are united, and
+then those that are frequent altogether are counted and spelled out in all texts. A phrase may be frequent although each
+shard has it only once, so a shard reports all it has; the reports then grow with the texts, however many shards there
+are. Words and pairs are mined first; longer phrases are looked for only where every pair is frequent.
 """
 
 from __future__ import annotations
@@ -44,8 +43,6 @@ class Shard(NamedTuple):
     starts: np.ndarray
     letters: np.ndarray
     names: list[str]
-    sizes: np.ndarray
-    """Bytes of text per language of ``names``."""
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -69,12 +66,11 @@ def _read(columns: list[tuple[list[str], pa.Array]], spelled: bool) -> Shard:
     """The words of some texts with their languages; ``spelled`` ones with their letters."""
     names = sorted({name for langs, _ in columns for name in langs})
     place = {name: k for k, name in enumerate(names)}
-    sizes, piece, letter = np.zeros(len(names), np.int64), 0, 0
+    piece, letter = 0, 0
     parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.uint64, np.int32, np.int16, np.int32, np.uint8)]
     for langs, texts in columns:
         data, offsets = utf8(texts)
         codes = np.array([place[name] for name in langs], np.int16)
-        np.add.at(sizes, codes, np.diff(offsets))
         for a, b in _windows(data, offsets):
             inner = offsets[np.searchsorted(offsets, a, "right") : np.searchsorted(offsets, b, "left")]
             part = data[a:b]
@@ -99,7 +95,7 @@ def _read(columns: list[tuple[list[str], pa.Array]], spelled: bool) -> Shard:
     for column in parts:
         joined.append(np.concatenate(column))
         column.clear()
-    return Shard(*joined, names, sizes)
+    return Shard(*joined, names)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterator[Shard]:
@@ -134,11 +130,15 @@ def _longer(shard: Shard, places: np.ndarray, keys: np.ndarray, size: int) -> tu
     return places, mix(keys[on] * _STEP + shard.hashes[places + size - 1])
 
 
+def _edges(ordered: np.ndarray) -> np.ndarray:
+    """Where each group of equal neighbours starts."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+
+
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts equal keys together, where each group of them starts in it, and the groups' sizes."""
     order = np.argsort(keys)
-    ordered = keys[order]
-    edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.zeros(0, np.int64)
+    edges = _edges(keys[order])
     return order, edges, np.diff(np.append(edges, len(keys)))
 
 
@@ -158,24 +158,14 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return slots.view(np.uint64)
 
 
-def _mined(texts: DataFrame, totals: dict[str, int], support: int, sizes: range, pairs: np.ndarray | None) -> DataFrame:
-    """Phrases that are frequent in some shard: ``(lang, size, key, n, spare)``, a row per shard.
+def _mined(texts: DataFrame, sizes: range, pairs: np.ndarray | None) -> DataFrame:
+    """How often each shard has each of its phrases of some sizes: ``(key, n)``, a row per phrase and shard.
 
-    ``n`` is the count in the shard; one more occurrence than ``spare`` is needed there to be reported. A row of size
-    0 has the shard's words of a language. ``pairs`` is a filter that every pair of longer phrases has to pass.
+    ``pairs`` is a filter that every pair of longer phrases has to pass.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            names = pa.array(shard.names, pa.string())
-            spare = np.array([max(0, -(-support * int(size) // max(1, totals[name])) - 1) for size, name in zip(shard.sizes, shard.names)], np.int64)
-
-            def rows(langs: np.ndarray, size: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-                columns = names.take(pa.array(langs)), pa.array(np.full(len(langs), size)), pa.array(keys.view(np.int64)), pa.array(counts), pa.array(spare[langs])
-                return pa.RecordBatch.from_arrays(list(columns), ["lang", "size", "key", "n", "spare"])
-
-            every = np.arange(len(names))
-            yield rows(every, 0, every, np.bincount(shard.langs, minlength=len(names)))
             places, keys = _words(shard)
             for size in range(1, sizes.stop):
                 if size > 1:
@@ -184,33 +174,35 @@ def _mined(texts: DataFrame, totals: dict[str, int], support: int, sizes: range,
                     likely = _passes(pairs, keys)
                     places, keys = places[likely], keys[likely]
                 if size in sizes:
-                    order, edges, counts = _grouped(keys)
-                    langs = shard.langs[places[order[edges]]]
-                    enough = counts > spare[langs]
-                    yield rows(langs[enough], size, keys[order[edges[enough]]], counts[enough])
-                    kept = np.sort(order[np.repeat(enough, counts)])
-                    places, keys = places[kept], keys[kept]
+                    ordered = np.sort(keys)
+                    edges = _edges(ordered)
+                    counts = np.diff(np.append(edges, len(keys)))
+                    yield pa.RecordBatch.from_arrays([pa.array(ordered[edges].view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    return texts.mapInArrow(frugal(run), "lang string, size long, key long, n long, spare long")
+    return texts.mapInArrow(frugal(run), "key long, n long")
 
 
-def _candidates(mined: DataFrame, support: int) -> DataFrame:
-    """Keys of the mined phrases that may reach the support when all shards are counted.
+def _frequent(mined: DataFrame, support: int) -> DataFrame:
+    """Keys of the phrases that occur ``support`` times in all shards together.
 
-    Where a phrase was not reported, it occurs ``spare`` times at most.
+    Most phrases are in one shard only, so adding them up before they are dealt out would fill memory for nothing.
     """
-    shards = mined.where("size = 0").groupBy("lang").agg(F.sum("spare").alias("most"))
-    found = mined.where("size > 0").groupBy("lang", "key").agg(F.sum("n").alias("n"), F.sum("spare").alias("spare"))
-    return found.join(shards, "lang").where(F.col("n") + F.col("most") - F.col("spare") >= support).select("key")
+    return mined.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support).select("key")
 
 
 def _counted(texts: DataFrame, likely: np.ndarray, support: int, longest: int) -> DataFrame:
-    """``(lang, phrase, size, n)`` of all phrases with ``support`` or more occurrences, counted in all texts."""
+    """``(lang, phrase, size, n)`` of all phrases with ``support`` or more occurrences, counted in all texts.
+
+    A row of size 0 has the number of words of its language.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, spelled=True):
             names = pa.array(shard.names, pa.string())
             ends = np.append(shard.starts[1:], len(shard.letters)) - 1
+            every = np.arange(len(names))
+            total = [names, pa.array([""] * len(names), pa.string()), pa.array(0 * every), pa.array(np.bincount(shard.langs, minlength=len(names)))]
+            yield pa.RecordBatch.from_arrays(total, ["lang", "phrase", "size", "n"])
             places, keys = _words(shard)
             for size in range(1, longest + 1):
                 if size > 1:
@@ -227,7 +219,7 @@ def _counted(texts: DataFrame, likely: np.ndarray, support: int, longest: int) -
                 yield pa.RecordBatch.from_arrays(list(columns), ["lang", "phrase", "size", "n"])
 
     found = texts.mapInArrow(frugal(run), "lang string, phrase string, size long, n long")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("size") == 0))
 
 
 def _whole(value: Column | str) -> Column:
@@ -240,6 +232,7 @@ def _scored(counts: DataFrame, words: DataFrame) -> DataFrame:
     cut = F.posexplode(F.sequence(F.lit(1), F.col("size").cast("int") - 1)).alias("at", "k")
     cuts = counts.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), cut)
     cuts = cuts.withColumns({"first": F.expr("substring_index(phrase, ' ', k)"), "rest": F.expr("substring_index(phrase, ' ', cast(k - size as int))")})
+    counts = counts.where("size > 0")
     firsts = counts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l"))
     rests = counts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r"))
     whole = cuts.join(firsts, ["lang", "first"]).join(rests, ["lang", "rest"]).join(words, "lang")
@@ -259,13 +252,11 @@ def collocations(docs: DataFrame, support: int = 100, longest: int = 5, top: int
     repeated rows count again; other columns are ignored. Ties are ranked by ``a``, then by the phrase.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    totals = {row[0]: row[1] or 0 for row in texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}
-    short = written(_mined(texts, totals, support, range(1, 3), None), "short-phrases")
-    few = _candidates(short, support)
-    long = written(_mined(texts, totals, support, range(3, longest + 1), _filter(few)), "long-phrases")
-    counts = written(_counted(texts, _filter(few.union(_candidates(long, support))), support, longest), "phrase-counts")
+    short = written(_frequent(_mined(texts, range(1, 3), None), support), "short-phrases")
+    long = written(_frequent(_mined(texts, range(3, longest + 1), _filter(short)), support), "long-phrases")
+    counts = written(_counted(texts, _filter(short.union(long)), support, longest), "phrase-counts")
 
-    words = short.where("size = 0").groupBy("lang").agg(F.sum("n").alias("n"))
+    words = counts.where("size = 0").select("lang", "n")
     inner = F.explode(F.expr("array(substring_index(phrase, ' ', cast(size - 1 as int)), substring_index(phrase, ' ', cast(1 - size as int)))"))
     longer = counts.where("size > 2").select("lang", inner.alias("phrase"), F.col("n").alias("a")).distinct()
     free = _scored(counts, words).join(longer, ["lang", "phrase", "a"], "left_anti")

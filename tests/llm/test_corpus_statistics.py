@@ -64,6 +64,15 @@ def test_phrases_match_a_plain_count(docs, monkeypatch, support, longest, top, s
     assert expected and found == expected
 
 
+def test_reported_phrases_grow_with_the_texts_and_not_faster(spark):
+    def reported(count):
+        draw = random.Random(3)
+        texts = [("en", " ".join(f"w{draw.randrange(60)}" for _ in range(2000))) for _ in range(count)]
+        return phrases._mined(spark.createDataFrame(texts, "lang string, text string").repartition(count), range(1, 3), None).count()
+
+    assert 0 < reported(24) < 1.1 * 6 * reported(4)
+
+
 def test_filter_orders_match_sql(spark, docs):
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1), (2, 1, None), (None, 1, 1), (5, 1, 1), (999, 1, 1)], "doc_id long, quality int, toxic int")
     con = duckdb.connect()
