@@ -1,14 +1,17 @@
 """Fixed phrases of each language: word sequences that occur far more often than their parts suggest.
 
-Phrases are mined by partitioning. Every shard of the texts is mined on its own, the phrases found there are united, and
-then those that are frequent altogether are counted and spelled out in all texts. A phrase may be frequent although each
-shard has it only once, so a shard reports all it has; the reports then grow with the texts, however many shards there
-are. Words and pairs are mined first; longer phrases are looked for only where every pair is frequent.
+Phrases are mined by partitioning. Every shard of the texts is mined on its own, and Spark adds up what the shards report.
+A phrase may be frequent although each shard has it only once, so a shard reports all it has; the reports then grow with
+the texts, however many shards there are. Words and pairs are mined first; longer phrases are looked for only where every
+pair is frequent.
+
+Reports name a phrase by a 64-bit key, so counts are exact unless two keys collide, and by a text that has it. Frequent
+phrases are spelled out from that text only: nearly every shard has most of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,11 +38,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Shard(NamedTuple):
-    """Words of a shard: hash, piece of text, language, and place in ``letters``, where one space follows each word."""
+    """Words of a shard: hash, piece of text, language, text, and place in ``letters``, where one space follows each word."""
 
     hashes: np.ndarray
     pieces: np.ndarray
     langs: np.ndarray
+    docs: np.ndarray
     starts: np.ndarray
     letters: np.ndarray
     names: list[str]
@@ -62,13 +66,13 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]
         start = end
 
 
-def _read(columns: list[tuple[list[str], pa.Array]], spelled: bool) -> Shard:
+def _read(columns: list[tuple[list[str], pa.Array, np.ndarray]], spelled: bool) -> Shard:
     """The words of some texts with their languages; ``spelled`` ones with their letters."""
-    names = sorted({name for langs, _ in columns for name in langs})
+    names = sorted({name for langs, _, _ in columns for name in langs})
     place = {name: k for k, name in enumerate(names)}
     piece, letter = 0, 0
-    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.uint64, np.int32, np.int16, np.int32, np.uint8)]
-    for langs, texts in columns:
+    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (np.uint64, np.int32, np.int16, np.int32, np.int32, np.uint8)]
+    for langs, texts, marks in columns:
         data, offsets = utf8(texts)
         codes = np.array([place[name] for name in langs], np.int16)
         for a, b in _windows(data, offsets):
@@ -77,7 +81,7 @@ def _read(columns: list[tuple[list[str], pa.Array]], spelled: bool) -> Shard:
             found = words(part, np.concatenate([[a], inner, [b]]) - a, APART)
             docs = np.searchsorted(offsets, found.starts + a, "right") - 1
             breaks = np.cumsum(BREAK[part], dtype=np.int32)
-            fresh = [found.hashes, (piece + docs + breaks[found.starts]).astype(np.int32), codes[docs]]
+            fresh = [found.hashes, (piece + docs + breaks[found.starts]).astype(np.int32), codes[docs], marks[docs]]
             if spelled:
                 lengths = found.ends - found.starts + 1
                 starts = np.cumsum(lengths) - lengths
@@ -98,13 +102,18 @@ def _read(columns: list[tuple[list[str], pa.Array]], spelled: bool) -> Shard:
     return Shard(*joined, names)
 
 
+def _mapped(texts: DataFrame, run: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``run`` over batches of ``(lang, text, doc)``; ``doc`` depends on the text alone, so it is the same in every pass."""
+    return texts.select("lang", "text", F.hash("text").alias("doc")).mapInArrow(frugal(run), schema)
+
+
 def _shards(batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterator[Shard]:
-    """The shards of a partition of ``(lang, text)``."""
+    """The shards of a partition of ``(lang, text, doc)``."""
     held, size = [], 0
     for batch in batches:
         for first, last in blocks(batch.column(1), SHARD // 4):
             text = batch.column(1).slice(first, last - first)
-            held.append((batch.column(0).slice(first, last - first).to_pylist(), text))
+            held.append((batch.column(0).slice(first, last - first).to_pylist(), text, batch.column(2).slice(first, last - first).to_numpy()))
             size += text.nbytes
             if size >= SHARD:
                 shard = _read(held, spelled)
@@ -130,15 +139,11 @@ def _longer(shard: Shard, places: np.ndarray, keys: np.ndarray, size: int) -> tu
     return places, mix(keys[on] * _STEP + shard.hashes[places + size - 1])
 
 
-def _edges(ordered: np.ndarray) -> np.ndarray:
-    """Where each group of equal neighbours starts."""
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
-
-
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts equal keys together, where each group of them starts in it, and the groups' sizes."""
     order = np.argsort(keys)
-    edges = _edges(keys[order])
+    ordered = keys[order]
+    edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else order
     return order, edges, np.diff(np.append(edges, len(keys)))
 
 
@@ -159,9 +164,9 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def _mined(texts: DataFrame, sizes: range, pairs: np.ndarray | None) -> DataFrame:
-    """How often each shard has each of its phrases of some sizes: ``(key, n)``, a row per phrase and shard.
+    """How often each shard has each of its phrases of some sizes: ``(key, n, doc)``, a row per phrase and shard.
 
-    ``pairs`` is a filter that every pair of longer phrases has to pass.
+    ``doc`` is a text that has the phrase. ``pairs`` is a filter that every pair of longer phrases has to pass.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,52 +179,61 @@ def _mined(texts: DataFrame, sizes: range, pairs: np.ndarray | None) -> DataFram
                     likely = _passes(pairs, keys)
                     places, keys = places[likely], keys[likely]
                 if size in sizes:
-                    ordered = np.sort(keys)
-                    edges = _edges(ordered)
-                    counts = np.diff(np.append(edges, len(keys)))
-                    yield pa.RecordBatch.from_arrays([pa.array(ordered[edges].view(np.int64)), pa.array(counts)], ["key", "n"])
+                    order, edges, counts = _grouped(keys)
+                    first = order[edges]
+                    columns = [keys[first].view(np.int64), counts, shard.docs[places[first]]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "n", "doc"])
 
-    return texts.mapInArrow(frugal(run), "key long, n long")
+    return _mapped(texts, run, "key long, n long, doc int")
 
 
 def _frequent(mined: DataFrame, support: int) -> DataFrame:
-    """Keys of the phrases that occur ``support`` times in all shards together.
+    """The phrases that occur ``support`` times in all shards together: ``(key, n, doc)``.
 
     Most phrases are in one shard only, so adding them up before they are dealt out would fill memory for nothing.
     """
-    return mined.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support).select("key")
+    return mined.repartition("key").groupBy("key").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= support)
 
 
-def _counted(texts: DataFrame, likely: np.ndarray, support: int, longest: int) -> DataFrame:
-    """``(lang, phrase, size, n)`` of all phrases with ``support`` or more occurrences, counted in all texts.
+def _spelled(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """``(key, lang, phrase, size, n)`` of the phrases in ``frequent``, from the texts named there, and of few others.
 
-    A row of size 0 has the number of words of its language.
+    Equal texts may each give a phrase. ``n`` is only given in rows of size 0, which have the number of words of a language.
     """
+    likely, named = _filter(frequent), _filter(frequent.select(F.expr("key ^ doc").alias("key")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, spelled=True):
             names = pa.array(shard.names, pa.string())
             ends = np.append(shard.starts[1:], len(shard.letters)) - 1
-            every = np.arange(len(names))
-            total = [names, pa.array([""] * len(names), pa.string()), pa.array(0 * every), pa.array(np.bincount(shard.langs, minlength=len(names)))]
-            yield pa.RecordBatch.from_arrays(total, ["lang", "phrase", "size", "n"])
+            every = len(names)
+            total = [pa.nulls(every, pa.int64()), names, pa.array([""] * every, pa.string()), pa.array([0] * every, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*total, pa.array(np.bincount(shard.langs, minlength=every))], ["key", "lang", "phrase", "size", "n"])
             places, keys = _words(shard)
             for size in range(1, longest + 1):
                 if size > 1:
                     places, keys = _longer(shard, places, keys, size)
                 passed = _passes(likely, keys)
                 places, keys = places[passed], keys[passed]
-                order, edges, counts = _grouped(keys)
-                first = places[order[edges]]
+                here = np.flatnonzero(_passes(named, keys ^ shard.docs[places].astype(np.int64).view(np.uint64)))
+                order, edges, _ = _grouped(keys[here])
+                here = here[order[edges]]
+                first = places[here]
                 lengths = ends[first + size - 1] - shard.starts[first] if len(first) else first
                 offsets = np.concatenate([[0], np.cumsum(lengths)])
                 letters = shard.letters[np.repeat(shard.starts[first] - offsets[:-1], lengths) + np.arange(offsets[-1])]
                 phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)).cast(pa.string())
-                columns = names.take(pa.array(shard.langs[first])), phrases, pa.array(np.full(len(first), size)), pa.array(counts)
-                yield pa.RecordBatch.from_arrays(list(columns), ["lang", "phrase", "size", "n"])
+                columns = [pa.array(keys[here].view(np.int64)), names.take(pa.array(shard.langs[first])), phrases, pa.array(np.full(len(first), size))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(first), pa.int64())], ["key", "lang", "phrase", "size", "n"])
+
+    return _mapped(texts, run, "key long, lang string, phrase string, size long, n long")
+
 
-    found = texts.mapInArrow(frugal(run), "lang string, phrase string, size long, n long")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("size") == 0))
+def _counted(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """``(lang, phrase, size, n)`` of all phrases in ``frequent``. A row of size 0 has the number of words of its language."""
+    found = _spelled(texts, frequent, longest).groupBy("key", "lang", "phrase", "size").agg(F.sum("n").alias("words"))
+    counts = found.join(frequent.select("key", "n"), "key", "left").withColumn("n", F.coalesce("words", "n"))
+    return counts.where("n is not null").select("lang", "phrase", "size", "n")
 
 
 def _whole(value: Column | str) -> Column:
@@ -254,7 +268,7 @@ def collocations(docs: DataFrame, support: int = 100, longest: int = 5, top: int
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     short = written(_frequent(_mined(texts, range(1, 3), None), support), "short-phrases")
     long = written(_frequent(_mined(texts, range(3, longest + 1), _filter(short)), support), "long-phrases")
-    counts = written(_counted(texts, _filter(short.union(long)), support, longest), "phrase-counts")
+    counts = written(_counted(texts, short.union(long), longest), "phrase-counts")
 
     words = counts.where("size = 0").select("lang", "n")
     inner = F.explode(F.expr("array(substring_index(phrase, ' ', cast(size - 1 as int)), substring_index(phrase, ' ', cast(1 - size as int)))"))

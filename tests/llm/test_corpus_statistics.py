@@ -73,6 +73,15 @@ def test_reported_phrases_grow_with_the_texts_and_not_faster(spark):
     assert 0 < reported(24) < 1.1 * 6 * reported(4)
 
 
+def test_frequent_phrases_are_spelled_once_and_not_by_every_shard(spark):
+    draw = random.Random(3)
+    texts = [("en", " ".join(f"w{draw.randrange(20)}" for _ in range(2000))) for _ in range(12)]
+    table = spark.createDataFrame(texts, "lang string, text string").repartition(12)
+    frequent = phrases._frequent(phrases._mined(table, range(1, 3), None), 30).cache()
+    found = phrases._spelled(table, frequent, 2).where("size > 0")
+    assert 400 < frequent.count() <= found.count() < 1.1 * frequent.count()
+
+
 def test_filter_orders_match_sql(spark, docs):
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1), (2, 1, None), (None, 1, 1), (5, 1, 1), (999, 1, 1)], "doc_id long, quality int, toxic int")
     con = duckdb.connect()
